@@ -98,3 +98,43 @@ def merge_hourly_partials(partials: DataFrame) -> DataFrame:
         F.col("total_volume").cast("bigint").alias("total_volume"),
         F.col("tick_count").cast("bigint").alias("tick_count"),
     )
+
+
+# Reference SQL (DuckDB, session zone UTC) for the tick aggregates.
+HOURLY_STATS_SQL = """
+SELECT symbol,
+       date_trunc('hour', "timestamp") AS window_start,
+       date_trunc('hour', "timestamp") + INTERVAL 1 HOUR AS window_end,
+       CAST(sum(price) AS DOUBLE) / nullif(count(price), 0) AS avg_price,
+       CAST(max(price) AS DOUBLE) AS max_price,
+       CAST(min(price) AS DOUBLE) AS min_price,
+       CAST(sum(volume) AS BIGINT) AS total_volume
+FROM (SELECT DISTINCT * FROM tick_log) AS t
+GROUP BY 1, 2, 3
+"""
+
+WATCHLIST_HOURLY_STATS_SQL = """
+SELECT symbol,
+       date_trunc('hour', "timestamp") AS window_start,
+       date_trunc('hour', "timestamp") + INTERVAL 1 HOUR AS window_end,
+       CAST(sum(price) AS DOUBLE) / nullif(count(price), 0) AS avg_price,
+       CAST(max(price) AS DOUBLE) AS max_price,
+       CAST(min(price) AS DOUBLE) AS min_price,
+       CAST(sum(volume) AS BIGINT) AS total_volume
+FROM (SELECT DISTINCT * FROM tick_log) AS t
+WHERE symbol IN (SELECT symbol FROM watchlists WHERE list_name = 'default')
+  AND isodow("timestamp") BETWEEN 1 AND 5 AND hour("timestamp") BETWEEN 9 AND 16
+GROUP BY 1, 2, 3
+"""
+
+DAILY_RESAMPLED_BARS_SQL = """
+SELECT symbol,
+       to_timestamp(floor(epoch("timestamp") / 86400) * 86400) AS "timestamp",
+       first(price ORDER BY "timestamp", batch_id, seq) AS open,
+       max(price) AS high,
+       min(price) AS low,
+       last(price ORDER BY "timestamp", batch_id, seq) AS close,
+       CAST(sum(volume) AS BIGINT) AS volume
+FROM (SELECT DISTINCT * FROM tick_log WHERE price IS NOT NULL AND volume IS NOT NULL) AS t
+GROUP BY 1, 2
+"""

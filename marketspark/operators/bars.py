@@ -161,3 +161,56 @@ def close_series(bars: DataFrame) -> DataFrame:
         "close",
         (F.row_number().over(by_date) - 1).cast("int").alias("ordinal"),
     )
+
+
+# Reference SQL (DuckDB) for the current bars; the bar queries build on it.
+CURRENT_BARS_SQL = """
+WITH bl AS (SELECT DISTINCT * FROM bar_log),
+rejected AS (
+  SELECT batch_id, symbol FROM bl GROUP BY 1, 2
+  HAVING bool_or(symbol IS NULL OR length(symbol) > 10 OR date IS NULL OR open IS NULL OR high IS NULL
+                 OR low IS NULL OR close IS NULL OR volume IS NULL)
+),
+accepted AS (SELECT bl.* FROM bl ANTI JOIN rejected r ON bl.batch_id = r.batch_id AND bl.symbol = r.symbol)
+SELECT symbol, "timestamp", date, open, high, low, close, volume, stock_splits, dividends
+FROM accepted
+QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY batch_id DESC, seq DESC) = 1
+"""
+
+MONTH_OF_BARS_SQL = f"""
+WITH cur AS ({CURRENT_BARS_SQL}),
+dated AS (SELECT *, max(date) OVER (PARTITION BY symbol) AS as_of FROM cur)
+SELECT symbol, "timestamp", date, open, high, low, close, volume, stock_splits, dividends
+FROM dated WHERE date > as_of - INTERVAL 1 MONTH AND date <= as_of
+"""
+
+DAILY_PRICE_HISTORY_SQL = f"""
+WITH kept AS ({MONTH_OF_BARS_SQL})
+SELECT symbol, CAST(date AS TIMESTAMPTZ) AS "timestamp", date,
+       first(open ORDER BY date) AS open, max(high) AS high, min(low) AS low,
+       last(close ORDER BY date) AS close, CAST(sum(coalesce(volume, 0)) AS BIGINT) AS volume,
+       coalesce(product(CASE WHEN stock_splits <> 0 THEN stock_splits END), 0) AS stock_splits,
+       sum(coalesce(dividends, 0)) AS dividends, '1mo' AS period, '1d' AS "interval"
+FROM kept GROUP BY symbol, date
+"""
+
+BAR_CHANGE_SQL = f"""
+WITH cur AS ({CURRENT_BARS_SQL})
+SELECT symbol, date, open, close, close - open AS change,
+       CASE WHEN open <> 0 THEN (close - open) / open * 100 END AS change_percent,
+       CASE WHEN close - open >= 0 THEN 'up' ELSE 'down' END AS direction
+FROM cur WHERE NOT isnan(close)
+"""
+
+SESSION_ORDINAL_SQL = f"""
+WITH cur AS ({CURRENT_BARS_SQL})
+SELECT symbol, date, CAST(row_number() OVER (PARTITION BY symbol ORDER BY date) - 1 AS INTEGER) AS ordinal
+FROM cur
+"""
+
+CLOSE_SERIES_SQL = f"""
+WITH cur AS ({CURRENT_BARS_SQL})
+SELECT symbol, symbol || ' Price' AS series, strftime(date, '%Y-%m-%d') AS date_label, close,
+       CAST(row_number() OVER (PARTITION BY symbol ORDER BY date) - 1 AS INTEGER) AS ordinal
+FROM cur
+"""

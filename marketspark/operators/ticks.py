@@ -114,3 +114,38 @@ def ingest_counts(ticks: DataFrame) -> DataFrame:
     return per_tick.groupBy("batch_id").agg(
         F.count("*").alias("ticks"), F.sum("bad").cast("bigint").alias("failed")
     )
+
+
+# Reference SQL (DuckDB, session zone UTC) for the default lookups.
+TICKS_OF_SYMBOL_SQL = "SELECT DISTINCT * FROM tick_log WHERE symbol = 'QXAL'"
+
+TICKS_IN_MARCH_SQL = """
+SELECT DISTINCT * FROM tick_log
+WHERE symbol = 'QXAL'
+  AND "timestamp" BETWEEN TIMESTAMPTZ '2024-03-01 00:00:00+00' AND TIMESTAMPTZ '2024-03-31 23:59:59+00'
+"""
+
+TICKS_OF_SYMBOL_AND_SOURCE_SQL = "SELECT DISTINCT * FROM tick_log WHERE symbol = 'QXAL' AND source = 'Yahoo Finance'"
+
+DEFAULT_WATCHLIST_TICKS_SQL = """
+SELECT DISTINCT * FROM tick_log
+WHERE symbol IN (SELECT symbol FROM watchlists WHERE list_name = 'default')
+"""
+
+COMPLETE_TICKS_SQL = "SELECT DISTINCT * FROM tick_log WHERE price IS NOT NULL AND volume IS NOT NULL"
+
+COLLECTION_SLOTS_SQL = """
+SELECT *,
+       to_timestamp(floor(epoch("timestamp") / CASE WHEN symbol LIKE '^%' THEN 900 ELSE 300 END)
+                    * CASE WHEN symbol LIKE '^%' THEN 900 ELSE 300 END) AS slot_start
+FROM (SELECT DISTINCT * FROM tick_log) AS t
+WHERE isodow("timestamp") BETWEEN 1 AND 5 AND hour("timestamp") BETWEEN 9 AND 16
+"""
+
+INGEST_COUNTS_SQL = """
+SELECT batch_id, count(*) AS ticks, CAST(sum(CASE WHEN bad THEN 1 ELSE 0 END) AS BIGINT) AS failed
+FROM (SELECT DISTINCT batch_id, seq,
+             (price IS NULL OR volume IS NULL OR "timestamp" IS NULL OR length(symbol) > 10) AS bad
+      FROM tick_log) AS t
+GROUP BY 1
+"""

@@ -61,3 +61,37 @@ def profile_reasons(profile_log: DataFrame) -> DataFrame:
 def validate_rows(bar_log: DataFrame, quote_log: DataFrame, profile_log: DataFrame) -> DataFrame:
     """Every stored row of the three logs with its reject reason, null when accepted."""
     return bar_reasons(bar_log).unionByName(quote_reasons(quote_log)).unionByName(profile_reasons(profile_log))
+
+
+# Reference SQL (DuckDB) for every stored row's reject reason.
+REJECT_REASONS_SQL = """
+WITH bl AS (SELECT DISTINCT * FROM bar_log),
+bars AS (
+  SELECT batch_id, seq, symbol,
+         CASE WHEN symbol IS NULL OR length(symbol) > 10 THEN 'symbol'
+              WHEN date IS NULL OR open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL
+                   OR volume IS NULL THEN 'missing' END AS own
+  FROM bl
+)
+SELECT 'bar_log' AS table_name, batch_id, seq, symbol,
+       coalesce(own, CASE WHEN count(own) OVER (PARTITION BY batch_id, symbol) > 0 THEN 'batch' END)
+         AS reject_reason
+FROM bars
+UNION ALL
+SELECT 'quote_log', batch_id, seq, symbol,
+       CASE WHEN symbol IS NULL OR length(symbol) > 10 THEN 'symbol'
+            WHEN price IS NULL OR change IS NULL OR change_percent IS NULL OR currency IS NULL
+                 OR "timestamp" IS NULL THEN 'missing'
+            WHEN length(currency) > 3 THEN 'length' END
+FROM (SELECT DISTINCT * FROM quote_log) AS q
+UNION ALL
+SELECT 'profile_log', batch_id, seq, symbol,
+       CASE WHEN symbol IS NULL OR length(symbol) > 10 THEN 'symbol'
+            WHEN coalesce(length(name), 0) > 100 OR coalesce(length(country), 0) > 100
+                 OR coalesce(length(industry), 0) > 100 OR coalesce(length(sector), 0) > 100
+                 OR coalesce(length(website), 0) > 255 THEN 'length'
+            WHEN name IS NULL AND description IS NULL AND country IS NULL AND industry IS NULL
+                 AND sector IS NULL AND employees IS NULL AND market_cap IS NULL AND website IS NULL
+                 THEN 'failed_fetch' END
+FROM (SELECT DISTINCT * FROM profile_log) AS p
+"""

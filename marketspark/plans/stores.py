@@ -250,3 +250,69 @@ def append_profiles(spark: SparkSession, rows: DataFrame, path: str) -> DataFram
 def write_keyed_profiles(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     write_snapshot(rows.select(*PROFILE.fieldNames()), path)
     return read_back(spark, path, PROFILE)
+
+
+# Reference SQL (DuckDB, session zone UTC) for what the stores hold.
+KEYED_TICKS_SQL = """
+SELECT symbol, "timestamp", source, price, volume FROM tick_log
+QUALIFY row_number() OVER (PARTITION BY symbol, "timestamp", source ORDER BY batch_id DESC, seq DESC) = 1
+"""
+
+KEYED_HISTORY_SQL = """
+SELECT symbol, "timestamp", date, open, high, low, close, volume, stock_splits, dividends FROM bar_log
+QUALIFY row_number() OVER (PARTITION BY symbol, "timestamp" ORDER BY batch_id DESC, seq DESC) = 1
+"""
+
+HISTORY_LOG_SQL = """
+WITH bl AS (SELECT DISTINCT * FROM bar_log),
+rejected AS (
+  SELECT batch_id, symbol FROM bl GROUP BY 1, 2
+  HAVING bool_or(symbol IS NULL OR length(symbol) > 10 OR date IS NULL OR open IS NULL OR high IS NULL
+                 OR low IS NULL OR close IS NULL OR volume IS NULL)
+)
+SELECT symbol, CAST("timestamp" AS DATE) AS date, open, high, low, close, volume,
+       coalesce(stock_splits, 0) AS stock_splits, coalesce(dividends, 0) AS dividends
+FROM bl ANTI JOIN rejected r ON bl.batch_id = r.batch_id AND bl.symbol = r.symbol
+"""
+
+QUOTE_LOGS_SQL = """
+SELECT target AS table_name, symbol, price, change, change_percent, currency, "timestamp"
+FROM (SELECT DISTINCT * FROM quote_log) AS q
+WHERE length(symbol) <= 10 AND price IS NOT NULL AND change IS NOT NULL AND change_percent IS NOT NULL
+  AND currency IS NOT NULL AND "timestamp" IS NOT NULL AND length(currency) <= 3
+  AND target IN ('stock_price', 'multiple_stock_prices')
+"""
+
+KEYED_QUOTES_SQL = """
+SELECT target AS table_name, symbol, price, change, change_percent, currency, "timestamp" FROM quote_log
+WHERE target IN ('stock_price', 'multiple_stock_prices')
+QUALIFY row_number() OVER (PARTITION BY target, symbol, "timestamp" ORDER BY batch_id DESC, seq DESC) = 1
+"""
+
+PROFILE_LOG_SQL = """
+SELECT symbol, name, description, country, industry, sector, employees, market_cap, website, fetched_at
+FROM (SELECT DISTINCT * FROM profile_log) AS p
+WHERE NOT (name IS NULL AND description IS NULL AND country IS NULL AND industry IS NULL AND sector IS NULL
+           AND employees IS NULL AND market_cap IS NULL AND website IS NULL)
+  AND length(symbol) <= 10 AND coalesce(length(name), 0) <= 100 AND coalesce(length(country), 0) <= 100
+  AND coalesce(length(industry), 0) <= 100 AND coalesce(length(sector), 0) <= 100
+  AND coalesce(length(website), 0) <= 255
+"""
+
+KEYED_PROFILES_SQL = """
+SELECT symbol, name, description, country, industry, sector, employees, market_cap, website, fetched_at
+FROM profile_log
+WHERE NOT (name IS NULL AND description IS NULL AND country IS NULL AND industry IS NULL AND sector IS NULL
+           AND employees IS NULL AND market_cap IS NULL AND website IS NULL)
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY batch_id DESC, seq DESC) = 1
+"""
+
+DAILY_BARS_FROM_TICKS_SQL = f"""
+WITH keyed AS ({KEYED_TICKS_SQL}),
+kept AS (SELECT * FROM keyed WHERE price IS NOT NULL AND volume IS NOT NULL)
+SELECT symbol, CAST(CAST("timestamp" AS DATE) AS TIMESTAMPTZ) AS "timestamp", CAST("timestamp" AS DATE) AS date,
+       CAST(first(price ORDER BY "timestamp", source) AS DOUBLE) AS open, CAST(max(price) AS DOUBLE) AS high,
+       CAST(min(price) AS DOUBLE) AS low, CAST(last(price ORDER BY "timestamp", source) AS DOUBLE) AS close,
+       CAST(sum(volume) AS BIGINT) AS volume, 0.0 AS stock_splits, 0.0 AS dividends
+FROM kept GROUP BY 1, 2, 3
+"""

@@ -5,43 +5,66 @@ Payload leaves are read as strings and cast afterwards, so one bad value
 costs one row instead of the whole payload.
 """
 
+import re
+
 from pyspark.sql import types as T
 
-TICK_LOG = T.StructType.fromDDL(
+_SCALARS = {
+    "string": T.StringType(),
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "timestamp": T.TimestampType(),
+    "date": T.DateType(),
+    "boolean": T.BooleanType(),
+}
+
+
+def flat_struct(ddl: str) -> T.StructType:
+    """A flat ``name type, ...`` schema as a StructType, without needing a session."""
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", ddl.strip()):
+        name, kind = part.split()
+        m = re.fullmatch(r"decimal\((\d+),(\d+)\)", kind)
+        dtype = T.DecimalType(int(m.group(1)), int(m.group(2))) if m else _SCALARS[kind]
+        fields.append(T.StructField(name, dtype))
+    return T.StructType(fields)
+
+TICK_LOG = flat_struct(
     "batch_id bigint, seq bigint, symbol string, price decimal(18,6), volume bigint, "
     "timestamp timestamp, source string, created_at timestamp"
 )
 
-BAR_LOG = T.StructType.fromDDL(
+BAR_LOG = flat_struct(
     "batch_id bigint, seq bigint, symbol string, timestamp timestamp, date date, "
     "open double, high double, low double, close double, volume bigint, "
     "stock_splits double, dividends double, created_at timestamp"
 )
 
-QUOTE_LOG = T.StructType.fromDDL(
+QUOTE_LOG = flat_struct(
     "batch_id bigint, seq bigint, target string, symbol string, price double, change double, "
     "change_percent double, currency string, timestamp timestamp, created_at timestamp"
 )
 
-PROFILE_LOG = T.StructType.fromDDL(
+PROFILE_LOG = flat_struct(
     "batch_id bigint, seq bigint, symbol string, name string, description string, "
     "country string, industry string, sector string, employees bigint, market_cap bigint, "
     "website string, fetched_at timestamp"
 )
 
-LANDED_PAYLOADS = T.StructType.fromDDL(
+LANDED_PAYLOADS = flat_struct(
     "payload_id bigint, batch_id bigint, seq bigint, symbol string, endpoint string, "
     "params string, fetched_at timestamp, body string"
 )
 
-TICK_MESSAGES = T.StructType.fromDDL(
+TICK_MESSAGES = flat_struct(
     "topic string, partition int, offset bigint, key string, value string, "
     "timestamp timestamp, timestamp_type int"
 )
 
-QUOTE_REQUESTS = T.StructType.fromDDL("request_id bigint, requested_at timestamp, tickers string")
+QUOTE_REQUESTS = flat_struct("request_id bigint, requested_at timestamp, tickers string")
 
-WATCHLISTS = T.StructType.fromDDL("list_name string, position int, symbol string")
+WATCHLISTS = flat_struct("list_name string, position int, symbol string")
 
 TABLES = {
     "tick_log": TICK_LOG,
@@ -55,69 +78,50 @@ TABLES = {
 }
 
 # Parsed tick as the ingest path carries it.
-TICK = T.StructType.fromDDL(
+TICK = flat_struct(
     "symbol string, price decimal(18,6), volume bigint, timestamp timestamp, source string"
 )
 
-# Payload body shapes, leaves as strings.
-GLOBAL_QUOTE_BODY = T.StructType.fromDDL(
-    "`Global Quote` struct<`05. price`:string,`06. volume`:string>"
-)
-SERIES_ENTRY = T.StructType.fromDDL("`4. close` string, `5. volume` string")
-DAILY_SERIES_BODY = T.StructType(
-    [T.StructField("Time Series (Daily)", T.MapType(T.StringType(), SERIES_ENTRY))]
-)
-INTRADAY_SERIES_BODY = T.StructType(
-    [T.StructField("Time Series (5min)", T.MapType(T.StringType(), SERIES_ENTRY))]
-)
-BATCH_QUOTE_BODY = T.StructType.fromDDL(
-    "quoteResponse struct<result:array<struct<symbol:string,regularMarketPrice:string,"
-    "regularMarketVolume:string,regularMarketTime:string>>>"
-)
-CHART_BODY = T.StructType.fromDDL(
-    "chart struct<result:array<struct<timestamp:array<string>,"
-    "indicators:struct<quote:array<struct<close:array<string>,volume:array<string>>>>>>>"
-)
-INFO_BODY = T.StructType.fromDDL(
+# Payload body shapes for from_json, leaves as strings.
+SERIES_ENTRY = "`4. close` string, `5. volume` string"
+INFO_BODY = (
     "shortName string, sector string, industry string, country string, website string, "
     "marketCap string, fullTimeEmployees string, longBusinessSummary string, currency string"
 )
 # A topic message value; the time is either ISO text or an array, read as text.
-MESSAGE_BODY = T.StructType.fromDDL(
-    "symbol string, price string, volume string, timestamp string, source string"
-)
+MESSAGE_BODY = "symbol string, price string, volume string, timestamp string, source string"
 
 # Keyed and derived tables.
-HOURLY_STATS = T.StructType.fromDDL(
+HOURLY_STATS = flat_struct(
     "symbol string, window_start timestamp, window_end timestamp, avg_price double, "
     "max_price double, min_price double, total_volume bigint"
 )
-HOURLY_PARTIALS = T.StructType.fromDDL(
+HOURLY_PARTIALS = flat_struct(
     "batch_id bigint, symbol string, window_start timestamp, window_end timestamp, "
     "tick_count bigint, price_sum double, avg_price double, max_price double, "
     "min_price double, total_volume bigint"
 )
-DECODED_TICK = T.StructType.fromDDL(
+DECODED_TICK = flat_struct(
     "topic string, partition int, offset bigint, symbol string, price double, volume bigint, "
     "timestamp timestamp, source string"
 )
-HISTORY = T.StructType.fromDDL(
+HISTORY = flat_struct(
     "symbol string, date date, open double, high double, low double, close double, "
     "volume bigint, stock_splits double, dividends double"
 )
-KEYED_HISTORY = T.StructType.fromDDL(
+KEYED_HISTORY = flat_struct(
     "symbol string, timestamp timestamp, date date, open double, high double, low double, "
     "close double, volume bigint, stock_splits double, dividends double"
 )
-QUOTE = T.StructType.fromDDL(
+QUOTE = flat_struct(
     "symbol string, price double, change double, change_percent double, currency string, "
     "timestamp timestamp"
 )
-PROFILE = T.StructType.fromDDL(
+PROFILE = flat_struct(
     "symbol string, name string, description string, country string, industry string, "
     "sector string, employees bigint, market_cap bigint, website string, fetched_at timestamp"
 )
-KEYED_TICK = T.StructType.fromDDL(
+KEYED_TICK = flat_struct(
     "symbol string, timestamp timestamp, source string, price decimal(18,6), volume bigint"
 )
-MESSAGE = T.StructType.fromDDL("topic string, key string, value string")
+MESSAGE = flat_struct("topic string, key string, value string")

@@ -35,11 +35,9 @@ INFO_FIELDS = (
 
 _TEXT_MAP = T.MapType(T.StringType(), T.StringType())
 _TEXT_ARRAY = T.ArrayType(T.StringType())
-_QUOTE_ELEMENT = T.StructType.fromDDL(
-    "symbol string, regularMarketPrice string, regularMarketVolume string, regularMarketTime string"
-)
-_CHART = T.StructType.fromDDL("chart struct<result:array<string>>")
-_CHART_RESULT = T.StructType.fromDDL(
+_QUOTE_ELEMENT = "symbol string, regularMarketPrice string, regularMarketVolume string, regularMarketTime string"
+_CHART = "chart struct<result:array<string>>"
+_CHART_RESULT = (
     "timestamp array<string>, indicators struct<quote:array<struct<close:array<string>,volume:array<string>>>>"
 )
 
@@ -160,7 +158,7 @@ def batch_quote_ticks(payloads: DataFrame) -> DataFrame:
     fetch time.  An incomplete element is dropped alone.
     """
     rows = landed(payloads, "batch_quote")
-    result = F.from_json("body", T.StructType.fromDDL("quoteResponse struct<result:array<string>>"))
+    result = F.from_json("body", "quoteResponse struct<result:array<string>>")
     elements = rows.select(
         "payload_id", "fetched_at", F.posexplode(result["quoteResponse"]["result"]).alias("position", "element")
     )
@@ -285,3 +283,42 @@ def reported_currency(payloads: DataFrame) -> DataFrame:
     return rows.groupBy("symbol").agg(
         F.max_by(currency, F.struct("fetched_at", "payload_id")).alias("currency")
     )
+
+
+# Reference SQL (DuckDB, session zone UTC) for the global-quote parsers.
+_GLOBAL_QUOTE_FIELDS = """
+  SELECT *,
+         json_type(try(json(body))) = 'OBJECT' AS is_object,
+         try(json_extract_string(body, '$."Global Quote"."05. price"')) AS p,
+         try(json_extract_string(body, '$."Global Quote"."06. volume"')) AS v,
+         try(json_exists(body, '$."Global Quote"')) AS has_quote,
+         try(json_exists(body, '$.Note')) AS has_note,
+         try(json_exists(body, '$."Error Message"')) AS has_error
+  FROM (SELECT DISTINCT * FROM landed_payloads WHERE endpoint = 'global_quote') AS l
+"""
+
+GLOBAL_QUOTE_TICKS_SQL = f"""
+WITH g AS ({_GLOBAL_QUOTE_FIELDS})
+SELECT payload_id, symbol, fetched_at AS "timestamp", TRY_CAST(p AS DECIMAL(18,6)) AS price,
+       CAST(trunc(TRY_CAST(v AS DECIMAL(38,6))) AS BIGINT) AS volume, 'Alpha Vantage' AS source
+FROM g
+WHERE coalesce(is_object, false) AND TRY_CAST(p AS DECIMAL(18,6)) IS NOT NULL
+  AND TRY_CAST(v AS DECIMAL(38,6)) IS NOT NULL
+"""
+
+PAYLOAD_STATUS_SQL = f"""
+WITH g AS ({_GLOBAL_QUOTE_FIELDS})
+SELECT payload_id, symbol, fetched_at,
+       CASE WHEN NOT coalesce(is_object, false) THEN 'malformed'
+            WHEN TRY_CAST(p AS DECIMAL(18,6)) IS NOT NULL AND TRY_CAST(v AS DECIMAL(38,6)) IS NOT NULL THEN 'ok'
+            WHEN has_quote THEN 'malformed'
+            WHEN has_note THEN 'rate_limited'
+            WHEN has_error THEN 'error'
+            ELSE 'ignored' END AS status
+FROM g
+"""
+
+PAYLOAD_STATUS_SUMMARY_SQL = f"""
+SELECT CAST(fetched_at AS DATE) AS date, status, count(DISTINCT payload_id) AS payloads
+FROM ({PAYLOAD_STATUS_SQL}) AS s GROUP BY 1, 2
+"""
