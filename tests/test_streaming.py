@@ -93,6 +93,8 @@ def test_replayed_batch_leaves_no_duplicates(spark, tmp_path):
     tables = _run(spark, landing, out)
     # A stop after the batch's writes but before its commit: drop the commit mark.
     os.remove(f"{tables.checkpoint}/commits/0")
+    if os.path.exists(f"{tables.checkpoint}/commits/.0.crc"):
+        os.remove(f"{tables.checkpoint}/commits/.0.crc")
     _land(landing, BATCHES[1:], first=1)
     tables = _run(spark, landing, out)
     raw = stream.read_raw(spark, tables)
