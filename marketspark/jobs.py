@@ -439,3 +439,14 @@ def stream_hourly_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_hourly_watermarked(spark: SparkSession, root: str, delay: str = "10 minutes") -> DataFrame:
     return _drain_hourly_stats(spark, root, delay)
+
+
+def incremental_tick_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the tick log batch by batch to a keyed snapshot; return the final snapshot."""
+    from marketspark.plans import snapshots
+
+    out = _out(spark, "snapshots")
+    last = snapshots.apply_batches(spark, read_table(spark, root, "tick_log"), out)
+    if last is None:
+        return spark.createDataFrame([], snapshots.SNAPSHOT).drop("last_seq")
+    return snapshots.read_snapshot(spark, last)
