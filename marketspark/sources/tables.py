@@ -27,8 +27,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def once_per_identity(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count each stored row once when replays copied it whole.
 
-    Copies agree on every column, so keeping any row per identity is exact.
-    Spark plans this as a partial aggregation, so copies that land in one
-    input split collapse before the shuffle.
+    Rows sharing an identity ``keys`` are copies that agree on every column,
+    so a distinct over the whole row (which holds the identity) keeps exactly
+    one per identity.  Spark plans it as a hash aggregation with a partial
+    step, so copies within one input split collapse before the shuffle.
     """
-    return df.dropDuplicates(list(keys))
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"identity columns {missing} are not selected")
+    return df.distinct()
