@@ -64,12 +64,21 @@ def decode_value(value: Column) -> Column:
     return F.when(ok, decoded)
 
 
-def decode_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split topic records into decoded ticks and quarantined records."""
-    tagged = records.withColumn("_tick", decode_value(F.col("value")))
+def tag_messages(records: DataFrame) -> DataFrame:
+    """Records with their decoded tick (null when undecodable) in ``_tick``."""
+    return records.withColumn("_tick", decode_value(F.col("value")))
+
+
+def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decoded ticks and quarantined records of tagged records."""
     decoded = tagged.where(F.col("_tick").isNotNull()).select(
         "topic", "partition", "offset",
         "_tick.symbol", "_tick.price", "_tick.volume", "_tick.timestamp", "_tick.source",
     )
     quarantined = tagged.where(F.col("_tick").isNull()).select("topic", "partition", "offset", "value")
     return decoded, quarantined
+
+
+def decode_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split topic records into decoded ticks and quarantined records."""
+    return split_tagged(tag_messages(records))

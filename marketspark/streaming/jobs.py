@@ -6,8 +6,8 @@ identified by ``(topic, partition, offset)``; redelivered copies are dropped
 by a deduplication whose state is bounded by a watermark on the broker
 arrival time.
 
-Per non-empty micro-batch, ``foreachBatch`` decodes the records once and
-writes three things: the decoded ticks to the raw table, the undecodable
+Per non-empty micro-batch, ``foreachBatch`` decodes the records once (the
+tagged batch is persisted for the three writes) and writes three things: the decoded ticks to the raw table, the undecodable
 records to the quarantine, and hourly partials with tick counts and price
 sums to the aggregate table.  The raw table and the quarantine overwrite
 the batch's own folder, so a replayed batch replaces its rows; the aggregate
@@ -28,7 +28,7 @@ from marketspark.operators.aggregates import merge_hourly_partials
 from marketspark.operators.keyed import latest_per_key
 from marketspark.schemas import DECODED_TICK, HOURLY_PARTIALS, TICK_MESSAGES
 from marketspark.session import use_utc
-from marketspark.sources.messages import decode_messages
+from marketspark.sources.messages import decode_messages, split_tagged, tag_messages
 
 LIVE_TOPIC = "stock-data"
 TRIGGER_INTERVAL = "30 seconds"
@@ -110,14 +110,14 @@ def batch_writer(tables: StreamTables):
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.persist()
+        tagged = tag_messages(batch).persist()
         try:
-            decoded, quarantined = decode_messages(batch)
+            decoded, quarantined = split_tagged(tagged)
             decoded.write.mode("overwrite").parquet(f"{tables.raw}/batch_id={batch_id}")
             quarantined.write.mode("overwrite").parquet(f"{tables.quarantine}/batch_id={batch_id}")
             hourly_partials(decoded, batch_id).write.mode("append").parquet(tables.aggregate)
         finally:
-            batch.unpersist()
+            tagged.unpersist()
 
     return write
 
