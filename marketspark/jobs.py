@@ -450,3 +450,10 @@ def incremental_tick_snapshot(spark: SparkSession, root: str) -> DataFrame:
     if last is None:
         return spark.createDataFrame([], snapshots.SNAPSHOT).drop("last_seq")
     return snapshots.read_snapshot(spark, last)
+
+
+def hourly_traded_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Traded volume per symbol, provider and hour from the keyed ticks' cumulative volumes."""
+    from marketspark.plans import stores
+
+    return aggregates.hourly_traded_volume(stores.keyed_ticks(read_table(spark, root, "tick_log")))

@@ -138,3 +138,40 @@ SELECT symbol,
 FROM (SELECT DISTINCT * FROM tick_log WHERE price IS NOT NULL AND volume IS NOT NULL) AS t
 GROUP BY 1, 2
 """
+
+
+def hourly_traded_volume(keyed_ticks: DataFrame) -> DataFrame:
+    """Volume actually traded per symbol, provider and UTC hour.
+
+    Providers report the cumulative volume of the trading day, so adding
+    reported volumes overstates trading.  Within one symbol, provider and UTC
+    day, ordered by time, each tick traded its increase over the previous
+    tick; the day's first tick traded its whole reported volume.  A decrease
+    is a restatement, and its increment is null rather than negative.  The
+    window is per symbol, provider and day, so it is bounded by one day's
+    polls however hot the symbol.
+
+    Output: symbol, source, window_start, window_end, ticks, traded_volume
+    and reported_volume (the plain sum, for comparison).
+    """
+    from pyspark.sql import Window
+
+    rows = keyed_ticks.where(F.col("volume").isNotNull() & F.col("timestamp").isNotNull())
+    day = Window.partitionBy("symbol", "source", F.to_date("timestamp")).orderBy("timestamp")
+    prev = F.lag("volume").over(day)
+    step = F.when(prev.isNull(), F.col("volume")).when(F.col("volume") >= prev, F.col("volume") - prev)
+    stepped = rows.withColumn("traded", step)
+    hourly = stepped.groupBy("symbol", "source", hour_window(F.col("timestamp")).alias("window_start")).agg(
+        F.count("*").alias("ticks"),
+        F.sum("traded").alias("traded_volume"),
+        F.sum("volume").alias("reported_volume"),
+    )
+    return hourly.select(
+        "symbol",
+        "source",
+        "window_start",
+        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        F.col("ticks").cast("bigint").alias("ticks"),
+        F.col("traded_volume").cast("bigint").alias("traded_volume"),
+        F.col("reported_volume").cast("bigint").alias("reported_volume"),
+    )
