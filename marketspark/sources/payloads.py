@@ -322,3 +322,22 @@ PAYLOAD_STATUS_SUMMARY_SQL = f"""
 SELECT CAST(fetched_at AS DATE) AS date, status, count(DISTINCT payload_id) AS payloads
 FROM ({PAYLOAD_STATUS_SQL}) AS s GROUP BY 1, 2
 """
+
+COMPANY_PROFILES_SQL = """
+WITH info AS (SELECT *, try(json(body)) AS j FROM (SELECT DISTINCT * FROM landed_payloads WHERE endpoint = 'info') AS l),
+kept AS (SELECT * FROM info WHERE json_type(j) = 'OBJECT'
+         AND list_has_any(json_keys(j), ['shortName', 'sector', 'industry', 'country', 'website', 'marketCap',
+                                         'fullTimeEmployees', 'longBusinessSummary']))
+SELECT payload_id, symbol,
+       coalesce(json_extract_string(j, '$.shortName'), '') AS name,
+       coalesce(json_extract_string(j, '$.sector'), '') AS sector,
+       coalesce(json_extract_string(j, '$.industry'), '') AS industry,
+       coalesce(json_extract_string(j, '$.country'), '') AS country,
+       coalesce(json_extract_string(j, '$.website'), '') AS website,
+       coalesce(json_extract_string(j, '$.longBusinessSummary'), '') AS description,
+       coalesce(CASE WHEN regexp_full_match(json_extract_string(j, '$.marketCap'), '\\s*[+-]?[0-9]+\\s*')
+                     THEN TRY_CAST(trim(json_extract_string(j, '$.marketCap')) AS BIGINT) END, 0) AS market_cap,
+       coalesce(CASE WHEN regexp_full_match(json_extract_string(j, '$.fullTimeEmployees'), '\\s*[+-]?[0-9]+\\s*')
+                     THEN TRY_CAST(trim(json_extract_string(j, '$.fullTimeEmployees')) AS BIGINT) END, 0) AS employees
+FROM kept
+"""
