@@ -341,3 +341,27 @@ SELECT payload_id, symbol,
                      THEN TRY_CAST(trim(json_extract_string(j, '$.fullTimeEmployees')) AS BIGINT) END, 0) AS employees
 FROM kept
 """
+
+BATCH_QUOTE_TICKS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM landed_payloads WHERE endpoint = 'batch_quote'),
+arr AS (SELECT payload_id, fetched_at, try(json_extract(body, '$.quoteResponse.result')) AS a FROM l),
+pos AS (SELECT payload_id, fetched_at, a, unnest(range(CAST(json_array_length(a) AS BIGINT))) AS p
+        FROM arr WHERE json_type(a) = 'ARRAY'),
+el AS (SELECT payload_id, fetched_at, p, json_extract(a, '$[' || p || ']') AS x FROM pos),
+t AS (
+  SELECT payload_id, CAST(p AS INTEGER) AS position, json_extract_string(x, '$.symbol') AS symbol,
+         TRY_CAST(json_extract_string(x, '$.regularMarketPrice') AS DECIMAL(18,6)) AS price,
+         CAST(trunc(TRY_CAST(json_extract_string(x, '$.regularMarketVolume') AS DECIMAL(38,6))) AS BIGINT) AS volume,
+         coalesce(to_timestamp(CAST(TRY_CAST(json_extract_string(x, '$.regularMarketTime') AS DECIMAL(38,6)) AS DOUBLE)),
+                  fetched_at) AS "timestamp",
+         'Yahoo Finance' AS source
+  FROM el
+)
+SELECT * FROM t WHERE symbol IS NOT NULL AND symbol <> '' AND price IS NOT NULL AND volume IS NOT NULL
+"""
+
+ALL_SOURCES_TICKS_SQL = f"""
+SELECT payload_id, 0 AS position, symbol, price, volume, "timestamp", source FROM ({GLOBAL_QUOTE_TICKS_SQL}) AS g
+UNION ALL
+SELECT payload_id, position, symbol, price, volume, "timestamp", source FROM ({BATCH_QUOTE_TICKS_SQL}) AS b
+"""
