@@ -82,3 +82,44 @@ def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 def decode_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split topic records into decoded ticks and quarantined records."""
     return split_tagged(tag_messages(records))
+
+
+# Reference SQL (DuckDB, session zone UTC): the live topic's records decoded.
+DECODED_TICKS_SQL = r"""
+WITH live AS (SELECT DISTINCT * FROM tick_messages WHERE topic = 'stock-data'),
+f AS (
+  SELECT topic, "partition", "offset",
+         json_type(try(json(value))) = 'OBJECT' AS is_object,
+         try(json_extract_string(value, '$.symbol')) AS symbol,
+         try(json_extract_string(value, '$.source')) AS source,
+         TRY_CAST(try(json_extract_string(value, '$.price')) AS DOUBLE) AS price,
+         CAST(trunc(TRY_CAST(try(json_extract_string(value, '$.volume')) AS DECIMAL(38,6))) AS BIGINT) AS volume,
+         try(json_extract_string(value, '$.timestamp')) AS t
+  FROM live
+),
+timed AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?')
+                THEN try_strptime(left(t, 19), '%Y-%m-%dT%H:%M:%S')
+              WHEN regexp_full_match(t, '\[\s*-?[0-9]+(\s*,\s*-?[0-9]+){4,6}\s*\]')
+                THEN try(make_timestamp(
+                       CAST(json_extract(t, '$[0]') AS BIGINT), CAST(json_extract(t, '$[1]') AS BIGINT),
+                       CAST(json_extract(t, '$[2]') AS BIGINT), coalesce(CAST(json_extract(t, '$[3]') AS BIGINT), 0),
+                       coalesce(CAST(json_extract(t, '$[4]') AS BIGINT), 0),
+                       coalesce(CAST(json_extract(t, '$[5]') AS DOUBLE), 0)))
+         END AS ts
+  FROM f
+)
+SELECT topic, "partition", "offset", symbol, price, volume, timezone('UTC', ts) AS "timestamp", source
+FROM timed
+WHERE coalesce(is_object, false) AND symbol IS NOT NULL AND source IS NOT NULL AND price IS NOT NULL
+  AND NOT isnan(price) AND NOT isinf(price) AND volume IS NOT NULL AND ts IS NOT NULL
+"""
+
+DECODED_HOURLY_STATS_SQL = f"""
+SELECT symbol, date_trunc('hour', "timestamp") AS window_start,
+       date_trunc('hour', "timestamp") + INTERVAL 1 HOUR AS window_end,
+       avg(price) AS avg_price, max(price) AS max_price, min(price) AS min_price,
+       CAST(sum(volume) AS BIGINT) AS total_volume, count(*) AS tick_count
+FROM ({DECODED_TICKS_SQL}) AS d GROUP BY 1, 2, 3
+"""

@@ -216,3 +216,9 @@ def read_hourly_stats(spark: SparkSession, out: str) -> DataFrame:
     rows = spark.read.parquet(out)
     keep = ["symbol", "window_start", "window_end", "avg_price", "max_price", "min_price", "total_volume", "tick_count"]
     return latest_per_key(rows.select(*keep, "batch_id"), ["symbol", "window_start"], ("batch_id",)).select(*keep)
+
+
+# Reference SQL (DuckDB): the live topic's records, each once.
+LIVE_RECORDS_SQL = """
+SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" FROM tick_messages WHERE topic = 'stock-data'
+"""
