@@ -365,3 +365,62 @@ SELECT payload_id, 0 AS position, symbol, price, volume, "timestamp", source FRO
 UNION ALL
 SELECT payload_id, position, symbol, price, volume, "timestamp", source FROM ({BATCH_QUOTE_TICKS_SQL}) AS b
 """
+
+
+def _series_sql(endpoint: str, field: str, pattern: str, fmt: str) -> str:
+    return f"""
+WITH l AS (SELECT DISTINCT * FROM landed_payloads WHERE endpoint = '{endpoint}'),
+s AS (SELECT payload_id, symbol, try(json_extract(body, '$."{field}"')) AS ser FROM l),
+k AS (SELECT payload_id, symbol, ser, unnest(json_keys(ser)) AS key FROM s WHERE json_type(ser) = 'OBJECT'),
+e AS (
+  SELECT payload_id, symbol, key, json_extract(ser, '$."' || key || '"') AS entry FROM k
+  WHERE regexp_full_match(key, '{pattern}')
+),
+t AS (
+  SELECT payload_id, symbol, timezone('UTC', try_strptime(key, '{fmt}')) AS "timestamp",
+         TRY_CAST(json_extract_string(entry, '$."4. close"') AS DECIMAL(18,6)) AS price,
+         CAST(trunc(TRY_CAST(json_extract_string(entry, '$."5. volume"') AS DECIMAL(38,6))) AS BIGINT) AS volume,
+         'Alpha Vantage' AS source
+  FROM e WHERE json_type(entry) = 'OBJECT'
+)
+SELECT * FROM t WHERE "timestamp" IS NOT NULL AND price IS NOT NULL AND volume IS NOT NULL
+"""
+
+
+DAILY_SERIES_TICKS_SQL = _series_sql(
+    "daily_series", "Time Series (Daily)", "[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"
+)
+INTRADAY_SERIES_TICKS_SQL = _series_sql(
+    "intraday_series", "Time Series (5min)", "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", "%Y-%m-%d %H:%M:%S"
+)
+
+
+def _chart_sql(params: str | None) -> str:
+    where = "" if params is None else f" AND params = '{params}'"
+    return f"""
+WITH l AS (SELECT DISTINCT * FROM landed_payloads WHERE endpoint = 'chart'{where}),
+r AS (SELECT payload_id, symbol, try(json_extract(body, '$.chart.result[0]')) AS res FROM l),
+a AS (
+  SELECT payload_id, symbol, json_extract(res, '$.timestamp') AS ts,
+         json_extract(res, '$.indicators.quote[0].close') AS c, json_extract(res, '$.indicators.quote[0].volume') AS v
+  FROM r WHERE json_type(res) = 'OBJECT'
+),
+p AS (
+  SELECT payload_id, symbol, ts, c, v,
+         unnest(range(CAST(greatest(coalesce(json_array_length(ts), 0), coalesce(json_array_length(c), 0),
+                                    coalesce(json_array_length(v), 0)) AS BIGINT))) AS i
+  FROM a WHERE json_type(ts) = 'ARRAY' AND json_type(c) = 'ARRAY' AND json_type(v) = 'ARRAY'
+),
+t AS (
+  SELECT payload_id, symbol,
+         to_timestamp(CAST(TRY_CAST(json_extract_string(ts, '$[' || i || ']') AS DECIMAL(38,6)) AS DOUBLE)) AS "timestamp",
+         TRY_CAST(json_extract_string(c, '$[' || i || ']') AS DECIMAL(18,6)) AS price,
+         CAST(trunc(TRY_CAST(json_extract_string(v, '$[' || i || ']') AS DECIMAL(38,6))) AS BIGINT) AS volume,
+         'Yahoo Finance' AS source
+  FROM p
+)
+SELECT * FROM t WHERE "timestamp" IS NOT NULL AND price IS NOT NULL AND volume IS NOT NULL
+"""
+
+
+CHART_TICKS_SQL = _chart_sql(None)
