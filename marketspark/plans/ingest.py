@@ -217,3 +217,52 @@ def topic_round_trip(tick_log: DataFrame) -> DataFrame:
         F.col("d.price").alias("price"),
         F.col("d.volume").alias("volume"),
     )
+
+
+# Reference SQL (DuckDB, session zone UTC) for what the routes return.
+def _route_sql():
+    from marketspark.plans.stores import KEYED_TICKS_SQL
+    from marketspark.sources.payloads import ALL_SOURCES_TICKS_SQL, DAILY_SERIES_TICKS_SQL
+
+    tick_log_append = f"""
+SELECT symbol, price, volume, "timestamp", source, CAST("timestamp" AS DATE) AS date
+FROM ({ALL_SOURCES_TICKS_SQL}) AS t WHERE length(symbol) <= 10
+"""
+    fanout = f"""
+SELECT * EXCLUDE (ok), ok AS logged, ok AS keyed, ok AS published FROM (
+  SELECT *, coalesce(length(symbol) <= 10 AND price IS NOT NULL AND volume IS NOT NULL
+                    AND "timestamp" IS NOT NULL, false) AS ok
+  FROM ({ALL_SOURCES_TICKS_SQL}) AS t
+) AS f
+"""
+
+    def polling_run(list_name: str, seconds: int) -> str:
+        return f"""
+WITH runs AS (
+  SELECT payload_id, fetched_at FROM (SELECT DISTINCT * FROM landed_payloads) AS l
+  WHERE endpoint IN ('global_quote', 'batch_quote') AND isodow(fetched_at) BETWEEN 1 AND 5
+    AND hour(fetched_at) BETWEEN 9 AND 16
+)
+SELECT t.payload_id, t.position, t.symbol, t.price, t.volume, t."timestamp", t.source,
+       to_timestamp(floor(epoch(r.fetched_at) / {seconds}) * {seconds}) AS slot_start
+FROM ({ALL_SOURCES_TICKS_SQL}) AS t JOIN runs AS r USING (payload_id)
+WHERE t.symbol IN (SELECT symbol FROM watchlists WHERE list_name = '{list_name}') AND length(t.symbol) <= 10
+"""
+
+    historical = f"SELECT * FROM ({DAILY_SERIES_TICKS_SQL}) AS d WHERE length(symbol) <= 10"
+    round_trip = f"""
+SELECT symbol, source, "timestamp", date_trunc('second', "timestamp") AS decoded_timestamp,
+       CAST(price AS DOUBLE) AS price, volume
+FROM ({KEYED_TICKS_SQL}) AS k WHERE price IS NOT NULL AND volume IS NOT NULL
+"""
+    return tick_log_append, fanout, polling_run("default", 300), polling_run("indices", 900), historical, round_trip
+
+
+(
+    TICK_LOG_APPEND_SQL,
+    INGEST_FANOUT_SQL,
+    SCHEDULED_RUN_SQL,
+    INDEX_RUN_SQL,
+    HISTORICAL_INGEST_SQL,
+    TOPIC_ROUND_TRIP_SQL,
+) = _route_sql()
