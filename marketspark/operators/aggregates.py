@@ -175,3 +175,20 @@ def hourly_traded_volume(keyed_ticks: DataFrame) -> DataFrame:
         F.col("traded_volume").cast("bigint").alias("traded_volume"),
         F.col("reported_volume").cast("bigint").alias("reported_volume"),
     )
+
+HOURLY_TRADED_VOLUME_SQL = """
+WITH keyed AS (
+  SELECT symbol, "timestamp", source, volume FROM tick_log
+  QUALIFY row_number() OVER (PARTITION BY symbol, "timestamp", source ORDER BY batch_id DESC, seq DESC) = 1
+),
+stepped AS (
+  SELECT *, lag(volume) OVER (PARTITION BY symbol, source, CAST("timestamp" AS DATE) ORDER BY "timestamp") AS prev
+  FROM keyed WHERE volume IS NOT NULL AND "timestamp" IS NOT NULL
+)
+SELECT symbol, source, date_trunc('hour', "timestamp") AS window_start,
+       date_trunc('hour', "timestamp") + INTERVAL 1 HOUR AS window_end, count(*) AS ticks,
+       CAST(sum(CASE WHEN prev IS NULL THEN volume WHEN volume >= prev THEN volume - prev END) AS BIGINT)
+         AS traded_volume,
+       CAST(sum(volume) AS BIGINT) AS reported_volume
+FROM stepped GROUP BY 1, 2, 3, 4
+"""
