@@ -28,7 +28,7 @@ def _any_null(cols):
 def bar_reasons(bar_log: DataFrame) -> DataFrame:
     """Bars with ``symbol``, ``missing`` or ``batch`` (a rejected sibling in the fetch)."""
     own = F.when(_bad_symbol(), "symbol").when(_any_null(BAR_REQUIRED), "missing")
-    bars = once_per_identity(bar_log, ("batch_id", "seq")).withColumn("_own", own)
+    bars = once_per_identity(bar_log.select("batch_id", "seq", "symbol", own.alias("_own")), ("batch_id", "seq"))
     fetch = Window.partitionBy("batch_id", "symbol")
     sibling = F.max(F.col("_own").isNotNull().cast("int")).over(fetch) == 1
     reason = F.coalesce(F.col("_own"), F.when(sibling, F.lit("batch")))
@@ -42,8 +42,10 @@ def quote_reasons(quote_log: DataFrame) -> DataFrame:
         .when(_any_null(QUOTE_REQUIRED), "missing")
         .when(F.length("currency") > CURRENCY_LIMIT, "length")
     )
-    quotes = once_per_identity(quote_log, ("batch_id", "seq"))
-    return quotes.select(F.lit("quote_log").alias("table_name"), "batch_id", "seq", "symbol", reason.alias("reject_reason"))
+    quotes = quote_log.select(
+        F.lit("quote_log").alias("table_name"), "batch_id", "seq", "symbol", reason.alias("reject_reason")
+    )
+    return once_per_identity(quotes, ("batch_id", "seq"))
 
 
 def profile_reasons(profile_log: DataFrame) -> DataFrame:
@@ -52,14 +54,18 @@ def profile_reasons(profile_log: DataFrame) -> DataFrame:
     for c, limit in TEXT_LIMITS.items():
         long_text = long_text | (F.coalesce(F.length(c), F.lit(0)) > limit)
     reason = F.when(_bad_symbol(), "symbol").when(long_text, "length").when(failed_fetch(), "failed_fetch")
-    profiles = once_per_identity(profile_log, ("batch_id", "seq"))
-    return profiles.select(
+    profiles = profile_log.select(
         F.lit("profile_log").alias("table_name"), "batch_id", "seq", "symbol", reason.alias("reject_reason")
     )
+    return once_per_identity(profiles, ("batch_id", "seq"))
 
 
 def validate_rows(bar_log: DataFrame, quote_log: DataFrame, profile_log: DataFrame) -> DataFrame:
-    """Every stored row of the three logs with its reject reason, null when accepted."""
+    """Every stored row of the three logs with its reject reason, null when accepted.
+
+    Reasons are computed row by row first, so removing replayed copies only
+    shuffles the identity, the symbol and the reason, never long text.
+    """
     return bar_reasons(bar_log).unionByName(quote_reasons(quote_log)).unionByName(profile_reasons(profile_log))
 
 

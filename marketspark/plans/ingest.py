@@ -76,12 +76,9 @@ def quote_run_ticks(payloads: DataFrame, watchlists: DataFrame, list_name: str,
     Only responses fetched Monday to Friday, UTC hours 9 to 16, are read.
     """
     in_hours = payloads.where(in_collection_hours(F.col("fetched_at")))
-    times = pl.landed(in_hours, "global_quote", "batch_quote").select("payload_id", "fetched_at")
-    ticks = pl.all_sources_ticks(in_hours)
+    ticks = pl.all_sources_ticks(in_hours, carry=("fetched_at",))
     listed = ticks.join(watchlist_symbols(watchlists, list_name), "symbol", "left_semi")
-    return listed.join(times, "payload_id").withColumn(
-        "slot_start", slot_start(F.col("fetched_at"), F.lit(step_minutes))
-    ).drop("fetched_at")
+    return listed.withColumn("slot_start", slot_start(F.col("fetched_at"), F.lit(step_minutes))).drop("fetched_at")
 
 
 def scheduled_quote_ingest(

@@ -1,9 +1,11 @@
 """Parsing landed provider responses into ticks, statuses and profiles.
 
 Each row of ``landed_payloads`` is one raw response.  Parsing filters on
-``endpoint`` first (a pushed Parquet filter), removes re-landed copies per
-``payload_id`` and then reads the body with ``from_json`` against a declared
-schema.  Containers are read as JSON text and parsed element by element, and
+``endpoint`` first (a pushed Parquet filter) and reads the body with
+``from_json`` against a declared schema, row by row with no shuffle.
+Re-landed copies of a response parse to identical rows, so copies are
+removed from the parsed rows (which carry ``payload_id``) rather than from
+the raw bodies: only the much narrower parsed rows cross the network.  Containers are read as JSON text and parsed element by element, and
 leaves are read as strings and cast with ``try_cast``, so a bad element or
 value drops only itself: never its neighbours, never the job.
 """
@@ -43,8 +45,13 @@ _CHART_RESULT = (
 
 
 def landed(payloads: DataFrame, *endpoints: str) -> DataFrame:
-    """Payloads of the given endpoints, each ``payload_id`` once."""
-    return once_per_identity(payloads.where(F.col("endpoint").isin(*endpoints)), ["payload_id"])
+    """Payloads of the given endpoints, copies included."""
+    return payloads.where(F.col("endpoint").isin(*endpoints))
+
+
+def _once(parsed: DataFrame) -> DataFrame:
+    """Parsed rows of re-landed copies, each once (rows carry ``payload_id``)."""
+    return once_per_identity(parsed, ["payload_id"])
 
 
 def json_keys(body: Column) -> Column:
@@ -71,10 +78,11 @@ def _gq_usable(body: Column) -> Column:
     )
 
 
-def global_quote_ticks(payloads: DataFrame) -> DataFrame:
+def global_quote_ticks(payloads: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One tick per usable ``Global Quote`` object, at fetch time.
 
     The symbol is the requested one; a bad response costs only its own row.
+    ``carry`` names payload columns to keep beside each tick.
     """
     rows = landed(payloads, "global_quote")
     price, volume = _gq_fields(F.col("body"))
@@ -85,8 +93,9 @@ def global_quote_ticks(payloads: DataFrame) -> DataFrame:
         as_price(price).alias("price"),
         as_volume(volume).alias("volume"),
         F.lit(ALPHA_VANTAGE).alias("source"),
+        *carry,
     )
-    return ticks
+    return _once(ticks)
 
 
 def payload_status(payloads: DataFrame) -> DataFrame:
@@ -106,7 +115,7 @@ def payload_status(payloads: DataFrame) -> DataFrame:
         .when(F.array_contains(keys, "Error Message"), "error")
         .otherwise("ignored")
     )
-    return rows.select("payload_id", "symbol", "fetched_at", status.alias("status"))
+    return _once(rows.select("payload_id", "symbol", "fetched_at", status.alias("status")))
 
 
 def payload_status_summary(payloads: DataFrame) -> DataFrame:
@@ -130,7 +139,7 @@ def _series_ticks(payloads: DataFrame, endpoint: str, field: str, key_pattern: s
         as_volume(entry["5. volume"]).alias("volume"),
         F.lit(ALPHA_VANTAGE).alias("source"),
     )
-    return parsed.dropna(subset=["timestamp", "price", "volume"])
+    return _once(parsed.dropna(subset=["timestamp", "price", "volume"]))
 
 
 def daily_series_ticks(payloads: DataFrame) -> DataFrame:
@@ -151,17 +160,17 @@ def intraday_series_ticks(payloads: DataFrame) -> DataFrame:
     )
 
 
-def batch_quote_ticks(payloads: DataFrame) -> DataFrame:
+def batch_quote_ticks(payloads: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One tick per ``quoteResponse.result`` element with a symbol, price and volume.
 
     Time is ``regularMarketTime`` in epoch seconds when numeric, else the
-    fetch time.  An incomplete element is dropped alone.
+    fetch time.  An incomplete element is dropped alone.  ``carry`` names
+    payload columns to keep beside each tick.
     """
     rows = landed(payloads, "batch_quote")
     result = F.from_json("body", "quoteResponse struct<result:array<string>>")
-    elements = rows.select(
-        "payload_id", "fetched_at", F.posexplode(result["quoteResponse"]["result"]).alias("position", "element")
-    )
+    kept = ["payload_id", "fetched_at", *[c for c in carry if c != "fetched_at"]]
+    elements = rows.select(*kept, F.posexplode(result["quoteResponse"]["result"]).alias("position", "element"))
     el = F.from_json("element", _QUOTE_ELEMENT)
     market_time = numeric_text(el["regularMarketTime"])
     ticks = elements.select(
@@ -172,10 +181,11 @@ def batch_quote_ticks(payloads: DataFrame) -> DataFrame:
         as_volume(el["regularMarketVolume"]).alias("volume"),
         F.coalesce(F.timestamp_seconds(market_time), F.col("fetched_at")).alias("timestamp"),
         F.lit(YAHOO_FINANCE).alias("source"),
+        *carry,
     )
-    return ticks.where(
+    return _once(ticks.where(
         F.col("symbol").isNotNull() & (F.col("symbol") != "") & F.col("price").isNotNull() & F.col("volume").isNotNull()
-    )
+    ))
 
 
 def chart_ticks(payloads: DataFrame, params: str | None = None) -> DataFrame:
@@ -203,13 +213,14 @@ def chart_ticks(payloads: DataFrame, params: str | None = None) -> DataFrame:
         as_volume(F.col("p.v")).alias("volume"),
         F.lit(YAHOO_FINANCE).alias("source"),
     )
-    return ticks.dropna(subset=["timestamp", "price", "volume"])
+    return _once(ticks.dropna(subset=["timestamp", "price", "volume"]))
 
 
-def all_sources_ticks(payloads: DataFrame) -> DataFrame:
+def all_sources_ticks(payloads: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Both quote providers' ticks, unioned without deduplication."""
-    gq = global_quote_ticks(payloads).withColumn("position", F.lit(0))
-    return gq.select(*SOURCE_TICK_COLUMNS).unionByName(batch_quote_ticks(payloads).select(*SOURCE_TICK_COLUMNS))
+    cols = [*SOURCE_TICK_COLUMNS, *carry]
+    gq = global_quote_ticks(payloads, carry).withColumn("position", F.lit(0))
+    return gq.select(*cols).unionByName(batch_quote_ticks(payloads, carry).select(*cols))
 
 
 def history_by_timeframe(payloads: DataFrame, timeframe: str | None = "daily", symbol: str | None = None) -> DataFrame:
@@ -257,7 +268,7 @@ def company_profiles(payloads: DataFrame, with_fetch_time: bool = False) -> Data
         v = info[field]
         return F.when(is_integer_text(v), v.try_cast("bigint")).otherwise(F.lit(0)).cast("bigint")
 
-    return kept.select(
+    out = kept.select(
         "payload_id",
         "symbol",
         text("shortName").alias("name"),
@@ -270,13 +281,16 @@ def company_profiles(payloads: DataFrame, with_fetch_time: bool = False) -> Data
         F.coalesce(whole("fullTimeEmployees"), F.lit(0).cast("bigint")).alias("employees"),
         *([F.col("fetched_at")] if with_fetch_time else []),
     )
+    return _once(out)
 
 
 def reported_currency(payloads: DataFrame) -> DataFrame:
     """Per symbol, the ``currency`` of its latest info response that parses.
 
     Latest is the greatest ``(fetched_at, payload_id)``.  The value is null
-    when that response has no currency; callers default it.
+    when that response has no currency; callers default it.  Copies of a
+    response tie on that order and agree on the value, so they need no
+    removal here.
     """
     rows = _info(payloads).where(F.col("_keys").isNotNull())
     currency = F.from_json("body", "currency string")["currency"]
