@@ -101,3 +101,35 @@ def test_replayed_batch_leaves_no_duplicates(spark, tmp_path):
     assert raw.count() == raw.dropDuplicates(["topic", "partition", "offset"]).count() == 5
     merged = {(r.symbol, r.window_start.hour): r for r in stream.merged_hourly_stats(spark, tables).collect()}
     assert merged[("AAA", 9)].tick_count == 3 and merged[("AAA", 9)].avg_price == 14.0
+
+
+# Made-up ticks: batch 2's 09:40 tick arrives after the watermark (11:20 from
+# batch 0, applied to late rows one batch later) has closed its hour.
+LATE_BATCHES = [
+    [
+        ("stock-data", 0, 0, "AAA", _value("AAA", 10, 1, "2024-01-02T09:30:00")),
+        ("stock-data", 0, 1, "AAA", _value("AAA", 30, 1, "2024-01-02T11:30:00")),
+    ],
+    [("stock-data", 0, 2, "AAA", _value("AAA", 40, 1, "2024-01-02T11:40:00"))],
+    [
+        ("stock-data", 0, 3, "AAA", _value("AAA", 20, 1, "2024-01-02T09:40:00")),
+        ("stock-data", 0, 4, "AAA", _value("AAA", 50, 1, "2024-01-02T11:50:00")),
+    ],
+]
+
+
+def test_watermark_drops_ticks_of_closed_hours(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    _land(landing, LATE_BATCHES)
+    out = str(tmp_path / "stats")
+    records = stream.tick_stream(spark, landing, max_files_per_trigger=1)
+    query = stream.start_hourly_stats(records, f"{out}/rows", f"{out}/checkpoint", "10 minutes", available_now=True)
+    query.awaitTermination()
+    stats = {(r.symbol, r.window_start.hour): r for r in stream.read_hourly_stats(spark, f"{out}/rows").collect()}
+    assert stats[("AAA", 9)].tick_count == 1 and stats[("AAA", 9)].avg_price == 10.0
+    assert stats[("AAA", 11)].tick_count == 3 and stats[("AAA", 11)].avg_price == 40.0
+    unbounded = str(tmp_path / "all")
+    records = stream.tick_stream(spark, landing, max_files_per_trigger=1)
+    stream.start_hourly_stats(records, f"{unbounded}/rows", f"{unbounded}/checkpoint", available_now=True).awaitTermination()
+    every = {(r.symbol, r.window_start.hour): r for r in stream.read_hourly_stats(spark, f"{unbounded}/rows").collect()}
+    assert every[("AAA", 9)].tick_count == 2
