@@ -10,6 +10,7 @@ a ``(topic, key, value)`` table written with any batch format; with the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +30,43 @@ ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 TICK_LOG_FOLDER = T.StructType(TICK.fields + [T.StructField("date", T.DateType())])
 
 
-def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
-    """Append rows to a log folder, keeping duplicates."""
-    writer = df.write.mode("append").format(fmt)
+def append(
+    df: DataFrame,
+    path: str | None,
+    partition_by: Sequence[str] = (),
+    fmt: str = "parquet",
+    options: dict | None = None,
+) -> None:
+    """Append rows to a log, keeping duplicates.
+
+    A folder for file formats; for ``jdbc`` (or another connector) the
+    options name the target and ``path`` is not used.
+    """
+    writer = df.write.mode("append").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    if fmt == "jdbc" or path is None:
+        writer.save()
+    else:
+        writer.save(path)
+
+
+@dataclass(frozen=True)
+class Sink:
+    """Where an append-only table lives: a folder, or a connector with options."""
+
+    path: str | None = None
+    fmt: str = "parquet"
+    options: dict = field(default_factory=dict)
+
+    def append(self, df: DataFrame) -> None:
+        append(df, self.path, fmt=self.fmt, options=self.options)
+
+    def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
+        reader = spark.read.format(self.fmt).options(**self.options)
+        if schema is not None and self.fmt != "jdbc":
+            reader = reader.schema(schema)
+        return reader.load() if self.fmt == "jdbc" or self.path is None else reader.load(self.path)
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:

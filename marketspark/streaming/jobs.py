@@ -18,7 +18,7 @@ checkpoint, so a restart resumes where the last committed batch ended.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketspark.operators.aggregates import merge_hourly_partials
 from marketspark.operators.keyed import latest_per_key
+from marketspark.plans.stores import Sink
 from marketspark.schemas import DECODED_TICK, HOURLY_PARTIALS, TICK_MESSAGES
 from marketspark.session import use_utc
 from marketspark.sources.messages import decode_messages, split_tagged, tag_messages
@@ -39,16 +40,28 @@ RECORD_KEY = ["topic", "partition", "offset"]
 
 @dataclass(frozen=True)
 class StreamTables:
-    """Folders the streaming job writes: raw ticks, quarantine, partials, checkpoint."""
+    """Where the streaming job writes: raw ticks, quarantine, partials, checkpoint.
+
+    The aggregate table is a folder by default; ``aggregate_sink`` sends the
+    partials to any append sink instead, such as a JDBC table.
+    """
 
     raw: str
     quarantine: str
     aggregate: str
     checkpoint: str
+    aggregate_sink: Sink | None = field(default=None)
 
     @classmethod
-    def under(cls, root: str) -> "StreamTables":
-        return cls(f"{root}/raw_stock_data", f"{root}/quarantine", f"{root}/aggregated_stock_data", f"{root}/checkpoint")
+    def under(cls, root: str, aggregate_sink: Sink | None = None) -> "StreamTables":
+        return cls(
+            f"{root}/raw_stock_data", f"{root}/quarantine", f"{root}/aggregated_stock_data", f"{root}/checkpoint",
+            aggregate_sink,
+        )
+
+    @property
+    def partials(self) -> Sink:
+        return self.aggregate_sink or Sink(self.aggregate)
 
 
 def tick_stream(
@@ -115,7 +128,7 @@ def batch_writer(tables: StreamTables):
             decoded, quarantined = split_tagged(tagged)
             decoded.write.mode("overwrite").parquet(f"{tables.raw}/batch_id={batch_id}")
             quarantined.write.mode("overwrite").parquet(f"{tables.quarantine}/batch_id={batch_id}")
-            hourly_partials(decoded, batch_id).write.mode("append").parquet(tables.aggregate)
+            tables.partials.append(hourly_partials(decoded, batch_id))
         finally:
             tagged.unpersist()
 
@@ -138,7 +151,8 @@ def read_raw(spark: SparkSession, tables: StreamTables) -> DataFrame:
 
 
 def read_partials(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return spark.read.schema(HOURLY_PARTIALS).parquet(tables.aggregate)
+    rows = tables.partials.read(spark, HOURLY_PARTIALS)
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in HOURLY_PARTIALS])
 
 
 def read_quarantine(spark: SparkSession, tables: StreamTables) -> DataFrame:

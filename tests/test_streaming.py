@@ -133,3 +133,21 @@ def test_watermark_drops_ticks_of_closed_hours(spark, tmp_path):
     stream.start_hourly_stats(records, f"{unbounded}/rows", f"{unbounded}/checkpoint", available_now=True).awaitTermination()
     every = {(r.symbol, r.window_start.hour): r for r in stream.read_hourly_stats(spark, f"{unbounded}/rows").collect()}
     assert every[("AAA", 9)].tick_count == 2
+
+
+def test_partials_append_to_a_jdbc_table(spark, tmp_path):
+    from marketspark.plans.stores import Sink
+
+    landing = str(tmp_path / "landing")
+    _land(landing, BATCHES)
+    # An embedded Derby database inside this JVM: no server, no port.
+    url = f"jdbc:derby:{tmp_path}/derby/market;create=true"
+    sink = Sink(fmt="jdbc", options={
+        "url": url, "dbtable": "aggregated_stock_data", "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
+    })
+    tables = stream.StreamTables.under(str(tmp_path / "out"), aggregate_sink=sink)
+    records = stream.tick_stream(spark, landing, max_files_per_trigger=1)
+    stream.start_tick_job(records, tables, available_now=True).awaitTermination()
+    merged = {(r.symbol, r.window_start.hour): r for r in stream.merged_hourly_stats(spark, tables).collect()}
+    assert merged[("AAA", 9)].avg_price == 14.0 and merged[("AAA", 9)].total_volume == 175
+    assert stream.read_partials(spark, tables).count() == 4
