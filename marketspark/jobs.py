@@ -11,11 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketspark.operators import aggregates, bars, forecast, profiles, quotes, ticks, validate
-from marketspark.plans import reports
+from marketspark.plans import catalog, ingest, reports, snapshots, stores
+from marketspark.session import fresh_path
 from marketspark.sources import payloads as pl
-from marketspark.sources.tables import read_table
+from marketspark.sources.tables import once_per_identity, read_table
+from marketspark.streaming import jobs as stream
 
 UTC = dt.timezone.utc
 DEFAULT_SYMBOL = "QXAL"
@@ -77,8 +80,6 @@ def resample_bars(spark: SparkSession, root: str, interval: str = "1d") -> DataF
 
 def watchlist_hourly_stats(spark: SparkSession, root: str, list_name: str = "default", zone: str = "UTC") -> DataFrame:
     """Hourly statistics of one watchlist's ticks inside weekday collection hours."""
-    from pyspark.sql import functions as F
-
     tl = read_table(spark, root, "tick_log")
     listed = tl.join(ticks.watchlist_symbols(read_table(spark, root, "watchlists"), list_name), "symbol", "left_semi")
     kept = listed.where(ticks.in_collection_hours(F.col("timestamp"), zone))
@@ -86,8 +87,6 @@ def watchlist_hourly_stats(spark: SparkSession, root: str, list_name: str = "def
 
 
 def daily_bars_from_ticks(spark: SparkSession, root: str) -> DataFrame:
-    from marketspark.plans import stores
-
     return stores.daily_bars_from_keyed_ticks(read_table(spark, root, "tick_log"))
 
 
@@ -227,100 +226,70 @@ def dashboard_load(spark: SparkSession, root: str, list_name: str = "dashboard")
 # Stores. Each run writes to fresh folders under the shared checkpoint folder.
 
 def _out(spark: SparkSession, name: str) -> str:
-    from marketspark.session import fresh_path
-
     return fresh_path(spark, name)
 
 
 def tick_log_append(spark: SparkSession, root: str) -> DataFrame:
-    from marketspark.plans import ingest
-
     return ingest.tick_log_append(spark, _payloads(spark, root), _out(spark, "tick_log"))
 
 
 def tick_upsert(spark: SparkSession, root: str) -> DataFrame:
-    from marketspark.plans import stores
-
     path = _out(spark, "keyed_ticks")
     stores.write_snapshot(stores.keyed_ticks(read_table(spark, root, "tick_log")), path)
     return stores.read_back(spark, path, stores.KEYED_TICK)
 
 
 def tick_topic_publish(spark: SparkSession, root: str) -> DataFrame:
-    from marketspark.plans import ingest
-
     return ingest.tick_topic_publish(spark, _payloads(spark, root), _out(spark, "topic"))
 
 
 def history_append(spark: SparkSession, root: str) -> DataFrame:
-    from marketspark.plans import stores
-
     rows = stores.history_rows(read_table(spark, root, "bar_log"))
     return stores.append_history(spark, rows, _out(spark, "history_log"))
 
 
 def history_upsert(spark: SparkSession, root: str) -> DataFrame:
-    from marketspark.plans import stores
-
     rows = stores.keyed_history(read_table(spark, root, "bar_log"))
     return stores.write_keyed_history(spark, rows, _out(spark, "keyed_history"))
 
 
 def quote_append(spark: SparkSession, root: str) -> DataFrame:
-    from marketspark.plans import stores
-    from marketspark.sources.tables import once_per_identity
-
     log = once_per_identity(read_table(spark, root, "quote_log"), ("batch_id", "seq"))
     accepted = log.where(stores.accepted_quote()).withColumnRenamed("target", "table_name")
     return stores.append_quotes(spark, accepted, _out(spark, "quotes"))
 
 
 def quote_upsert(spark: SparkSession, root: str) -> DataFrame:
-    from marketspark.plans import stores
-
     log = read_table(spark, root, "quote_log").withColumnRenamed("target", "table_name")
     return stores.upsert_quotes(spark, log, _out(spark, "keyed_quotes"), ("batch_id", "seq"))
 
 
 def profile_append(spark: SparkSession, root: str) -> DataFrame:
-    from marketspark.plans import stores
-    from marketspark.sources.tables import once_per_identity
-
     log = once_per_identity(read_table(spark, root, "profile_log"), ("batch_id", "seq"))
     return stores.append_profiles(spark, profiles.accepted_profiles(log), _out(spark, "profile_log"))
 
 
 def profile_upsert(spark: SparkSession, root: str) -> DataFrame:
-    from marketspark.plans import stores
-
     return stores.write_keyed_profiles(spark, _profiles(spark, root), _out(spark, "keyed_profiles"))
 
 
 def create_tables(spark: SparkSession, root: str) -> DataFrame:
-    from marketspark.plans import catalog
-
     return catalog.create_and_load(spark, root, _out(spark, "tables"))
 
 
 # Ingest and fetch routes.
 
 def ingest_fanout(spark: SparkSession, root: str) -> DataFrame:
-    from marketspark.plans import ingest
-
     return ingest.ingest_fanout(spark, _payloads(spark, root), _out(spark, "fanout"))
 
 
 def scheduled_tick_ingest(spark: SparkSession, root: str, list_name: str = "default") -> DataFrame:
-    from marketspark.plans import ingest
-
     return ingest.scheduled_quote_ingest(
         spark, _payloads(spark, root), read_table(spark, root, "watchlists"), _out(spark, "scheduled"), list_name, 5
     )
 
 
 def index_tick_ingest(spark: SparkSession, root: str, list_name: str = "indices") -> DataFrame:
-    from marketspark.plans import ingest
-
     return ingest.scheduled_quote_ingest(
         spark, _payloads(spark, root), read_table(spark, root, "watchlists"), _out(spark, "indices"), list_name, 15
     )
@@ -329,26 +298,18 @@ def index_tick_ingest(spark: SparkSession, root: str, list_name: str = "indices"
 def historical_tick_ingest(
     spark: SparkSession, root: str, timeframe: str | None = "daily", symbol: str | None = None
 ) -> DataFrame:
-    from marketspark.plans import ingest
-
     return ingest.historical_ingest(spark, _payloads(spark, root), _out(spark, "historical"), timeframe, symbol)
 
 
 def history_fetch_store(spark: SparkSession, root: str, period: str = "1mo", interval: str = "1d") -> DataFrame:
-    from marketspark.plans import ingest
-
     return ingest.history_fetch_store(spark, _bars(spark, root), _out(spark, "history_route"), period, interval)
 
 
 def price_fetch_store(spark: SparkSession, root: str, as_of_time: dt.datetime = quotes.DEFAULT_AS_OF) -> DataFrame:
-    from marketspark.plans import ingest
-
     return ingest.price_fetch_store(spark, quote_with_currency(spark, root, as_of_time), _out(spark, "price_route"))
 
 
 def multi_quote_store(spark: SparkSession, root: str) -> DataFrame:
-    from marketspark.plans import ingest
-
     answers = quotes.multi_quote(
         read_table(spark, root, "quote_requests"), read_table(spark, root, "watchlists"),
         _bars(spark, root), _currencies(spark, root),
@@ -357,22 +318,16 @@ def multi_quote_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_fetch_store(spark: SparkSession, root: str) -> DataFrame:
-    from marketspark.plans import ingest
-
     return ingest.profile_fetch_store(spark, _payloads(spark, root), _out(spark, "profile_route"))
 
 
 def topic_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    from marketspark.plans import ingest
-
     return ingest.topic_round_trip(read_table(spark, root, "tick_log"))
 
 
 # Streaming. The stored topic records are read as a file stream and drained.
 
 def _drain_tick_job(spark: SparkSession, root: str):
-    from marketspark.streaming import jobs as stream
-
     tables = stream.StreamTables.under(_out(spark, "stream"))
     records = stream.tick_stream(spark, root, file_glob="tick_messages.parquet")
     stream.start_tick_job(records, tables, available_now=True).awaitTermination()
@@ -381,8 +336,6 @@ def _drain_tick_job(spark: SparkSession, root: str):
 
 def stream_tick_source(spark: SparkSession, root: str) -> DataFrame:
     """The live topic's records, each once, as a drained stream delivered them."""
-    from marketspark.streaming import jobs as stream
-
     out = _out(spark, "stream_source")
     records = stream.live_records(stream.tick_stream(spark, root, file_glob="tick_messages.parquet"))
     query = (
@@ -424,8 +377,6 @@ def merge_hourly_partials(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _drain_hourly_stats(spark: SparkSession, root: str, watermark: str | None) -> DataFrame:
-    from marketspark.streaming import jobs as stream
-
     out = _out(spark, "stream_stats")
     records = stream.tick_stream(spark, root, file_glob="tick_messages.parquet")
     query = stream.start_hourly_stats(records, f"{out}/stats", f"{out}/checkpoint", watermark, available_now=True)
@@ -443,8 +394,6 @@ def stream_hourly_watermarked(spark: SparkSession, root: str, delay: str = "10 m
 
 def incremental_tick_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Apply the tick log batch by batch to a keyed snapshot; return the final snapshot."""
-    from marketspark.plans import snapshots
-
     out = _out(spark, "snapshots")
     last = snapshots.apply_batches(spark, read_table(spark, root, "tick_log"), out)
     if last is None:
@@ -454,6 +403,4 @@ def incremental_tick_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_traded_volume(spark: SparkSession, root: str) -> DataFrame:
     """Traded volume per symbol, provider and hour from the keyed ticks' cumulative volumes."""
-    from marketspark.plans import stores
-
     return aggregates.hourly_traded_volume(stores.keyed_ticks(read_table(spark, root, "tick_log")))
