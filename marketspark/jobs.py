@@ -42,6 +42,7 @@ def hourly_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ticks_by_symbol(spark: SparkSession, root: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
+    """Every logged tick of one symbol, matched exactly."""
     return ticks.ticks_by_symbol(read_table(spark, root, "tick_log"), symbol)
 
 
@@ -49,32 +50,39 @@ def ticks_in_range(
     spark: SparkSession, root: str, symbol: str = DEFAULT_SYMBOL,
     start: dt.datetime = RANGE_START, end: dt.datetime = RANGE_END, inclusive: bool = True,
 ) -> DataFrame:
+    """One symbol's logged ticks between two instants, bounds included unless ``inclusive`` is false."""
     return ticks.ticks_in_range(read_table(spark, root, "tick_log"), symbol, start, end, inclusive)
 
 
 def ticks_by_source(
     spark: SparkSession, root: str, symbol: str = DEFAULT_SYMBOL, source: str = "Yahoo Finance"
 ) -> DataFrame:
+    """One symbol's logged ticks from one provider."""
     return ticks.ticks_by_source(read_table(spark, root, "tick_log"), symbol, source)
 
 
 def watchlist_ticks(spark: SparkSession, root: str, list_name: str = "default") -> DataFrame:
+    """Logged ticks of the symbols on one named watchlist."""
     return ticks.watchlist_ticks(read_table(spark, root, "tick_log"), read_table(spark, root, "watchlists"), list_name)
 
 
 def complete_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Logged ticks with both a price and a volume."""
     return ticks.complete_ticks(read_table(spark, root, "tick_log"))
 
 
 def collection_slots(spark: SparkSession, root: str, zone: str = "UTC") -> DataFrame:
+    """Ticks inside weekday collection hours, labelled with their 5- or 15-minute slot."""
     return ticks.collection_slots(read_table(spark, root, "tick_log"), zone)
 
 
 def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Ticks per ingest run and how many of them the stores would refuse."""
     return ticks.ingest_counts(read_table(spark, root, "tick_log"))
 
 
 def resample_bars(spark: SparkSession, root: str, interval: str = "1d") -> DataFrame:
+    """OHLCV bars of the logged ticks at one interval from a minute to a quarter."""
     return aggregates.resample_bars(read_table(spark, root, "tick_log"), interval)
 
 
@@ -87,48 +95,59 @@ def watchlist_hourly_stats(spark: SparkSession, root: str, list_name: str = "def
 
 
 def daily_bars_from_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bars per symbol and UTC date from the keyed ticks."""
     return stores.daily_bars_from_keyed_ticks(read_table(spark, root, "tick_log"))
 
 
 # Bars, quotes, forecasts.
 
 def trailing_period(spark: SparkSession, root: str, period: str = "1mo") -> DataFrame:
+    """Current bars within each symbol's trailing period."""
     return bars.trailing_period(_bars(spark, root), period)
 
 
 def price_history(spark: SparkSession, root: str, period: str = "1mo", interval: str = "1d") -> DataFrame:
+    """OHLCV history for a trailing period at a day or longer."""
     return bars.price_history(_bars(spark, root), period, interval)
 
 
 def bar_change(spark: SparkSession, root: str) -> DataFrame:
+    """Per current bar, change and percent change from its own open."""
     return bars.bar_change(_bars(spark, root))
 
 
 def session_ordinal(spark: SparkSession, root: str) -> DataFrame:
+    """Session numbers of each symbol's current bars."""
     return bars.session_ordinal(_bars(spark, root))
 
 
 def close_series(spark: SparkSession, root: str) -> DataFrame:
+    """Chart-ready close series per symbol with an ordinal proving the order."""
     return bars.close_series(_bars(spark, root))
 
 
 def latest_quote(spark: SparkSession, root: str, as_of_time: dt.datetime = quotes.DEFAULT_AS_OF) -> DataFrame:
+    """Each symbol's quote from its latest bar, stamped with the fetch time."""
     return quotes.latest_quote(_bars(spark, root), as_of_time)
 
 
 def quote_with_currency(spark: SparkSession, root: str, as_of_time: dt.datetime = quotes.DEFAULT_AS_OF) -> DataFrame:
+    """The latest quote with the symbol's reported currency, USD by default."""
     return quotes.quote_with_currency(_bars(spark, root), _currencies(spark, root), as_of_time)
 
 
 def trend_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares close trend over each symbol's last month of bars."""
     return forecast.trend_fit(_bars(spark, root))
 
 
 def trend_forecast(spark: SparkSession, root: str, days: int = 5) -> DataFrame:
+    """The trend projected ``days`` calendar days past each symbol's last bar."""
     return forecast.trend_forecast(_bars(spark, root), days)
 
 
 def multi_quote(spark: SparkSession, root: str) -> DataFrame:
+    """One quote or not-found error per request and distinct requested ticker."""
     out = quotes.multi_quote(
         read_table(spark, root, "quote_requests"), read_table(spark, root, "watchlists"),
         _bars(spark, root), _currencies(spark, root),
@@ -143,50 +162,61 @@ def _payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def global_quote_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Ticks from landed global-quote responses."""
     return pl.global_quote_ticks(_payloads(spark, root))
 
 
 def daily_series_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Ticks from landed daily time series, at midnight UTC."""
     return pl.daily_series_ticks(_payloads(spark, root))
 
 
 def intraday_series_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Ticks from landed five-minute time series."""
     return pl.intraday_series_ticks(_payloads(spark, root))
 
 
 def batch_quote_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Ticks from landed multi-symbol quote responses."""
     return pl.batch_quote_ticks(_payloads(spark, root))
 
 
 def chart_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Ticks zipped from landed chart responses."""
     return pl.chart_ticks(_payloads(spark, root))
 
 
 def company_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Company attributes picked from landed profile responses."""
     return pl.company_profiles(_payloads(spark, root))
 
 
 def payload_status(spark: SparkSession, root: str) -> DataFrame:
+    """Status of each landed global-quote response."""
     return pl.payload_status(_payloads(spark, root))
 
 
 def payload_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Global-quote responses per fetch date and status."""
     return pl.payload_status_summary(_payloads(spark, root))
 
 
 def all_sources_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Both quote providers' ticks, unioned."""
     return pl.all_sources_ticks(_payloads(spark, root))
 
 
 def history_by_timeframe(
     spark: SparkSession, root: str, timeframe: str | None = "daily", symbol: str | None = None
 ) -> DataFrame:
+    """Historical ticks routed by timeframe to daily series or chart responses."""
     return pl.history_by_timeframe(_payloads(spark, root), timeframe, symbol)
 
 
 # Validation and reports.
 
 def validate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored bar, quote and profile with its reject reason."""
     return validate.validate_rows(
         read_table(spark, root, "bar_log"), read_table(spark, root, "quote_log"), read_table(spark, root, "profile_log")
     )
@@ -197,26 +227,32 @@ def _profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_report(spark: SparkSession, root: str) -> DataFrame:
+    """Report rows for each bar of the last twelve months."""
     return reports.history_report(_bars(spark, root), _currencies(spark, root))
 
 
 def quote_card(spark: SparkSession, root: str) -> DataFrame:
+    """Latest quote card per symbol."""
     return reports.quote_card(quote_with_currency(spark, root))
 
 
 def profile_card(spark: SparkSession, root: str) -> DataFrame:
+    """Current profile card per symbol."""
     return reports.profile_card(_profiles(spark, root))
 
 
 def forecast_report(spark: SparkSession, root: str) -> DataFrame:
+    """Five-day forecast report rows."""
     return reports.forecast_report(trend_forecast(spark, root, 5))
 
 
 def symbol_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Quote, history, profile and forecast together per symbol."""
     return reports.symbol_snapshot(_bars(spark, root), _currencies(spark, root), _profiles(spark, root))
 
 
 def dashboard_load(spark: SparkSession, root: str, list_name: str = "dashboard") -> DataFrame:
+    """The dashboard watchlist's quote cards, history, profile cards and forecasts."""
     return reports.dashboard_load(
         _bars(spark, root), _currencies(spark, root), _profiles(spark, root),
         read_table(spark, root, "watchlists"), list_name,
@@ -230,66 +266,79 @@ def _out(spark: SparkSession, name: str) -> str:
 
 
 def tick_log_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append parsed provider ticks to a new date-partitioned tick log; return it read back."""
     return ingest.tick_log_append(spark, _payloads(spark, root), _out(spark, "tick_log"))
 
 
 def tick_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Write the keyed tick table of the tick log to a new folder; return it read back."""
     path = _out(spark, "keyed_ticks")
     stores.write_snapshot(stores.keyed_ticks(read_table(spark, root, "tick_log")), path)
     return stores.read_back(spark, path, stores.KEYED_TICK)
 
 
 def tick_topic_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish parsed ticks as topic messages to a new folder; return them read back."""
     return ingest.tick_topic_publish(spark, _payloads(spark, root), _out(spark, "topic"))
 
 
 def history_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append accepted bars to a new history log; return it read back."""
     rows = stores.history_rows(read_table(spark, root, "bar_log"))
     return stores.append_history(spark, rows, _out(spark, "history_log"))
 
 
 def history_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Write the keyed history of the bar log to a new folder; return it read back."""
     rows = stores.keyed_history(read_table(spark, root, "bar_log"))
     return stores.write_keyed_history(spark, rows, _out(spark, "keyed_history"))
 
 
 def quote_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append accepted quotes to their target tables; return both read back."""
     log = once_per_identity(read_table(spark, root, "quote_log"), ("batch_id", "seq"))
     accepted = log.where(stores.accepted_quote()).withColumnRenamed("target", "table_name")
     return stores.append_quotes(spark, accepted, _out(spark, "quotes"))
 
 
 def quote_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Write both keyed quote tables to new folders; return them read back."""
     log = read_table(spark, root, "quote_log").withColumnRenamed("target", "table_name")
     return stores.upsert_quotes(spark, log, _out(spark, "keyed_quotes"), ("batch_id", "seq"))
 
 
 def profile_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append accepted profile fetches to a new profile log; return it read back."""
     log = once_per_identity(read_table(spark, root, "profile_log"), ("batch_id", "seq"))
     return stores.append_profiles(spark, profiles.accepted_profiles(log), _out(spark, "profile_log"))
 
 
 def profile_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Write the current profiles to a new folder; return them read back."""
     return stores.write_keyed_profiles(spark, _profiles(spark, root), _out(spark, "keyed_profiles"))
 
 
 def create_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create the market tables in the catalog, load the logs, and list them."""
     return catalog.create_and_load(spark, root, _out(spark, "tables"))
 
 
 # Ingest and fetch routes.
 
 def ingest_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Log, upsert and publish one run of parsed ticks, flagging refused ones."""
     return ingest.ingest_fanout(spark, _payloads(spark, root), _out(spark, "fanout"))
 
 
 def scheduled_tick_ingest(spark: SparkSession, root: str, list_name: str = "default") -> DataFrame:
+    """The five-minute stock polling run for a watchlist."""
     return ingest.scheduled_quote_ingest(
         spark, _payloads(spark, root), read_table(spark, root, "watchlists"), _out(spark, "scheduled"), list_name, 5
     )
 
 
 def index_tick_ingest(spark: SparkSession, root: str, list_name: str = "indices") -> DataFrame:
+    """The fifteen-minute index polling run for a watchlist."""
     return ingest.scheduled_quote_ingest(
         spark, _payloads(spark, root), read_table(spark, root, "watchlists"), _out(spark, "indices"), list_name, 15
     )
@@ -298,18 +347,22 @@ def index_tick_ingest(spark: SparkSession, root: str, list_name: str = "indices"
 def historical_tick_ingest(
     spark: SparkSession, root: str, timeframe: str | None = "daily", symbol: str | None = None
 ) -> DataFrame:
+    """Ingest historical series for a timeframe into the stores and the historical topic."""
     return ingest.historical_ingest(spark, _payloads(spark, root), _out(spark, "historical"), timeframe, symbol)
 
 
 def history_fetch_store(spark: SparkSession, root: str, period: str = "1mo", interval: str = "1d") -> DataFrame:
+    """The price-history route: return, log and upsert rolled-up bars."""
     return ingest.history_fetch_store(spark, _bars(spark, root), _out(spark, "history_route"), period, interval)
 
 
 def price_fetch_store(spark: SparkSession, root: str, as_of_time: dt.datetime = quotes.DEFAULT_AS_OF) -> DataFrame:
+    """The price route: return latest quotes and store the valid ones."""
     return ingest.price_fetch_store(spark, quote_with_currency(spark, root, as_of_time), _out(spark, "price_route"))
 
 
 def multi_quote_store(spark: SparkSession, root: str) -> DataFrame:
+    """The multi-quote route: answer requests and store found quotes once each."""
     answers = quotes.multi_quote(
         read_table(spark, root, "quote_requests"), read_table(spark, root, "watchlists"),
         _bars(spark, root), _currencies(spark, root),
@@ -318,10 +371,12 @@ def multi_quote_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_fetch_store(spark: SparkSession, root: str) -> DataFrame:
+    """The company-info route: return profiles, log valid ones, keep the current one."""
     return ingest.profile_fetch_store(spark, _payloads(spark, root), _out(spark, "profile_route"))
 
 
 def topic_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode keyed ticks as messages and decode them again."""
     return ingest.topic_round_trip(read_table(spark, root, "tick_log"))
 
 
@@ -347,31 +402,37 @@ def stream_tick_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_tick_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded live ticks after draining the streaming job."""
     stream, tables = _drain_tick_job(spark, root)
     return stream.read_raw(spark, tables)
 
 
 def stream_raw_sink(spark: SparkSession, root: str) -> DataFrame:
+    """The raw tick table the streaming job writes, read back once drained."""
     stream, tables = _drain_tick_job(spark, root)
     return stream.read_raw(spark, tables)
 
 
 def stream_hourly_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the streaming job to the end of the stored records; return its raw table."""
     stream, tables = _drain_tick_job(spark, root)
     return stream.read_raw(spark, tables)
 
 
 def stream_hourly_partials(spark: SparkSession, root: str) -> DataFrame:
+    """Per-batch hourly partials the streaming job writes."""
     stream, tables = _drain_tick_job(spark, root)
     return stream.read_partials(spark, tables)
 
 
 def stream_aggregate_sink(spark: SparkSession, root: str) -> DataFrame:
+    """The aggregate table of hourly partials, read back once drained."""
     stream, tables = _drain_tick_job(spark, root)
     return stream.read_partials(spark, tables)
 
 
 def merge_hourly_partials(spark: SparkSession, root: str) -> DataFrame:
+    """Exact hourly statistics merged from the stored partials."""
     stream, tables = _drain_tick_job(spark, root)
     return stream.merged_hourly_stats(spark, tables)
 
@@ -385,10 +446,12 @@ def _drain_hourly_stats(spark: SparkSession, root: str, watermark: str | None) -
 
 
 def stream_hourly_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Stateful hourly statistics over the live stream, late ticks included."""
     return _drain_hourly_stats(spark, root, None)
 
 
 def stream_hourly_watermarked(spark: SparkSession, root: str, delay: str = "10 minutes") -> DataFrame:
+    """Stateful hourly statistics with an event-time watermark of ``delay``."""
     return _drain_hourly_stats(spark, root, delay)
 
 
