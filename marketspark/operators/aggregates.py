@@ -79,7 +79,7 @@ def merge_hourly_partials(partials: DataFrame) -> DataFrame:
     at least once.  Counts and sums add up; averaging the partial averages
     would be wrong.
     """
-    once = partials.dropDuplicates(["batch_id", "symbol", "window_start"])
+    once = once_per_identity(partials, ("batch_id", "symbol", "window_start"))
     merged = once.groupBy("symbol", "window_start").agg(
         F.max("window_end").alias("window_end"),
         F.sum("tick_count").alias("tick_count"),
@@ -147,35 +147,51 @@ def hourly_traded_volume(keyed_ticks: DataFrame) -> DataFrame:
     reported volumes overstates trading.  Within one symbol, provider and UTC
     day, ordered by time, each tick traded its increase over the previous
     tick; the day's first tick traded its whole reported volume.  A decrease
-    is a restatement, and its increment is null rather than negative.  The
-    window is per symbol, provider and day, so it is bounded by one day's
-    polls however hot the symbol.
+    is a restatement, and its increment is null rather than negative.
+
+    Increments inside an hour come from a window per symbol, provider and
+    hour, so no task holds more than one hour of one symbol.  The first tick
+    of each hour is stitched to the previous hour's last tick through hourly
+    aggregates, whose window is at most 24 rows per day.
 
     Output: symbol, source, window_start, window_end, ticks, traded_volume
     and reported_volume (the plain sum, for comparison).
     """
     from pyspark.sql import Window
 
-    rows = keyed_ticks.where(F.col("volume").isNotNull() & F.col("timestamp").isNotNull())
-    day = Window.partitionBy("symbol", "source", F.to_date("timestamp")).orderBy("timestamp")
-    prev = F.lag("volume").over(day)
-    step = F.when(prev.isNull(), F.col("volume")).when(F.col("volume") >= prev, F.col("volume") - prev)
-    stepped = rows.withColumn("traded", step)
-    hourly = stepped.groupBy("symbol", "source", hour_window(F.col("timestamp")).alias("window_start")).agg(
+    rows = keyed_ticks.where(F.col("volume").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "symbol", "source", "timestamp", "volume", hour_window(F.col("timestamp")).alias("window_start")
+    )
+    in_hour = Window.partitionBy("symbol", "source", "window_start").orderBy("timestamp")
+    prev = F.lag("volume").over(in_hour)
+    stepped = rows.withColumn("_inc", F.when(F.col("volume") >= prev, F.col("volume") - prev)).withColumn(
+        "_inner", prev.isNotNull()
+    )
+    hourly = stepped.groupBy("symbol", "source", "window_start").agg(
         F.count("*").alias("ticks"),
-        F.sum("traded").alias("traded_volume"),
+        F.sum(F.when(F.col("_inner"), F.col("_inc"))).alias("_inner_sum"),
+        F.min_by("volume", "timestamp").alias("_first"),
+        F.max_by("volume", "timestamp").alias("_last"),
         F.sum("volume").alias("reported_volume"),
     )
-    return hourly.select(
+    day = Window.partitionBy("symbol", "source", F.to_date("window_start")).orderBy("window_start")
+    before = F.lag("_last").over(day)
+    first_inc = F.when(before.isNull(), F.col("_first")).when(F.col("_first") >= before, F.col("_first") - before)
+    joined = hourly.withColumn("_first_inc", first_inc)
+    traded = F.when(
+        F.col("_inner_sum").isNull() & F.col("_first_inc").isNull(), F.lit(None)
+    ).otherwise(F.coalesce(F.col("_inner_sum"), F.lit(0)) + F.coalesce(F.col("_first_inc"), F.lit(0)))
+    return joined.select(
         "symbol",
         "source",
         "window_start",
         (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         F.col("ticks").cast("bigint").alias("ticks"),
-        F.col("traded_volume").cast("bigint").alias("traded_volume"),
+        traded.cast("bigint").alias("traded_volume"),
         F.col("reported_volume").cast("bigint").alias("reported_volume"),
     )
 
+
 HOURLY_TRADED_VOLUME_SQL = """
 WITH keyed AS (
   SELECT symbol, "timestamp", source, volume FROM tick_log

@@ -29,16 +29,25 @@ def invalid_bar() -> Column:
     return bad
 
 
+def rejected_fetches(bar_log: DataFrame) -> DataFrame:
+    """The ``(batch_id, symbol)`` fetches holding at least one invalid bar.
+
+    Only the invalid bars are read and they are partial-aggregated, so this
+    is one small row per rejected fetch, however large a fetch is.
+    """
+    return bar_log.where(invalid_bar()).select("batch_id", "symbol").distinct()
+
+
 def accepted_bars(bar_log: DataFrame) -> DataFrame:
     """Bars of fetches in which every bar is valid.
 
-    The rejection is a window over ``(batch_id, symbol)``: one fetch is a
-    bounded group, so the shuffle stays balanced however large one symbol's
-    history is.
+    The rejected fetches are removed with an anti-join.  Adaptive execution
+    broadcasts them when their measured size is small (rejections are rare),
+    so the bar log itself is not shuffled for this; a large set falls back
+    to a sort-merge join, whose skewed partitions adaptive execution splits.
     """
-    fetch = Window.partitionBy("batch_id", "symbol")
-    flagged = bar_log.withColumn("_rejected", F.max(invalid_bar().cast("int")).over(fetch))
-    return flagged.where(F.col("_rejected") == 0).drop("_rejected")
+    named = bar_log.where(F.col("symbol").isNotNull())
+    return named.join(rejected_fetches(bar_log), ["batch_id", "symbol"], "left_anti")
 
 
 def current_bars(bar_log: DataFrame) -> DataFrame:

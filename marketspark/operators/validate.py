@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.operators.bars import BAR_REQUIRED
+from marketspark.operators.bars import BAR_REQUIRED, rejected_fetches
 from marketspark.operators.profiles import TEXT_LIMITS, failed_fetch
 from marketspark.sources.tables import once_per_identity
 
@@ -29,10 +29,12 @@ def bar_reasons(bar_log: DataFrame) -> DataFrame:
     """Bars with ``symbol``, ``missing`` or ``batch`` (a rejected sibling in the fetch)."""
     own = F.when(_bad_symbol(), "symbol").when(_any_null(BAR_REQUIRED), "missing")
     bars = once_per_identity(bar_log.select("batch_id", "seq", "symbol", own.alias("_own")), ("batch_id", "seq"))
-    fetch = Window.partitionBy("batch_id", "symbol")
-    sibling = F.max(F.col("_own").isNotNull().cast("int")).over(fetch) == 1
-    reason = F.coalesce(F.col("_own"), F.when(sibling, F.lit("batch")))
-    return bars.select(F.lit("bar_log").alias("table_name"), "batch_id", "seq", "symbol", reason.alias("reject_reason"))
+    rejected = rejected_fetches(bar_log).withColumn("_sibling", F.lit(True))
+    flagged = bars.join(rejected, ["batch_id", "symbol"], "left")
+    reason = F.coalesce(F.col("_own"), F.when(F.col("_sibling"), F.lit("batch")))
+    return flagged.select(
+        F.lit("bar_log").alias("table_name"), "batch_id", "seq", "symbol", reason.alias("reject_reason")
+    )
 
 
 def quote_reasons(quote_log: DataFrame) -> DataFrame:

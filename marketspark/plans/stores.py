@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from marketspark.operators.bars import BAR_COLUMNS, accepted_bars
 from marketspark.operators.keyed import latest_per_key
 from marketspark.schemas import HISTORY, KEYED_HISTORY, KEYED_TICK, PROFILE, QUOTE, TICK
+from marketspark.sources.tables import once_per_identity
 
 LIVE_TOPIC = "stock-data"
 HISTORICAL_TOPIC = "historical-data"
@@ -168,7 +169,7 @@ def publish(messages: DataFrame, target: str, fmt: str = "parquet", options: dic
 
 def history_rows(bar_log: DataFrame) -> DataFrame:
     """Accepted bars in history-table form: the bar's UTC date, splits and dividends 0 when null."""
-    bars = accepted_bars(bar_log.dropDuplicates(["batch_id", "seq"]))
+    bars = accepted_bars(once_per_identity(bar_log.select("batch_id", "seq", *BAR_COLUMNS), ("batch_id", "seq")))
     return bars.select(
         "symbol",
         F.to_date("timestamp").alias("date"),
