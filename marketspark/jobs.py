@@ -252,10 +252,16 @@ def symbol_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_load(spark: SparkSession, root: str, list_name: str = "dashboard") -> DataFrame:
-    """The dashboard watchlist's quote cards, history, profile cards and forecasts."""
+    """The dashboard watchlist's quote cards, history, profile cards and forecasts.
+
+    A symbol's current bars depend only on its own rows, so the bar log is
+    restricted to the listed symbols before any shuffle.
+    """
+    watchlists = read_table(spark, root, "watchlists")
+    listed = ticks.watchlist_symbols(watchlists, list_name)
+    bar_log = read_table(spark, root, "bar_log").join(listed, "symbol", "left_semi")
     return reports.dashboard_load(
-        _bars(spark, root), _currencies(spark, root), _profiles(spark, root),
-        read_table(spark, root, "watchlists"), list_name,
+        bars.current_bars(bar_log), _currencies(spark, root), _profiles(spark, root), watchlists, list_name,
     )
 
 

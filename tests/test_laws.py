@@ -101,3 +101,20 @@ def test_session_ordinals_are_dense(spark, sf001):
     o = jobs.session_ordinal(spark, sf001)
     per = o.groupBy("symbol").agg(F.count("*").alias("n"), F.max("ordinal").alias("m"), F.min("ordinal").alias("z"))
     assert per.where((F.col("m") != F.col("n") - 1) | (F.col("z") != 0)).count() == 0
+
+
+def test_dashboard_filtered_early_equals_filtered_late(spark, sf001):
+    from marketspark.operators.profiles import current_profiles
+    from marketspark.plans import reports
+    from marketspark.sources import payloads
+
+    early = jobs.dashboard_load(spark, sf001)
+    late = reports.dashboard_load(
+        bars.current_bars(read_table(spark, sf001, "bar_log")),
+        payloads.reported_currency(read_table(spark, sf001, "landed_payloads")),
+        current_profiles(read_table(spark, sf001, "profile_log")),
+        read_table(spark, sf001, "watchlists"),
+    )
+    a = early.select(F.to_json(F.struct("*")).alias("j"))
+    b = late.select(F.to_json(F.struct("*")).alias("j"))
+    assert a.count() == 37 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
