@@ -25,6 +25,10 @@ def duckdb_rows(root: str, sql: str):
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, dt.datetime):
@@ -41,6 +45,8 @@ def _key(row):
 
 
 def _same(a, b):
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):

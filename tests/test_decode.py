@@ -99,3 +99,27 @@ def test_topic_round_trip_is_exact(spark, sf001):
         assert r.decoded_timestamp == r.timestamp.replace(microsecond=0)
     keyed = read_table(spark, sf001, "tick_log").dropna(subset=["price", "volume"])
     assert {r.symbol for r in rows} == {r.symbol for r in keyed.select("symbol").distinct().collect()}
+
+
+def test_published_messages_decode_to_their_ticks(spark, sf001, tmp_path):
+    from marketspark.sources import payloads as pl
+    from marketspark.sources.messages import decode_value
+
+    payloads = read_table(spark, sf001, "landed_payloads")
+    published = ingest.tick_topic_publish(spark, payloads, str(tmp_path / "topic"))
+    live = pl.global_quote_ticks(payloads).count() + pl.batch_quote_ticks(payloads).count()
+    assert published.where("topic = 'stock-data'").count() == live
+    decoded = published.select("topic", "key", decode_value(F.col("value")).alias("d"))
+    assert decoded.where(F.col("d").isNull() | (F.col("key") != F.col("d.symbol"))).count() == 0
+    values = published.select(F.from_json("value", "symbol string, price decimal(18,6), volume bigint, timestamp string, source string").alias("v"))
+    ticks = (
+        pl.all_sources_ticks(payloads).select("symbol", "price", "volume", "timestamp", "source")
+        .unionByName(pl.daily_series_ticks(payloads).select("symbol", "price", "volume", "timestamp", "source"))
+        .unionByName(pl.intraday_series_ticks(payloads).select("symbol", "price", "volume", "timestamp", "source"))
+        .unionByName(pl.chart_ticks(payloads).select("symbol", "price", "volume", "timestamp", "source"))
+    )
+    back = values.select(
+        "v.symbol", "v.price", "v.volume",
+        F.to_timestamp("v.timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"), "v.source",
+    )
+    assert back.exceptAll(ticks).count() == 0 and ticks.exceptAll(back).count() == 0
