@@ -473,3 +473,8 @@ def incremental_tick_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def hourly_traded_volume(spark: SparkSession, root: str) -> DataFrame:
     """Traded volume per symbol, provider and hour from the keyed ticks' cumulative volumes."""
     return aggregates.hourly_traded_volume(stores.keyed_ticks(read_table(spark, root, "tick_log")))
+
+
+def provider_price_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Both providers' mean price per symbol and collection slot, and their gap."""
+    return aggregates.provider_price_gap(stores.keyed_ticks(read_table(spark, root, "tick_log")))

@@ -100,6 +100,39 @@ def merge_hourly_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+PROVIDERS = ("Alpha Vantage", "Yahoo Finance")
+
+
+def provider_price_gap(keyed_ticks: DataFrame) -> DataFrame:
+    """Both providers' mean price per symbol and collection slot, and their gap.
+
+    Slots are 5 minutes for stocks and 15 for indices (UTC).  Means are exact
+    decimal sums over counts.  Only slots priced by both providers appear;
+    ``gap = yahoo - alpha`` and ``gap_percent`` is against the Alpha Vantage
+    mean, null when that is 0.  The pivot names both providers up front, so
+    Spark needs no pass to find them, and the aggregation is partial.
+    """
+    from marketspark.operators.ticks import slot_start
+
+    step = F.when(F.col("symbol").startswith("^"), F.lit(15)).otherwise(F.lit(5))
+    priced = keyed_ticks.where(F.col("price").isNotNull() & F.col("source").isin(*PROVIDERS))
+    slotted = priced.withColumn("slot_start", slot_start(F.col("timestamp"), step))
+    sums = slotted.groupBy("symbol", "slot_start").pivot("source", list(PROVIDERS)).agg(
+        F.sum("price").alias("sum"), F.count("price").alias("n")
+    )
+    alpha = F.col("`Alpha Vantage_sum`").cast("double") / F.col("`Alpha Vantage_n`")
+    yahoo = F.col("`Yahoo Finance_sum`").cast("double") / F.col("`Yahoo Finance_n`")
+    both = sums.where((F.col("`Alpha Vantage_n`") > 0) & (F.col("`Yahoo Finance_n`") > 0))
+    return both.select(
+        "symbol",
+        "slot_start",
+        alpha.alias("alpha_vantage_price"),
+        yahoo.alias("yahoo_finance_price"),
+        (yahoo - alpha).alias("gap"),
+        F.when(alpha != 0, (yahoo - alpha) / alpha * 100).alias("gap_percent"),
+    )
+
+
 # Reference SQL (DuckDB, session zone UTC) for the tick aggregates.
 HOURLY_STATS_SQL = """
 SELECT symbol,
@@ -208,3 +241,28 @@ SELECT symbol, source, date_trunc('hour', "timestamp") AS window_start,
        CAST(sum(volume) AS BIGINT) AS reported_volume
 FROM stepped GROUP BY 1, 2, 3, 4
 """
+
+PROVIDER_PRICE_GAP_SQL = """
+WITH keyed AS (
+  SELECT symbol, "timestamp", source, price FROM tick_log
+  QUALIFY row_number() OVER (PARTITION BY symbol, "timestamp", source ORDER BY batch_id DESC, seq DESC) = 1
+),
+slotted AS (
+  SELECT *, to_timestamp(floor(epoch("timestamp") / CASE WHEN symbol LIKE '^%' THEN 900 ELSE 300 END)
+                         * CASE WHEN symbol LIKE '^%' THEN 900 ELSE 300 END) AS slot_start
+  FROM keyed WHERE price IS NOT NULL AND source IN ('Alpha Vantage', 'Yahoo Finance')
+),
+means AS (
+  SELECT symbol, slot_start,
+         CAST(sum(price) FILTER (WHERE source = 'Alpha Vantage') AS DOUBLE)
+           / count(price) FILTER (WHERE source = 'Alpha Vantage') AS a,
+         CAST(sum(price) FILTER (WHERE source = 'Yahoo Finance') AS DOUBLE)
+           / count(price) FILTER (WHERE source = 'Yahoo Finance') AS y,
+         count(price) FILTER (WHERE source = 'Alpha Vantage') AS na,
+         count(price) FILTER (WHERE source = 'Yahoo Finance') AS ny
+  FROM slotted GROUP BY 1, 2
+)
+SELECT symbol, slot_start, a AS alpha_vantage_price, y AS yahoo_finance_price, y - a AS gap,
+       CASE WHEN a <> 0 THEN (y - a) / a * 100 END AS gap_percent
+FROM means WHERE na > 0 AND ny > 0
+"""
