@@ -478,3 +478,8 @@ def hourly_traded_volume(spark: SparkSession, root: str) -> DataFrame:
 def provider_price_gap(spark: SparkSession, root: str) -> DataFrame:
     """Both providers' mean price per symbol and collection slot, and their gap."""
     return aggregates.provider_price_gap(stores.keyed_ticks(read_table(spark, root, "tick_log")))
+
+
+def bar_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How often later history fetches restated each symbol-day bar, and by how much."""
+    return bars.bar_restatements(read_table(spark, root, "bar_log"))

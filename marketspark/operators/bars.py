@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.buckets import DAILY_INTERVALS, date_bucket, parse_period
 from marketspark.operators.keyed import latest_per_key
+from marketspark.sources.tables import once_per_identity
 
 SYMBOL_LIMIT = 10
 BAR_REQUIRED = ("date", "open", "high", "low", "close", "volume")
@@ -172,6 +173,37 @@ def close_series(bars: DataFrame) -> DataFrame:
     )
 
 
+def bar_restatements(bar_log: DataFrame) -> DataFrame:
+    """How often later fetches restated each symbol-day bar, and by how much.
+
+    Accepted bars of every fetch are ordered by ``(batch_id, seq)`` within
+    their ``(symbol, date)``; a fetch restates the bar when its close or
+    volume differs from the previous fetch's.  The window holds the fetches
+    of one symbol-day, a number bounded by how often history is re-fetched.
+
+    Output: symbol, date, fetches, restatements, first_close, final_close and
+    max_close_change (the largest absolute close change between consecutive
+    fetches, null when the bar was fetched once).
+    """
+    cols = ["batch_id", "seq", "symbol", "date", "close", "volume"]
+    rows = once_per_identity(accepted_bars(bar_log).select(*cols), ("batch_id", "seq"))
+    order = Window.partitionBy("symbol", "date").orderBy("batch_id", "seq")
+    prev_close, prev_volume = F.lag("close").over(order), F.lag("volume").over(order)
+    stepped = rows.select(
+        "symbol", "date", "batch_id", "seq", "close",
+        F.when(prev_close.isNotNull(), (F.col("close") != prev_close) | (F.col("volume") != prev_volume)).alias("_restated"),
+        F.abs(F.col("close") - prev_close).alias("_change"),
+    )
+    ordering = F.struct("batch_id", "seq")
+    return stepped.groupBy("symbol", "date").agg(
+        F.count("*").cast("bigint").alias("fetches"),
+        F.count(F.when(F.col("_restated"), 1)).cast("bigint").alias("restatements"),
+        F.min_by("close", ordering).alias("first_close"),
+        F.max_by("close", ordering).alias("final_close"),
+        F.max("_change").alias("max_close_change"),
+    )
+
+
 # Reference SQL (DuckDB) for the current bars; the bar queries build on it.
 CURRENT_BARS_SQL = """
 WITH bl AS (SELECT DISTINCT * FROM bar_log),
@@ -223,3 +255,23 @@ SELECT symbol, symbol || ' Price' AS series, strftime(date, '%Y-%m-%d') AS date_
        CAST(row_number() OVER (PARTITION BY symbol ORDER BY date) - 1 AS INTEGER) AS ordinal
 FROM cur
 """
+
+BAR_RESTATEMENTS_SQL = """
+WITH bl AS (SELECT DISTINCT * FROM bar_log),
+rejected AS (
+  SELECT batch_id, symbol FROM bl GROUP BY 1, 2
+  HAVING bool_or(symbol IS NULL OR length(symbol) > 10 OR date IS NULL OR open IS NULL OR high IS NULL
+                 OR low IS NULL OR close IS NULL OR volume IS NULL)
+),
+accepted AS (SELECT bl.* FROM bl ANTI JOIN rejected r ON bl.batch_id = r.batch_id AND bl.symbol = r.symbol),
+stepped AS (
+  SELECT symbol, date, batch_id, seq, close,
+         lag(close) OVER w AS pc, lag(volume) OVER w AS pv, volume
+  FROM accepted WINDOW w AS (PARTITION BY symbol, date ORDER BY batch_id, seq)
+)
+SELECT symbol, date, count(*) AS fetches,
+       count(*) FILTER (WHERE pc IS NOT NULL AND (close <> pc OR volume <> pv)) AS restatements,
+       first(close ORDER BY batch_id, seq) AS first_close, last(close ORDER BY batch_id, seq) AS final_close,
+       max(abs(close - pc)) AS max_close_change
+FROM stepped GROUP BY 1, 2
+"""
