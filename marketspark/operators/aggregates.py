@@ -133,7 +133,7 @@ def provider_price_gap(keyed_ticks: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, session zone UTC) for the tick aggregates.
+# DuckDB SQL (session zone UTC) for the tick aggregates.
 HOURLY_STATS_SQL = """
 SELECT symbol,
        date_trunc('hour', "timestamp") AS window_start,

@@ -204,7 +204,7 @@ def bar_restatements(bar_log: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the current bars; the bar queries build on it.
+# DuckDB SQL for the current bars; the bar queries build on it.
 CURRENT_BARS_SQL = """
 WITH bl AS (SELECT DISTINCT * FROM bar_log),
 rejected AS (

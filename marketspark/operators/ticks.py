@@ -116,7 +116,7 @@ def ingest_counts(ticks: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, session zone UTC) for the default lookups.
+# DuckDB SQL (session zone UTC) for the default lookups.
 TICKS_OF_SYMBOL_SQL = "SELECT DISTINCT * FROM tick_log WHERE symbol = 'QXAL'"
 
 TICKS_IN_MARCH_SQL = """

@@ -71,7 +71,7 @@ def validate_rows(bar_log: DataFrame, quote_log: DataFrame, profile_log: DataFra
     return bar_reasons(bar_log).unionByName(quote_reasons(quote_log)).unionByName(profile_reasons(profile_log))
 
 
-# Reference SQL (DuckDB) for every stored row's reject reason.
+# DuckDB SQL for every stored row's reject reason.
 REJECT_REASONS_SQL = """
 WITH bl AS (SELECT DISTINCT * FROM bar_log),
 bars AS (

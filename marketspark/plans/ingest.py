@@ -216,7 +216,7 @@ def topic_round_trip(tick_log: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, session zone UTC) for what the routes return.
+# DuckDB SQL (session zone UTC) for what the routes return.
 def _route_sql():
     from marketspark.plans.stores import KEYED_TICKS_SQL
     from marketspark.sources.payloads import ALL_SOURCES_TICKS_SQL, DAILY_SERIES_TICKS_SQL

@@ -75,7 +75,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return snap.select(*KEY, "price", "volume", "last_batch_id")
 
 
-# Reference SQL (DuckDB): the final snapshot is the keyed table with its writer.
+# DuckDB SQL: the final snapshot is the keyed table with its writer.
 FINAL_SNAPSHOT_SQL = """
 SELECT symbol, "timestamp", source, price, volume, batch_id AS last_batch_id FROM tick_log
 QUALIFY row_number() OVER (PARTITION BY symbol, "timestamp", source ORDER BY batch_id DESC, seq DESC) = 1

@@ -285,7 +285,7 @@ def write_keyed_profiles(spark: SparkSession, rows: DataFrame, path: str) -> Dat
     return read_back(spark, path, PROFILE)
 
 
-# Reference SQL (DuckDB, session zone UTC) for what the stores hold.
+# DuckDB SQL (session zone UTC) for what the stores hold.
 KEYED_TICKS_SQL = """
 SELECT symbol, "timestamp", source, price, volume FROM tick_log
 QUALIFY row_number() OVER (PARTITION BY symbol, "timestamp", source ORDER BY batch_id DESC, seq DESC) = 1

@@ -84,7 +84,7 @@ def decode_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_tagged(tag_messages(records))
 
 
-# Reference SQL (DuckDB, session zone UTC): the live topic's records decoded.
+# DuckDB SQL (session zone UTC): the live topic's records decoded.
 DECODED_TICKS_SQL = r"""
 WITH live AS (SELECT DISTINCT * FROM tick_messages WHERE topic = 'stock-data'),
 f AS (

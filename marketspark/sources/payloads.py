@@ -299,7 +299,7 @@ def reported_currency(payloads: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, session zone UTC) for the global-quote parsers.
+# DuckDB SQL (session zone UTC) for the global-quote parsers.
 _GLOBAL_QUOTE_FIELDS = """
   SELECT *,
          json_type(try(json(body))) = 'OBJECT' AS is_object,

@@ -232,7 +232,7 @@ def read_hourly_stats(spark: SparkSession, out: str) -> DataFrame:
     return latest_per_key(rows.select(*keep, "batch_id"), ["symbol", "window_start"], ("batch_id",)).select(*keep)
 
 
-# Reference SQL (DuckDB): the live topic's records, each once.
+# DuckDB SQL: the live topic's records, each once.
 LIVE_RECORDS_SQL = """
 SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" FROM tick_messages WHERE topic = 'stock-data'
 """
