@@ -34,6 +34,9 @@ def ticks_in_range(
     ts = F.col("timestamp")
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     in_range = (ts >= lo) & (ts <= hi) if inclusive else (ts > lo) & (ts < hi)
+    if "date" in ticks.columns:
+        # A tick log partitioned by UTC date: the implied date range prunes partitions.
+        in_range = in_range & F.col("date").between(F.to_date(lo), F.to_date(hi))
     return once_per_identity(ticks.where((F.col("symbol") == F.lit(symbol)) & in_range), IDENTITY)
 
 
@@ -48,14 +51,20 @@ def watchlist_symbols(watchlists: DataFrame, list_name: str) -> DataFrame:
     return watchlists.where(F.col("list_name") == F.lit(list_name)).select("symbol").distinct()
 
 
-def watchlist_ticks(ticks: DataFrame, watchlists: DataFrame, list_name: str) -> DataFrame:
-    """Ticks whose symbol is on the named list.
+def watchlist_ticks(
+    ticks: DataFrame, watchlists: DataFrame | None, list_name: str = "default", symbols: list[str] | None = None
+) -> DataFrame:
+    """Ticks whose symbol is on the named list, or on the caller's own ``symbols``.
 
     A left-semi join never repeats a tick for a symbol listed twice.  The list
     is tiny, so the planner broadcasts it by its measured size and the tick
-    log is not shuffled for the join.
+    log is not shuffled for the join.  A caller's list becomes an ``IN``
+    filter that reaches the Parquet scan.
     """
-    listed = ticks.join(watchlist_symbols(watchlists, list_name), "symbol", "left_semi")
+    if symbols is not None:
+        listed = ticks.where(F.col("symbol").isin(*symbols))
+    else:
+        listed = ticks.join(watchlist_symbols(watchlists, list_name), "symbol", "left_semi")
     return once_per_identity(listed, IDENTITY).select(*ticks.columns)
 
 

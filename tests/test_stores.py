@@ -53,3 +53,32 @@ def test_incremental_steps_resume_to_the_keyed_table(spark, tmp_path):
     assert sorted(final.drop("last_batch_id").collect()) == want
     writers = {(r.symbol, r.source): r.last_batch_id for r in final.collect()}
     assert writers[("AAA", "Alpha Vantage")] == 2 and writers[("AAA", "Yahoo Finance")] == 3
+
+
+def test_range_lookup_prunes_date_partitions(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from marketspark import jobs
+    from marketspark.operators import ticks
+    from marketspark.sources.tables import read_table
+
+    path = str(tmp_path / "tick_log_by_date")
+    read_table(spark, sf001, "tick_log").withColumn("date", F.to_date("timestamp")).write.partitionBy("date").parquet(path)
+    by_date = spark.read.parquet(path)
+    pruned = ticks.ticks_in_range(by_date, "QXAL", jobs.RANGE_START, jobs.RANGE_END)
+    plain = jobs.ticks_in_range(spark, sf001)
+    assert sorted(pruned.drop("date").collect()) == sorted(plain.collect())
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+
+
+def test_watchlist_of_the_callers_symbols(spark, sf001):
+    from marketspark import jobs
+    from marketspark.operators import ticks
+    from marketspark.sources.tables import read_table
+
+    log = read_table(spark, sf001, "tick_log")
+    named = ticks.watchlist_ticks(log, read_table(spark, sf001, "watchlists"), "manual")
+    own = ticks.watchlist_ticks(log, None, symbols=["QXAL", "ZVRT", "KQMB", "XOWN", "VYLD", "QXAL"])
+    assert sorted(named.collect()) == sorted(own.collect())
+    assert own.count() > 0 and jobs.watchlist_ticks(spark, sf001, "no-such-list").count() == 0
