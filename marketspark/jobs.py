@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketspark.operators import aggregates, bars, forecast, profiles, quotes, ticks, validate
 from marketspark.plans import catalog, ingest, reports, snapshots, stores
-from marketspark.session import fresh_path
+from marketspark.session import fresh_path, shared_root
 from marketspark.sources import payloads as pl
 from marketspark.sources.tables import once_per_identity, read_table
 from marketspark.streaming import jobs as stream
@@ -30,6 +30,17 @@ def _bars(spark: SparkSession, root: str) -> DataFrame:
     return bars.current_bars(read_table(spark, root, "bar_log"))
 
 
+def _shared_bars(spark: SparkSession, bar_log: DataFrame) -> DataFrame:
+    """Current bars computed once for a job with several branches over them.
+
+    They hold one row per symbol and day, far fewer than the log, so writing
+    them once to the shared checkpoint folder (reliable, unlike a local
+    checkpoint) saves every branch a scan and two shuffles of the log.
+    """
+    shared_root(spark)
+    return bars.current_bars(bar_log).checkpoint()
+
+
 def _currencies(spark: SparkSession, root: str) -> DataFrame:
     return pl.reported_currency(read_table(spark, root, "landed_payloads"))
 
@@ -248,7 +259,8 @@ def forecast_report(spark: SparkSession, root: str) -> DataFrame:
 
 def symbol_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Quote, history, profile and forecast together per symbol."""
-    return reports.symbol_snapshot(_bars(spark, root), _currencies(spark, root), _profiles(spark, root))
+    shared = _shared_bars(spark, read_table(spark, root, "bar_log"))
+    return reports.symbol_snapshot(shared, _currencies(spark, root), _profiles(spark, root))
 
 
 def dashboard_load(spark: SparkSession, root: str, list_name: str = "dashboard") -> DataFrame:
@@ -261,7 +273,7 @@ def dashboard_load(spark: SparkSession, root: str, list_name: str = "dashboard")
     listed = ticks.watchlist_symbols(watchlists, list_name)
     bar_log = read_table(spark, root, "bar_log").join(listed, "symbol", "left_semi")
     return reports.dashboard_load(
-        bars.current_bars(bar_log), _currencies(spark, root), _profiles(spark, root), watchlists, list_name,
+        _shared_bars(spark, bar_log), _currencies(spark, root), _profiles(spark, root), watchlists, list_name,
     )
 
 
