@@ -11,7 +11,6 @@ all batches applied so far.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketspark.operators.keyed import latest_per_key
 from marketspark.schemas import flat_struct
+from marketspark.session import list_folders, path_exists
 
 SNAPSHOT = flat_struct(
     "symbol string, timestamp timestamp, source string, price decimal(18,6), volume bigint, "
@@ -27,13 +27,13 @@ SNAPSHOT = flat_struct(
 KEY = ["symbol", "timestamp", "source"]
 
 
-def _complete_steps(root: str) -> list[tuple[int, str]]:
-    if not os.path.isdir(root):
-        return []
+def complete_steps(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """Completed steps under ``root`` as (batch_id, folder), oldest first."""
     steps = []
-    for name in os.listdir(root):
-        if name.startswith("step=") and os.path.exists(os.path.join(root, name, "_SUCCESS")):
-            steps.append((int(name.split("=")[1].split("-")[0]), os.path.join(root, name)))
+    for name in list_folders(spark, root):
+        folder = f"{root.rstrip('/')}/{name}"
+        if name.startswith("step=") and path_exists(spark, f"{folder}/_SUCCESS"):
+            steps.append((int(name.split("=")[1].split("-")[0]), folder))
     return sorted(steps)
 
 
@@ -53,7 +53,7 @@ def apply_batches(spark: SparkSession, tick_log: DataFrame, root: str, stop_afte
     ``stop_after`` ends the run after that many steps, as a stop would.
     The list of batch ids is one small row per ingest run.
     """
-    done = _complete_steps(root)
+    done = complete_steps(spark, root)
     last_batch, last_path = done[-1] if done else (None, None)
     ids = tick_log.select("batch_id").distinct()
     if last_batch is not None:
@@ -64,7 +64,7 @@ def apply_batches(spark: SparkSession, tick_log: DataFrame, root: str, stop_afte
             break
         previous = spark.read.schema(SNAPSHOT).parquet(last_path) if last_path else None
         batch = tick_log.where(F.col("batch_id") == F.lit(batch_id))
-        path = os.path.join(root, f"step={batch_id}-{uuid.uuid4().hex[:8]}")
+        path = f"{root.rstrip('/')}/step={batch_id}-{uuid.uuid4().hex[:8]}"
         merge_batch(previous, batch).write.parquet(path)
         last_path = path
     return last_path
