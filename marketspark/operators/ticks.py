@@ -101,15 +101,14 @@ def collection_slots(ticks: DataFrame, zone: str = "UTC") -> DataFrame:
     )
 
 
+def long_symbol(symbol="symbol"):
+    """A symbol over ten characters (false for a null symbol)."""
+    return F.coalesce(F.length(symbol) > SYMBOL_LIMIT, F.lit(False))
+
+
 def failed_tick(symbol="symbol", price="price", volume="volume", timestamp="timestamp"):
-    """A tick the stores refuse: a missing value or a symbol over ten characters."""
-    return (
-        F.col(price).isNull()
-        | F.col(volume).isNull()
-        | F.col(timestamp).isNull()
-        | F.col(symbol).isNull()
-        | (F.length(symbol) > SYMBOL_LIMIT)
-    )
+    """A tick the tick log refuses: a missing price, volume or time, or a symbol over ten characters."""
+    return F.col(price).isNull() | F.col(volume).isNull() | F.col(timestamp).isNull() | long_symbol(symbol)
 
 
 def ingest_counts(ticks: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketspark.operators import profiles as prof
 from marketspark.operators.bars import price_history
 from marketspark.operators.keyed import latest_per_key
-from marketspark.operators.ticks import failed_tick, in_collection_hours, slot_start, watchlist_symbols
+from marketspark.operators.ticks import failed_tick, in_collection_hours, long_symbol, slot_start, watchlist_symbols
 from marketspark.plans import stores
 from marketspark.sources import payloads as pl
 from marketspark.schemas import TICK
@@ -40,9 +40,7 @@ class TickStores:
 
 def tick_reject_reason():
     """Why the tick log refuses a tick, or null."""
-    return F.when(F.col("symbol").isNull() | (F.length("symbol") > 10), F.lit("symbol")).when(
-        failed_tick(), F.lit("missing")
-    )
+    return F.when(long_symbol(), F.lit("symbol")).when(failed_tick(), F.lit("missing"))
 
 
 def ingest_fanout(spark: SparkSession, payloads: DataFrame, root: str, topic: str = stores.LIVE_TOPIC) -> DataFrame:
@@ -118,7 +116,7 @@ def _write_tick_run(spark: SparkSession, ticks: DataFrame, root: str, topic: str
 
 def tick_log_append(spark: SparkSession, payloads: DataFrame, path: str) -> DataFrame:
     """Append parsed provider ticks (symbols of at most ten characters) to a tick log."""
-    ticks = pl.all_sources_ticks(payloads).where(F.length("symbol") <= 10)
+    ticks = pl.all_sources_ticks(payloads).where(~long_symbol())
     stores.append_ticks(ticks, path)
     return stores.read_tick_log(spark, path)
 
@@ -223,12 +221,12 @@ def _route_sql():
 
     tick_log_append = f"""
 SELECT symbol, price, volume, "timestamp", source, CAST("timestamp" AS DATE) AS date
-FROM ({ALL_SOURCES_TICKS_SQL}) AS t WHERE length(symbol) <= 10
+FROM ({ALL_SOURCES_TICKS_SQL}) AS t WHERE coalesce(length(symbol) <= 10, true)
 """
     fanout = f"""
 SELECT * EXCLUDE (ok), ok AS logged, ok AS keyed, ok AS published FROM (
-  SELECT *, coalesce(length(symbol) <= 10 AND price IS NOT NULL AND volume IS NOT NULL
-                    AND "timestamp" IS NOT NULL, false) AS ok
+  SELECT *, coalesce(length(symbol) <= 10, true) AND price IS NOT NULL AND volume IS NOT NULL
+            AND "timestamp" IS NOT NULL AS ok
   FROM ({ALL_SOURCES_TICKS_SQL}) AS t
 ) AS f
 """
@@ -246,7 +244,7 @@ FROM ({ALL_SOURCES_TICKS_SQL}) AS t JOIN runs AS r USING (payload_id)
 WHERE t.symbol IN (SELECT symbol FROM watchlists WHERE list_name = '{list_name}') AND length(t.symbol) <= 10
 """
 
-    historical = f"SELECT * FROM ({DAILY_SERIES_TICKS_SQL}) AS d WHERE length(symbol) <= 10"
+    historical = f"SELECT * FROM ({DAILY_SERIES_TICKS_SQL}) AS d WHERE coalesce(length(symbol) <= 10, true)"
     round_trip = f"""
 SELECT symbol, source, "timestamp", date_trunc('second', "timestamp") AS decoded_timestamp,
        CAST(price AS DOUBLE) AS price, volume
