@@ -15,7 +15,7 @@ CREATED = dt.datetime(2024, 1, 20)
 
 
 def _bar_log(spark, rows):
-    """rows: (batch_id, seq, symbol, date, open, close, volume)."""
+    """Made-up bar log rows for the tests: (batch_id, seq, symbol, date, open, close, volume)."""
     full = [
         (b, s, sym, dt.datetime.combine(d, dt.time()) if d else dt.datetime(2024, 1, 1), d, o,
          max(o, c) if o is not None and c is not None else o, min(o, c) if o is not None and c is not None else o,
@@ -129,6 +129,7 @@ def test_report_formats(spark):
 
 
 def test_profile_card(spark):
+    # Made-up company profiles for the test.
     log = spark.createDataFrame(
         [
             (1, 1, "AAA", "Acme", "", "US", "Tools", "", 0, 2_500_000_000_000, "  ", CREATED),

@@ -9,6 +9,7 @@ FETCHED = dt.datetime(2024, 1, 2, 15, 0, 0)
 
 
 def _landed(spark, rows):
+    """Made-up landed responses for the tests: (symbol, endpoint, params, body)."""
     full = [
         (i, 1, i, sym, endpoint, params, FETCHED, body)
         for i, (sym, endpoint, params, body) in enumerate(rows)

@@ -10,7 +10,7 @@ CREATED = dt.datetime(2024, 1, 3)
 
 
 def _tick_log(spark, rows):
-    """rows: (batch_id, seq, symbol, price, timestamp, source)."""
+    """Made-up tick log rows for the tests: (batch_id, seq, symbol, price, timestamp, source)."""
     return spark.createDataFrame(
         [(b, s, sym, p, 10 if p is not None else None, ts, src, CREATED) for b, s, sym, p, ts, src in rows],
         TICK_LOG,
