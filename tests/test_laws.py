@@ -118,3 +118,41 @@ def test_dashboard_filtered_early_equals_filtered_late(spark, sf001):
     a = early.select(F.to_json(F.struct("*")).alias("j"))
     b = late.select(F.to_json(F.struct("*")).alias("j"))
     assert a.count() == 37 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def _history_sql(period, interval):
+    from marketspark.operators.bars import CURRENT_BARS_SQL
+
+    if period == "max":
+        keep = "TRUE"
+    elif period.endswith("d"):
+        keep = f"rank_desc <= {int(period[:-1])}"
+    else:
+        months = int(period[:-2]) if period.endswith("mo") else 12 * int(period[:-1])
+        keep = f"date > as_of - INTERVAL {months} MONTH AND date <= as_of"
+    bucket = {
+        "1d": "date",
+        "5d": "CAST(DATE '1970-01-01' + CAST(floor((date - DATE '1970-01-01') / 5) * 5 AS INTEGER) AS DATE)",
+        "1wk": "CAST(date_trunc('week', date) AS DATE)",
+        "1mo": "CAST(date_trunc('month', date) AS DATE)",
+        "3mo": "CAST(date_trunc('quarter', date) AS DATE)",
+    }[interval]
+    return f"""
+WITH cur AS ({CURRENT_BARS_SQL}),
+dated AS (SELECT *, max(date) OVER (PARTITION BY symbol) AS as_of,
+                 dense_rank() OVER (PARTITION BY symbol ORDER BY date DESC) AS rank_desc FROM cur),
+kept AS (SELECT *, {bucket} AS bucket FROM dated WHERE {keep})
+SELECT symbol, CAST(bucket AS TIMESTAMPTZ) AS "timestamp", bucket AS date,
+       first(open ORDER BY date) AS open, max(high) AS high, min(low) AS low,
+       last(close ORDER BY date) AS close, CAST(sum(coalesce(volume, 0)) AS BIGINT) AS volume,
+       coalesce(product(CASE WHEN stock_splits <> 0 THEN stock_splits END), 0) AS stock_splits,
+       sum(coalesce(dividends, 0)) AS dividends, '{period}' AS period, '{interval}' AS "interval"
+FROM kept GROUP BY symbol, bucket
+"""
+
+
+@pytest.mark.parametrize("period", ["5d", "3mo", "1y", "max"])
+@pytest.mark.parametrize("interval", ["1d", "5d", "1wk", "1mo", "3mo"])
+def test_price_history_every_interval(spark, sf001, period, interval):
+    df = jobs.price_history(spark, sf001, period=period, interval=interval)
+    assert_matches(df, sf001, _history_sql(period, interval))
