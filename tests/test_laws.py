@@ -156,3 +156,17 @@ FROM kept GROUP BY symbol, bucket
 def test_price_history_every_interval(spark, sf001, period, interval):
     df = jobs.price_history(spark, sf001, period=period, interval=interval)
     assert_matches(df, sf001, _history_sql(period, interval))
+
+
+def test_collection_slots_in_a_local_zone(spark, sf001):
+    zone = "America/New_York"
+    df = jobs.collection_slots(spark, sf001, zone=zone)
+    sql = f"""
+WITH t AS (SELECT DISTINCT * FROM tick_log),
+l AS (SELECT *, timezone('{zone}', "timestamp") AS local_ts FROM t)
+SELECT batch_id, seq, symbol, price, volume, "timestamp", source, created_at,
+       timezone('{zone}', to_timestamp(floor(epoch(local_ts) / CASE WHEN symbol LIKE '^%' THEN 900 ELSE 300 END)
+                * CASE WHEN symbol LIKE '^%' THEN 900 ELSE 300 END)::TIMESTAMP) AS slot_start
+FROM l WHERE isodow(local_ts) BETWEEN 1 AND 5 AND hour(local_ts) BETWEEN 9 AND 16
+"""
+    assert_matches(df, sf001, sql)
