@@ -136,10 +136,19 @@ def batch_writer(tables: StreamTables):
 
 
 def start_tick_job(
-    records: DataFrame, tables: StreamTables, available_now: bool = False, trigger: str = TRIGGER_INTERVAL
+    records: DataFrame,
+    tables: StreamTables,
+    available_now: bool = False,
+    trigger: str = TRIGGER_INTERVAL,
+    redelivery_delay: str = REDELIVERY_DELAY,
 ) -> StreamingQuery:
-    """Start the streaming job: 30-second micro-batches, or drain what is there."""
-    writer = live_records(records).writeStream.foreachBatch(batch_writer(tables)).option(
+    """Start the streaming job: 30-second micro-batches, or drain what is there.
+
+    ``redelivery_delay`` bounds how far (in arrival time) a redelivered copy
+    may trail its original and still be recognised; it also bounds the
+    deduplication state.
+    """
+    writer = live_records(records, redelivery_delay).writeStream.foreachBatch(batch_writer(tables)).option(
         "checkpointLocation", tables.checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
@@ -166,7 +175,9 @@ def merged_hourly_stats(spark: SparkSession, tables: StreamTables) -> DataFrame:
 
 # Stateful hourly statistics as a second query with its own checkpoint.
 
-def decoded_stream(records: DataFrame, watermark: str | None = None) -> DataFrame:
+def decoded_stream(
+    records: DataFrame, watermark: str | None = None, redelivery_delay: str = REDELIVERY_DELAY
+) -> DataFrame:
     """Decoded live ticks, each record once.
 
     Without ``watermark`` copies are removed under the arrival-time
@@ -174,7 +185,7 @@ def decoded_stream(records: DataFrame, watermark: str | None = None) -> DataFram
     bounds the deduplication state.
     """
     if watermark is None:
-        decoded, _ = decode_messages(live_records(records))
+        decoded, _ = decode_messages(live_records(records, redelivery_delay))
         return decoded
     live = records.where(F.col("topic") == F.lit(LIVE_TOPIC))
     decoded, _ = decode_messages(live)
@@ -203,6 +214,7 @@ def start_hourly_stats(
     watermark: str | None = None,
     available_now: bool = False,
     trigger: str = TRIGGER_INTERVAL,
+    redelivery_delay: str = REDELIVERY_DELAY,
 ) -> StreamingQuery:
     """Stateful hourly statistics in update mode.
 
@@ -211,7 +223,7 @@ def start_hourly_stats(
     every hour stays open, so late ticks always count; with one, state is
     bounded and ticks later than the delay are dropped.
     """
-    ticks = decoded_stream(records, watermark)
+    ticks = decoded_stream(records, watermark, redelivery_delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
