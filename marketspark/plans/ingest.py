@@ -49,23 +49,9 @@ def ingest_fanout(spark: SparkSession, payloads: DataFrame, root: str, topic: st
     The output has one row per parsed tick with ``logged``, ``keyed`` and
     ``published``; a tick refused by the log is false in all three.
     """
-    where = TickStores.under(root)
-    ticks = pl.all_sources_ticks(payloads)
-    checked = ticks.withColumn("_ok", tick_reject_reason().isNull())
-    staged = f"{root}/run"
-    checked.write.parquet(staged)
-    run = spark.read.parquet(staged)
-    ok = run.where("_ok")
-    stores.append(run.where(~F.col("_ok")).withColumn("reject_reason", tick_reject_reason()), where.quarantine)
-    stores.append_ticks(ok, where.log)
-    stores.upsert_ticks(spark, ok, where.keyed, ("payload_id", "position"))
-    stores.publish(stores.tick_messages(ok, topic), where.topic)
-    return run.select(
-        *pl.SOURCE_TICK_COLUMNS,
-        F.col("_ok").alias("logged"),
-        F.col("_ok").alias("keyed"),
-        F.col("_ok").alias("published"),
-    )
+    run = _store_tick_run(spark, pl.all_sources_ticks(payloads), root, topic, ("payload_id", "position"))
+    ok = F.col("reject_reason").isNull()
+    return run.select(*pl.SOURCE_TICK_COLUMNS, ok.alias("logged"), ok.alias("keyed"), ok.alias("published"))
 
 
 def quote_run_ticks(payloads: DataFrame, watchlists: DataFrame, list_name: str, step_minutes: int) -> DataFrame:
@@ -100,8 +86,11 @@ def historical_ingest(
     return stored.select(*pl.TICK_COLUMNS)
 
 
-def _write_tick_run(spark: SparkSession, ticks: DataFrame, root: str, topic: str, order) -> DataFrame:
-    """Stage a run's ticks once, then quarantine, log, upsert and publish them."""
+def _store_tick_run(spark: SparkSession, ticks: DataFrame, root: str, topic: str, order) -> DataFrame:
+    """Stage a run's ticks once, then quarantine, log, upsert and publish them.
+
+    Returns the staged run with each tick's ``reject_reason`` (null when stored).
+    """
     where = TickStores.under(root)
     staged = f"{root}/run"
     ticks.withColumn("reject_reason", tick_reject_reason()).write.parquet(staged)
@@ -111,7 +100,13 @@ def _write_tick_run(spark: SparkSession, ticks: DataFrame, root: str, topic: str
     stores.append_ticks(ok, where.log)
     stores.upsert_ticks(spark, ok.select(*TICK.fieldNames(), *order), where.keyed, order)
     stores.publish(stores.tick_messages(ok, topic), where.topic)
-    return ok.drop("reject_reason")
+    return run
+
+
+def _write_tick_run(spark: SparkSession, ticks: DataFrame, root: str, topic: str, order) -> DataFrame:
+    """Store a run's ticks and return the stored ones."""
+    run = _store_tick_run(spark, ticks, root, topic, order)
+    return run.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def tick_log_append(spark: SparkSession, payloads: DataFrame, path: str) -> DataFrame:
