@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from marketspark.operators.bars import BAR_COLUMNS, accepted_bars
 from marketspark.operators.keyed import latest_per_key
 from marketspark.schemas import HISTORY, KEYED_HISTORY, KEYED_TICK, PROFILE, QUOTE, TICK
+from marketspark.session import path_exists
 from marketspark.sources.tables import once_per_identity
 
 LIVE_TOPIC = "stock-data"
@@ -260,15 +261,11 @@ def upsert_quotes(spark: SparkSession, quotes: DataFrame, root: str, order: Sequ
 
 
 def _read_quote_tables(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.errors import AnalysisException
-
+    """Both quote tables under ``root``, tagged with their name; a missing table reads as empty."""
     parts = []
     for table in QUOTE_TABLES:
-        try:
-            df = read_back(spark, f"{root}/{table}", QUOTE)
-            df.limit(0).collect()
-        except AnalysisException:
-            df = spark.createDataFrame([], QUOTE)
+        path = f"{root}/{table}"
+        df = read_back(spark, path, QUOTE) if path_exists(spark, path) else spark.createDataFrame([], QUOTE)
         parts.append(df.select(F.lit(table).alias("table_name"), *QUOTE.fieldNames()))
     return parts[0].unionByName(parts[1])
 
