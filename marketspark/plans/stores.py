@@ -72,8 +72,8 @@ class Sink:
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
-    """Write a keyed snapshot to a new folder; fails if the folder exists."""
-    df.write.mode("errorifexists").parquet(path)
+    """Write a keyed snapshot to a new folder, clustered by symbol; fails if the folder exists."""
+    clustered(df).write.mode("errorifexists").parquet(path)
 
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -87,9 +87,19 @@ def tick_log_rows(ticks: DataFrame) -> DataFrame:
     return ticks.select(*TICK.fieldNames(), F.to_date("timestamp").alias("date"))
 
 
+def clustered(df: DataFrame) -> DataFrame:
+    """Rows sorted by symbol and time inside each output file.
+
+    Parquet keeps min and max per row group, so symbol and time filters then
+    skip most row groups.  The sort is per task; nothing is shuffled for it.
+    """
+    cols = [c for c in ("date", "symbol", "timestamp") if c in df.columns]
+    return df.sortWithinPartitions(*cols) if cols else df
+
+
 def append_ticks(ticks: DataFrame, path: str) -> None:
-    """Append ticks to a tick log folder partitioned by UTC date."""
-    append(tick_log_rows(ticks), path, partition_by=["date"])
+    """Append ticks to a tick log folder partitioned by UTC date, clustered by symbol."""
+    append(clustered(tick_log_rows(ticks)), path, partition_by=["date"])
 
 
 def read_tick_log(spark: SparkSession, path: str) -> DataFrame:
