@@ -495,3 +495,9 @@ def provider_price_gap(spark: SparkSession, root: str) -> DataFrame:
 def bar_restatements(spark: SparkSession, root: str) -> DataFrame:
     """How often later history fetches restated each symbol-day bar, and by how much."""
     return bars.bar_restatements(read_table(spark, root, "bar_log"))
+
+
+def stream_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined topic records per micro-batch and reason after draining the streaming job."""
+    stream_module, tables = _drain_tick_job(spark, root)
+    return stream_module.quarantine_summary(stream_module.read_quarantine(spark, tables))

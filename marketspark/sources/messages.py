@@ -38,22 +38,36 @@ def _time_of(text: Column) -> Column:
     return F.when(text.rlike(ISO_LOCAL), iso).when(text.rlike(TIME_ARRAY), from_array)
 
 
-def decode_value(value: Column) -> Column:
-    """The decoded tick as a struct, or null when the value does not decode."""
+def _fields(value: Column):
     body = F.from_json(value, MESSAGE_BODY)
     price = body["price"].try_cast("double")
-    volume = as_volume(body["volume"])
-    ts = _time_of(body["timestamp"])
-    ok = (
-        F.json_object_keys(value).isNotNull()
-        & body["symbol"].isNotNull()
-        & body["source"].isNotNull()
-        & price.isNotNull()
-        & ~F.isnan(price)
-        & (F.abs(price) < F.lit(float("inf")))
-        & volume.isNotNull()
-        & ts.isNotNull()
+    return body, price, as_volume(body["volume"]), _time_of(body["timestamp"])
+
+
+def reject_reason(value: Column) -> Column:
+    """Why a value does not decode, the first that applies; null when it decodes.
+
+    ``not_json`` (not a JSON object), ``missing_field`` (one of the five
+    fields absent or null), ``bad_price``, ``bad_volume``, ``bad_time``.
+    """
+    body, price, volume, ts = _fields(value)
+    missing = F.lit(False)
+    for name in ("symbol", "price", "volume", "timestamp", "source"):
+        missing = missing | body[name].isNull()
+    good_price = price.isNotNull() & ~F.isnan(price) & (F.abs(price) < F.lit(float("inf")))
+    return (
+        F.when(F.json_object_keys(value).isNull(), F.lit("not_json"))
+        .when(missing, F.lit("missing_field"))
+        .when(~good_price, F.lit("bad_price"))
+        .when(volume.isNull(), F.lit("bad_volume"))
+        .when(ts.isNull(), F.lit("bad_time"))
     )
+
+
+def decode_value(value: Column) -> Column:
+    """The decoded tick as a struct, or null when the value does not decode."""
+    body, price, volume, ts = _fields(value)
+    ok = reject_reason(value).isNull()
     decoded = F.struct(
         body["symbol"].alias("symbol"),
         price.alias("price"),
@@ -75,7 +89,9 @@ def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
         "topic", "partition", "offset",
         "_tick.symbol", "_tick.price", "_tick.volume", "_tick.timestamp", "_tick.source",
     )
-    quarantined = tagged.where(F.col("_tick").isNull()).select("topic", "partition", "offset", "value")
+    quarantined = tagged.where(F.col("_tick").isNull()).select(
+        "topic", "partition", "offset", "value", reject_reason(F.col("value")).alias("reason")
+    )
     return decoded, quarantined
 
 

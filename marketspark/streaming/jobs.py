@@ -168,6 +168,13 @@ def read_quarantine(spark: SparkSession, tables: StreamTables) -> DataFrame:
     return spark.read.parquet(tables.quarantine)
 
 
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Quarantined records per micro-batch and reason, to watch producer faults."""
+    return quarantine.groupBy(F.col("batch_id").cast("bigint").alias("batch_id"), "reason").agg(
+        F.count("*").cast("bigint").alias("records")
+    )
+
+
 def merged_hourly_stats(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Exact hourly statistics from the stored partials of all batches."""
     return merge_hourly_partials(read_partials(spark, tables))

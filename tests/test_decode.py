@@ -123,3 +123,35 @@ def test_published_messages_decode_to_their_ticks(spark, sf001, tmp_path):
         F.to_timestamp("v.timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"), "v.source",
     )
     assert back.exceptAll(ticks).count() == 0 and ticks.exceptAll(back).count() == 0
+
+
+def python_reason(value):
+    try:
+        body = json.loads(value)
+    except (TypeError, ValueError):
+        return "not_json"
+    if not isinstance(body, dict):
+        return "not_json"
+    if any(body.get(k) is None for k in ("symbol", "price", "volume", "timestamp", "source")):
+        return "missing_field"
+    price = _number(body.get("price"))
+    if price is None or math.isnan(float(price)) or math.isinf(float(price)):
+        return "bad_price"
+    if _number(body.get("volume")) is None:
+        return "bad_volume"
+    if _time(body.get("timestamp")) is None:
+        return "bad_time"
+    return None
+
+
+def test_quarantine_reasons_match_python(spark, sf001):
+    from collections import Counter
+
+    from marketspark import jobs
+
+    table = pq.read_table(os.path.join(sf001, "tick_messages.parquet")).to_pylist()
+    live = {(r["topic"], r["partition"], r["offset"]): r["value"] for r in table if r["topic"] == "stock-data"}
+    want = Counter(python_reason(v) for v in live.values())
+    want.pop(None, None)
+    got = {r.reason: r.records for r in jobs.stream_quarantine_summary(spark, sf001).collect()}
+    assert got == dict(want)
