@@ -501,3 +501,8 @@ def stream_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined topic records per micro-batch and reason after draining the streaming job."""
     stream_module, tables = _drain_tick_job(spark, root)
     return stream_module.quarantine_summary(stream_module.read_quarantine(spark, tables))
+
+
+def provider_coverage(spark: SparkSession, root: str, zone: str = "UTC") -> DataFrame:
+    """Collection slots answered per symbol, trading day and provider, against a full day's slots."""
+    return ticks.provider_coverage(stores.keyed_ticks(read_table(spark, root, "tick_log")), zone)

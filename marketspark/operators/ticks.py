@@ -124,6 +124,28 @@ def ingest_counts(ticks: DataFrame) -> DataFrame:
     )
 
 
+def provider_coverage(keyed_ticks: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Collection slots answered per symbol, trading day and provider.
+
+    Only ticks inside weekday collection hours count; a slot is answered when
+    it holds at least one tick.  ``expected_slots`` is the number of slots in
+    a full day (96 of five minutes, 32 of fifteen for indices), so gaps in
+    polling show as ``slots < expected_slots``.  Ticks sharing a slot
+    collapse in a partial aggregation before the shuffle; nothing is
+    collected per group.
+    """
+    step = F.when(F.col("symbol").startswith("^"), F.lit(15)).otherwise(F.lit(5))
+    kept = keyed_ticks.where(in_collection_hours(F.col("timestamp"), zone))
+    slots = kept.select(
+        "symbol", "source",
+        F.to_date(F.from_utc_timestamp("timestamp", zone)).alias("date"),
+        slot_start(F.col("timestamp"), step, zone).alias("slot_start"),
+    ).distinct()
+    per_day = slots.groupBy("symbol", "date", "source").agg(F.count("*").cast("bigint").alias("slots"))
+    expected = F.when(F.col("symbol").startswith("^"), F.lit(32)).otherwise(F.lit(96)).cast("bigint")
+    return per_day.withColumn("expected_slots", expected)
+
+
 # DuckDB SQL (session zone UTC) for the default lookups.
 TICKS_OF_SYMBOL_SQL = "SELECT DISTINCT * FROM tick_log WHERE symbol = 'QXAL'"
 
@@ -157,3 +179,18 @@ FROM (SELECT DISTINCT batch_id, seq,
       FROM tick_log) AS t
 GROUP BY 1
 """
+
+PROVIDER_COVERAGE_SQL = """
+WITH keyed AS (
+  SELECT symbol, "timestamp", source FROM tick_log
+  QUALIFY row_number() OVER (PARTITION BY symbol, "timestamp", source ORDER BY batch_id DESC, seq DESC) = 1
+),
+slots AS (
+  SELECT DISTINCT symbol, source, CAST("timestamp" AS DATE) AS date,
+         floor(epoch("timestamp") / CASE WHEN symbol LIKE '^%' THEN 900 ELSE 300 END) AS slot
+  FROM keyed WHERE isodow("timestamp") BETWEEN 1 AND 5 AND hour("timestamp") BETWEEN 9 AND 16
+)
+SELECT symbol, date, source, count(*) AS slots,
+       CAST(CASE WHEN symbol LIKE '^%' THEN 32 ELSE 96 END AS BIGINT) AS expected_slots
+FROM slots GROUP BY 1, 2, 3
+"""
