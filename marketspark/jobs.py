@@ -506,3 +506,8 @@ def stream_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
 def provider_coverage(spark: SparkSession, root: str, zone: str = "UTC") -> DataFrame:
     """Collection slots answered per symbol, trading day and provider, against a full day's slots."""
     return ticks.provider_coverage(stores.keyed_ticks(read_table(spark, root, "tick_log")), zone)
+
+
+def run_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per ingest run, the delay from each tick's time to its storage time."""
+    return ticks.run_latency(read_table(spark, root, "tick_log"))

@@ -146,6 +146,26 @@ def provider_coverage(keyed_ticks: DataFrame, zone: str = "UTC") -> DataFrame:
     return per_day.withColumn("expected_slots", expected)
 
 
+def run_latency(ticks: DataFrame) -> DataFrame:
+    """How long each ingest run took to store its ticks.
+
+    Per ``batch_id``: the number of distinct ticks and the smallest, mean and
+    largest delay in seconds from a tick's time to its ``created_at``.  For
+    quotes stamped with fetch time this is the store delay; for market-time
+    stamps it also holds the provider's delay.  Copies count once; the
+    aggregation is partial, so even a huge run costs one row per split in
+    the shuffle.
+    """
+    rows = once_per_identity(ticks.select("batch_id", "seq", "timestamp", "created_at"), IDENTITY)
+    delay = F.unix_micros("created_at") - F.unix_micros("timestamp")
+    return rows.groupBy("batch_id").agg(
+        F.count("*").cast("bigint").alias("ticks"),
+        (F.min(delay) / 1e6).alias("min_delay_seconds"),
+        (F.avg(delay) / 1e6).alias("mean_delay_seconds"),
+        (F.max(delay) / 1e6).alias("max_delay_seconds"),
+    )
+
+
 # DuckDB SQL (session zone UTC) for the default lookups.
 TICKS_OF_SYMBOL_SQL = "SELECT DISTINCT * FROM tick_log WHERE symbol = 'QXAL'"
 
@@ -194,3 +214,12 @@ SELECT symbol, date, source, count(*) AS slots,
        CAST(CASE WHEN symbol LIKE '^%' THEN 32 ELSE 96 END AS BIGINT) AS expected_slots
 FROM slots GROUP BY 1, 2, 3
 """
+
+RUN_LATENCY_SQL = """
+SELECT batch_id, count(*) AS ticks,
+       min(epoch_us(created_at) - epoch_us("timestamp")) / 1e6 AS min_delay_seconds,
+       avg(epoch_us(created_at) - epoch_us("timestamp")) / 1e6 AS mean_delay_seconds,
+       max(epoch_us(created_at) - epoch_us("timestamp")) / 1e6 AS max_delay_seconds
+FROM (SELECT DISTINCT batch_id, seq, "timestamp", created_at FROM tick_log) AS t
+GROUP BY 1
+"""
