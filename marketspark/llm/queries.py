@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.llm import bpe, decontaminate, langid, lines, quality, simhash, tokenfiles
+from marketspark.llm import bpe, decontaminate, langid, lines, quality, recompression, simhash, substrings, tokenfiles
 from marketspark.session import fresh_path
 
 END_ID = 2
@@ -79,3 +79,21 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Where documents hold passages of benchmark items, exact or edited."""
     return decontaminate.find_passages(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def lengths(runs: str) -> Column:
+    return F.aggregate(runs, F.lit(0).cast("long"), lambda total, run: total + run["length"])
+
+
+def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Each document less the 200-byte strings that occur elsewhere too."""
+    return substrings.remove_repeated_strings(documents(spark, root), size=200).select(
+        "doc_id", "n_bytes", lengths("removed").alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document less the 35-word passages that occur elsewhere too."""
+    return recompression.remove_repeated_passages(documents(spark, root), size=35).select(
+        "doc_id", "n_words", lengths("removed").alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256")
+    )
