@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 SEED_WORDS = 3
 ITEMS_AT_ONCE = 5000
 COMMON = 4
-KEPT_WORDS = 500_000
+KEPT_WORDS = 1_000_000
 EDGES = re.compile(r"^\W+|\W+$")
 
 
@@ -51,7 +51,9 @@ class Items(dict):
         self.used = np.ones(len(flat), bool)
 
     def __missing__(self, word: str) -> int:
-        plain = EDGES.sub("", word.lower())
+        plain = word.lower()
+        if not plain.isalnum():
+            plain = EDGES.sub("", plain)
         number = self.numbers.get(plain, 0) if plain else -1
         if len(self) > KEPT_WORDS:
             self.clear()

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from marketspark.llm.staging import staged
 
@@ -44,7 +45,7 @@ def repeated_runs(lines: DataFrame) -> DataFrame:
     return found
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
     """Each text less the lines in its runs (line, length)."""
     kept = []
