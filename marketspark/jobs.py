@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from marketspark.operators import aggregates, bars, forecast, profiles, quotes, ticks, validate
 from marketspark.plans import catalog, ingest, reports, snapshots, stores
+from marketspark.schemas import TABLES
 from marketspark.session import fresh_path, shared_root
 from marketspark.sources import payloads as pl
-from marketspark.sources.tables import once_per_identity, read_table
+from marketspark.sources.tables import once_per_identity, read_table, table_path
 from marketspark.streaming import jobs as stream
 
 UTC = dt.timezone.utc
@@ -348,10 +349,10 @@ def ingest_fanout(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_fanout(spark, _payloads(spark, root), _out(spark, "fanout"))
 
 
-def scheduled_tick_ingest(spark: SparkSession, root: str, list_name: str = "default") -> DataFrame:
+def scheduled_tick_ingest(spark: SparkSession, root: str, list_name: str = "default", symbols: list[str] | None = None) -> DataFrame:
     """The five-minute stock polling run for a watchlist."""
     return ingest.scheduled_quote_ingest(
-        spark, _payloads(spark, root), read_table(spark, root, "watchlists"), _out(spark, "scheduled"), list_name, 5
+        spark, _payloads(spark, root), read_table(spark, root, "watchlists"), _out(spark, "scheduled"), list_name, 5, symbols
     )
 
 
@@ -400,9 +401,19 @@ def topic_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 # Streaming. The stored topic records are read as a file stream and drained.
 
+def _topic(root: str) -> str:
+    """The stored topic, be it one file or a folder of parts.
+
+    A file stream takes a single file only if its path is a pattern, so the
+    last letter is written as one.
+    """
+    path = table_path(root, "tick_messages")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _drain_tick_job(spark: SparkSession, root: str):
     tables = stream.StreamTables.under(_out(spark, "stream"))
-    records = stream.tick_stream(spark, root, file_glob="tick_messages.parquet")
+    records = stream.tick_stream(spark, _topic(root))
     stream.start_tick_job(records, tables, available_now=True).awaitTermination()
     return stream, tables
 
@@ -410,13 +421,15 @@ def _drain_tick_job(spark: SparkSession, root: str):
 def stream_tick_source(spark: SparkSession, root: str) -> DataFrame:
     """The live topic's records, each once, as a drained stream delivered them."""
     out = _out(spark, "stream_source")
-    records = stream.live_records(stream.tick_stream(spark, root, file_glob="tick_messages.parquet"))
+    records = stream.live_records(stream.tick_stream(spark, _topic(root)))
     query = (
         records.writeStream.format("parquet").option("path", f"{out}/records")
         .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/records").select("topic", "partition", "offset", "key", "value", "timestamp")
+    delivered = spark.read.schema(TABLES["tick_messages"]).parquet(f"{out}/records")
+    # Copies of a record agree in every column.
+    return delivered.select("topic", "partition", "offset", "key", "value", "timestamp").distinct()
 
 
 def stream_tick_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -455,22 +468,18 @@ def merge_hourly_partials(spark: SparkSession, root: str) -> DataFrame:
     return stream.merged_hourly_stats(spark, tables)
 
 
-def _drain_hourly_stats(spark: SparkSession, root: str, watermark: str | None) -> DataFrame:
-    out = _out(spark, "stream_stats")
-    records = stream.tick_stream(spark, root, file_glob="tick_messages.parquet")
-    query = stream.start_hourly_stats(records, f"{out}/stats", f"{out}/checkpoint", watermark, available_now=True)
-    query.awaitTermination()
-    return stream.read_hourly_stats(spark, f"{out}/stats")
-
-
 def stream_hourly_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Stateful hourly statistics over the live stream, late ticks included."""
-    return _drain_hourly_stats(spark, root, None)
+    """Hourly statistics over the live stream, late ticks included, from its merged partials."""
+    return merge_hourly_partials(spark, root)
 
 
 def stream_hourly_watermarked(spark: SparkSession, root: str, delay: str = "10 minutes") -> DataFrame:
     """Stateful hourly statistics with an event-time watermark of ``delay``."""
-    return _drain_hourly_stats(spark, root, delay)
+    out = _out(spark, "stream_stats")
+    records = stream.tick_stream(spark, _topic(root))
+    query = stream.start_hourly_stats(records, f"{out}/stats", f"{out}/checkpoint", delay, available_now=True)
+    query.awaitTermination()
+    return stream.read_hourly_stats(spark, f"{out}/stats")
 
 
 def incremental_tick_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -511,3 +520,8 @@ def provider_coverage(spark: SparkSession, root: str, zone: str = "UTC") -> Data
 def run_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per ingest run, the delay from each tick's time to its storage time."""
     return ticks.run_latency(read_table(spark, root, "tick_log"))
+
+
+def quote_freshness(spark: SparkSession, root: str, as_of_time: str = "2024-06-28 21:00:00") -> DataFrame:
+    """The age of each symbol's latest stored quote at a given time (UTC)."""
+    return quotes.quote_freshness(read_table(spark, root, "quote_log").where(stores.accepted_quote()), as_of_time)

@@ -101,6 +101,9 @@ def collection_slots(ticks: DataFrame, zone: str = "UTC") -> DataFrame:
     )
 
 
+PROVIDERS = ("Alpha Vantage", "Yahoo Finance")
+
+
 def long_symbol(symbol="symbol"):
     """A symbol over ten characters (false for a null symbol)."""
     return F.coalesce(F.length(symbol) > SYMBOL_LIMIT, F.lit(False))
@@ -130,7 +133,8 @@ def provider_coverage(keyed_ticks: DataFrame, zone: str = "UTC") -> DataFrame:
     Only ticks inside weekday collection hours count; a slot is answered when
     it holds at least one tick.  ``expected_slots`` is the number of slots in
     a full day (96 of five minutes, 32 of fifteen for indices), so gaps in
-    polling show as ``slots < expected_slots``.  Ticks sharing a slot
+    polling show as ``slots < expected_slots``.  A provider that was silent on
+    a day on which the symbol has ticks gets a row with 0 slots.  Ticks sharing a slot
     collapse in a partial aggregation before the shuffle; nothing is
     collected per group.
     """
@@ -141,7 +145,10 @@ def provider_coverage(keyed_ticks: DataFrame, zone: str = "UTC") -> DataFrame:
         F.to_date(F.from_utc_timestamp("timestamp", zone)).alias("date"),
         slot_start(F.col("timestamp"), step, zone).alias("slot_start"),
     ).distinct()
-    per_day = slots.groupBy("symbol", "date", "source").agg(F.count("*").cast("bigint").alias("slots"))
+    counted = slots.groupBy("symbol", "date", "source").agg(F.count("*").alias("slots"))
+    every = F.explode(F.array(*map(F.lit, PROVIDERS))).alias("source")
+    silent = counted.select("symbol", "date").distinct().select("symbol", "date", every, F.lit(0).cast("bigint").alias("slots"))
+    per_day = counted.select(*silent.columns).union(silent).groupBy("symbol", "date", "source").agg(F.sum("slots").alias("slots"))
     expected = F.when(F.col("symbol").startswith("^"), F.lit(32)).otherwise(F.lit(96)).cast("bigint")
     return per_day.withColumn("expected_slots", expected)
 
@@ -210,9 +217,12 @@ slots AS (
          floor(epoch("timestamp") / CASE WHEN symbol LIKE '^%' THEN 900 ELSE 300 END) AS slot
   FROM keyed WHERE isodow("timestamp") BETWEEN 1 AND 5 AND hour("timestamp") BETWEEN 9 AND 16
 )
-SELECT symbol, date, source, count(*) AS slots,
-       CAST(CASE WHEN symbol LIKE '^%' THEN 32 ELSE 96 END AS BIGINT) AS expected_slots
-FROM slots GROUP BY 1, 2, 3
+SELECT d.symbol, d.date, d.source, count(s.slot) AS slots,
+       CAST(CASE WHEN d.symbol LIKE '^%' THEN 32 ELSE 96 END AS BIGINT) AS expected_slots
+FROM (SELECT symbol, date, source FROM slots
+      UNION SELECT symbol, date, unnest(['Alpha Vantage', 'Yahoo Finance']) FROM slots) AS d
+LEFT JOIN slots AS s ON d.symbol = s.symbol AND d.date = s.date AND d.source = s.source
+GROUP BY 1, 2, 3
 """
 
 RUN_LATENCY_SQL = """

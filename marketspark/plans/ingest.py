@@ -10,6 +10,7 @@ times and a lost executor recomputes from that folder, not from the payloads.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from marketspark.operators.keyed import latest_per_key
 from marketspark.operators.ticks import failed_tick, in_collection_hours, long_symbol, slot_start, watchlist_symbols
 from marketspark.plans import stores
 from marketspark.sources import payloads as pl
-from marketspark.schemas import TICK
+from marketspark.schemas import KEYED_HISTORY, KEYED_TICK, PROFILE, TICK
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,14 @@ class TickStores:
         return cls(f"{root}/tick_log", f"{root}/keyed_ticks", f"{root}/topic", f"{root}/quarantine")
 
 
+QUOTE_KEY = ["table_name", "symbol", "timestamp"]
+
+
+def run_folder(root: str) -> str:
+    """A new folder to stage one run in, so that a store can take any number of runs."""
+    return f"{root}/runs/{uuid.uuid4().hex}"
+
+
 def tick_reject_reason():
     """Why the tick log refuses a tick, or null."""
     return F.when(long_symbol(), F.lit("symbol")).when(failed_tick(), F.lit("missing"))
@@ -54,25 +63,31 @@ def ingest_fanout(spark: SparkSession, payloads: DataFrame, root: str, topic: st
     return run.select(*pl.SOURCE_TICK_COLUMNS, ok.alias("logged"), ok.alias("keyed"), ok.alias("published"))
 
 
-def quote_run_ticks(payloads: DataFrame, watchlists: DataFrame, list_name: str, step_minutes: int) -> DataFrame:
-    """One scheduled quote run's ticks for a watchlist, labelled with the run's slot.
+def quote_run_ticks(
+    payloads: DataFrame, watchlists: DataFrame, list_name: str, step_minutes: int, symbols: list[str] | None = None
+) -> DataFrame:
+    """One quote run's ticks for a watchlist or the caller's ``symbols``, labelled with the run's slot.
 
     Only responses fetched Monday to Friday, UTC hours 9 to 16, are read.
     """
     in_hours = payloads.where(in_collection_hours(F.col("fetched_at")))
     ticks = pl.all_sources_ticks(in_hours, carry=("fetched_at",))
-    listed = ticks.join(watchlist_symbols(watchlists, list_name), "symbol", "left_semi")
+    if symbols is None:
+        listed = ticks.join(watchlist_symbols(watchlists, list_name), "symbol", "left_semi")
+    else:
+        listed = ticks.where(F.col("symbol").isin(symbols))
     return listed.withColumn("slot_start", slot_start(F.col("fetched_at"), F.lit(step_minutes))).drop("fetched_at")
 
 
 def scheduled_quote_ingest(
-    spark: SparkSession, payloads: DataFrame, watchlists: DataFrame, root: str, list_name: str, step_minutes: int
+    spark: SparkSession, payloads: DataFrame, watchlists: DataFrame, root: str, list_name: str, step_minutes: int,
+    symbols: list[str] | None = None,
 ) -> DataFrame:
     """The polling run: parse both providers for a watchlist, validate and store.
 
     Returns the stored ticks with their collection slot.
     """
-    ticks = quote_run_ticks(payloads, watchlists, list_name, step_minutes)
+    ticks = quote_run_ticks(payloads, watchlists, list_name, step_minutes, symbols)
     stored = _write_tick_run(spark, ticks, root, stores.LIVE_TOPIC, ("payload_id", "position"))
     return stored.select(*pl.SOURCE_TICK_COLUMNS, "slot_start")
 
@@ -92,13 +107,13 @@ def _store_tick_run(spark: SparkSession, ticks: DataFrame, root: str, topic: str
     Returns the staged run with each tick's ``reject_reason`` (null when stored).
     """
     where = TickStores.under(root)
-    staged = f"{root}/run"
+    staged = run_folder(root)
     ticks.withColumn("reject_reason", tick_reject_reason()).write.parquet(staged)
     run = spark.read.parquet(staged)
     ok = run.where(F.col("reject_reason").isNull())
     stores.append(run.where(F.col("reject_reason").isNotNull()), where.quarantine)
     stores.append_ticks(ok, where.log)
-    stores.upsert_ticks(spark, ok.select(*TICK.fieldNames(), *order), where.keyed, order)
+    stores.merge_into_keyed(spark, ok, where.keyed, KEYED_TICK, stores.TICK_KEY, order)
     stores.publish(stores.tick_messages(ok, topic), where.topic)
     return run
 
@@ -137,28 +152,28 @@ def tick_topic_publish(spark: SparkSession, payloads: DataFrame, path: str) -> D
 def history_fetch_store(spark: SparkSession, bars: DataFrame, root: str, period: str, interval: str) -> DataFrame:
     """Return rolled-up history, append it to the history log and upsert the keyed history."""
     hist = price_history(bars, period, interval)
-    staged = f"{root}/run"
+    staged = run_folder(root)
     hist.write.parquet(staged)
     rows = spark.read.parquet(staged)
     stores.append_history(spark, rows, f"{root}/history_log")
-    stores.write_keyed_history(spark, rows, f"{root}/keyed_history")
+    stores.merge_into_keyed(spark, rows, f"{root}/keyed_history", KEYED_HISTORY, ["symbol", "timestamp"])
     return rows
 
 
 def price_fetch_store(spark: SparkSession, quotes: DataFrame, root: str) -> DataFrame:
     """Store valid latest quotes in the single-quote log and keyed table; return all quotes."""
-    staged = f"{root}/run"
+    staged = run_folder(root)
     quotes.write.parquet(staged)
     rows = spark.read.parquet(staged)
     valid = rows.where(stores.accepted_quote()).withColumn("table_name", F.lit("stock_price"))
     stores.append_quotes(spark, valid, f"{root}/quote_log")
-    stores.upsert_quotes(spark, valid.withColumn("_order", F.lit(0)), f"{root}/keyed_quotes", ("_order",))
+    stores.merge_into_keyed(spark, valid, f"{root}/keyed_quotes", stores.QUOTE_FOLDER, QUOTE_KEY)
     return rows
 
 
 def multi_quote_store(spark: SparkSession, answers: DataFrame, root: str) -> DataFrame:
     """Store found watchlist quotes once each; error rows are written nowhere."""
-    staged = f"{root}/run"
+    staged = run_folder(root)
     answers.write.parquet(staged)
     rows = spark.read.parquet(staged)
     found = rows.where(F.col("error").isNull()).select(
@@ -172,19 +187,19 @@ def multi_quote_store(spark: SparkSession, answers: DataFrame, root: str) -> Dat
         "request_id",
     )
     stores.append_quotes(spark, found, f"{root}/quote_log")
-    stores.upsert_quotes(spark, found, f"{root}/keyed_quotes", ("request_id",))
+    stores.merge_into_keyed(spark, found, f"{root}/keyed_quotes", stores.QUOTE_FOLDER, QUOTE_KEY, ("request_id",))
     return rows.drop("requested_at")
 
 
 def profile_fetch_store(spark: SparkSession, payloads: DataFrame, root: str) -> DataFrame:
     """Extract profiles, append valid ones to the profile log and keep the current one per symbol."""
-    staged = f"{root}/run"
+    staged = run_folder(root)
     pl.company_profiles(payloads, with_fetch_time=True).write.parquet(staged)
     rows = spark.read.parquet(staged)
     valid = rows.where(~prof.symbol_too_long() & ~prof.too_long())
     stores.append_profiles(spark, valid, f"{root}/profile_log")
     current = latest_per_key(valid.select(*prof.PROFILE_COLUMNS, "payload_id"), ["symbol"], ("fetched_at", "payload_id"))
-    stores.write_keyed_profiles(spark, current, f"{root}/keyed_profiles")
+    stores.merge_into_keyed(spark, current, f"{root}/keyed_profiles", PROFILE, ["symbol"])
     return rows.drop("fetched_at")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from marketspark.operators.bars import BAR_COLUMNS, accepted_bars
 from marketspark.operators.keyed import latest_per_key
 from marketspark.schemas import HISTORY, KEYED_HISTORY, KEYED_TICK, PROFILE, QUOTE, TICK
-from marketspark.session import path_exists
+from marketspark.session import list_folders, path_exists
 from marketspark.sources.tables import once_per_identity
 
 LIVE_TOPIC = "stock-data"
@@ -76,6 +76,25 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     clustered(df).write.mode("errorifexists").parquet(path)
 
 
+def keyed_versions(spark: SparkSession, path: str) -> tuple[str | None, str]:
+    """A keyed table's newest complete snapshot (None at first), and the folder for its next one."""
+    names = sorted(n for n in list_folders(spark, path) if n.startswith("version="))
+    complete = [n for n in names if path_exists(spark, f"{path}/{n}/_SUCCESS")]
+    following = int(names[-1].partition("=")[2]) + 1 if names else 0
+    return f"{path}/{complete[-1]}" if complete else None, f"{path}/version={following:010d}"
+
+
+def merge_into_keyed(
+    spark: SparkSession, updates: DataFrame, path: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
+    """Apply one run's ``updates`` to the keyed table at ``path`` and return its new snapshot."""
+    newest, following = keyed_versions(spark, path)
+    previous = read_back(spark, newest, schema) if newest else None
+    merged = merge_keyed(previous, updates.select(*schema.fieldNames(), *order), keys, order)
+    write_snapshot(merged.select(*schema.fieldNames()), following)
+    return read_back(spark, following, schema)
+
+
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
@@ -99,7 +118,8 @@ def clustered(df: DataFrame) -> DataFrame:
 
 def append_ticks(ticks: DataFrame, path: str) -> None:
     """Append ticks to a tick log folder partitioned by UTC date, clustered by symbol."""
-    append(clustered(tick_log_rows(ticks)), path, partition_by=["date"])
+    by_date = tick_log_rows(ticks).hint("rebalance", "date")  # else each task writes a file for each date
+    append(clustered(by_date), path, partition_by=["date"])
 
 
 def read_tick_log(spark: SparkSession, path: str) -> DataFrame:
@@ -131,15 +151,6 @@ def merge_keyed(
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def upsert_ticks(
-    spark: SparkSession, updates: DataFrame, path: str, order: Sequence[str], previous: DataFrame | None = None
-) -> DataFrame:
-    """Write the keyed tick table after applying ``updates``, and read it back."""
-    merged = merge_keyed(previous, updates.select(*TICK.fieldNames(), *order), TICK_KEY, order)
-    write_snapshot(merged.select(*KEYED_TICK.fieldNames()), path)
-    return read_back(spark, path, KEYED_TICK)
-
-
 def tick_message_value(
     symbol: Column, price: Column, volume: Column, timestamp: Column, source: Column
 ) -> Column:

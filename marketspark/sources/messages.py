@@ -15,33 +15,66 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.numeric import as_volume
+from marketspark.functions.once import let
 from marketspark.schemas import MESSAGE_BODY
 
 ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
 TIME_ARRAY = r"^\[\s*-?[0-9]+(\s*,\s*-?[0-9]+){4,6}\s*\]$"
 
 
-def _time_of(text: Column) -> Column:
-    iso = F.try_to_timestamp(F.substring(text, 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
-    parts = F.from_json(text, "array<bigint>")
-
+def _time_from(parts: Column) -> Column:
     def part(i):
         return F.coalesce(F.get(parts, i), F.lit(0))
 
     stamp = F.format_string(
         "%04d-%02d-%02d %02d:%02d:%02d", part(0), part(1), part(2), part(3), part(4), part(5)
     )
-    from_array = F.when(
+    return F.when(
         part(0).between(1, 9999) & part(1).between(1, 12) & part(2).between(1, 31),
         F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss")),
     )
+
+
+def _time_of(text: Column) -> Column:
+    iso = F.try_to_timestamp(F.substring(text, 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
+    from_array = let(F.from_json(text, "array<bigint>"), _time_from)
     return F.when(text.rlike(ISO_LOCAL), iso).when(text.rlike(TIME_ARRAY), from_array)
 
 
-def _fields(value: Column):
-    body = F.from_json(value, MESSAGE_BODY)
-    price = body["price"].try_cast("double")
-    return body, price, as_volume(body["volume"]), _time_of(body["timestamp"])
+def _judged(value: Column) -> Column:
+    """A struct of the decoded tick and of the reason why there is none; one of them is null."""
+
+    def fields(body: Column) -> Column:
+        return F.struct(
+            body["symbol"].alias("symbol"),
+            body["price"].try_cast("double").alias("price"),
+            as_volume(body["volume"]).alias("volume"),
+            _time_of(body["timestamp"]).alias("timestamp"),
+            body["source"].alias("source"),
+        )
+
+    def judge(body: Column) -> Column:
+        missing = F.lit(False)
+        for name in ("symbol", "price", "volume", "timestamp", "source"):
+            missing = missing | body[name].isNull()
+
+        def reason(tick: Column) -> Column:
+            price = tick["price"]
+            good_price = price.isNotNull() & ~F.isnan(price) & (F.abs(price) < F.lit(float("inf")))
+            return (
+                F.when(F.json_object_keys(value).isNull(), F.lit("not_json"))
+                .when(missing, F.lit("missing_field"))
+                .when(~good_price, F.lit("bad_price"))
+                .when(tick["volume"].isNull(), F.lit("bad_volume"))
+                .when(tick["timestamp"].isNull(), F.lit("bad_time"))
+            )
+
+        return let(
+            fields(body),
+            lambda tick: let(reason(tick), lambda why: F.struct(F.when(why.isNull(), tick).alias("tick"), why.alias("reason"))),
+        )
+
+    return let(F.from_json(value, MESSAGE_BODY), judge)
 
 
 def reject_reason(value: Column) -> Column:
@@ -50,47 +83,27 @@ def reject_reason(value: Column) -> Column:
     ``not_json`` (not a JSON object), ``missing_field`` (one of the five
     fields absent or null), ``bad_price``, ``bad_volume``, ``bad_time``.
     """
-    body, price, volume, ts = _fields(value)
-    missing = F.lit(False)
-    for name in ("symbol", "price", "volume", "timestamp", "source"):
-        missing = missing | body[name].isNull()
-    good_price = price.isNotNull() & ~F.isnan(price) & (F.abs(price) < F.lit(float("inf")))
-    return (
-        F.when(F.json_object_keys(value).isNull(), F.lit("not_json"))
-        .when(missing, F.lit("missing_field"))
-        .when(~good_price, F.lit("bad_price"))
-        .when(volume.isNull(), F.lit("bad_volume"))
-        .when(ts.isNull(), F.lit("bad_time"))
-    )
+    return _judged(value)["reason"]
 
 
 def decode_value(value: Column) -> Column:
     """The decoded tick as a struct, or null when the value does not decode."""
-    body, price, volume, ts = _fields(value)
-    ok = reject_reason(value).isNull()
-    decoded = F.struct(
-        body["symbol"].alias("symbol"),
-        price.alias("price"),
-        volume.alias("volume"),
-        ts.alias("timestamp"),
-        body["source"].alias("source"),
-    )
-    return F.when(ok, decoded)
+    return _judged(value)["tick"]
 
 
 def tag_messages(records: DataFrame) -> DataFrame:
-    """Records with their decoded tick (null when undecodable) in ``_tick``."""
-    return records.withColumn("_tick", decode_value(F.col("value")))
+    """Records with their decoded tick in ``_judged.tick``, or the reason for having none."""
+    return records.withColumn("_judged", _judged(F.col("value")))
 
 
 def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decoded ticks and quarantined records of tagged records."""
-    decoded = tagged.where(F.col("_tick").isNotNull()).select(
+    decoded = tagged.where(F.col("_judged.reason").isNull()).select(
         "topic", "partition", "offset",
-        "_tick.symbol", "_tick.price", "_tick.volume", "_tick.timestamp", "_tick.source",
+        *(f"_judged.tick.{c}" for c in ("symbol", "price", "volume", "timestamp", "source")),
     )
-    quarantined = tagged.where(F.col("_tick").isNull()).select(
-        "topic", "partition", "offset", "value", reject_reason(F.col("value")).alias("reason")
+    quarantined = tagged.where(F.col("_judged.reason").isNotNull()).select(
+        "topic", "partition", "offset", "value", F.col("_judged.reason").alias("reason")
     )
     return decoded, quarantined
 

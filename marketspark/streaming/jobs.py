@@ -2,17 +2,16 @@
 
 Source: the live topic (``stock-data``) as a stream, from Kafka or from a
 folder of landed topic records with the same columns.  Each record is
-identified by ``(topic, partition, offset)``; redelivered copies are dropped
-by a deduplication whose state is bounded by a watermark on the broker
-arrival time.
+identified by ``(topic, partition, offset)``.  A redelivered copy is known by
+the records stored before it, so a record counts however late it arrives.
 
 Per non-empty micro-batch, ``foreachBatch`` decodes the records once (the
-tagged batch is persisted for the three writes) and writes three things: the decoded ticks to the raw table, the undecodable
-records to the quarantine, and hourly partials with tick counts and price
-sums to the aggregate table.  The raw table and the quarantine overwrite
-the batch's own folder, so a replayed batch replaces its rows; the aggregate
-table is appended at least once and readers take each
-``(batch_id, symbol, window_start)`` once.  Offsets and state live in the
+tagged batch is persisted for the three writes) and writes three things: the
+decoded ticks to the raw table, the undecodable records to the quarantine,
+and hourly partials with tick counts and price sums to the aggregate table.
+Each overwrites the batch's own folder, so a replayed batch replaces its
+rows.  Partials sent to another sink are appended at least once, and readers
+take each ``(batch_id, symbol, window_start)`` once.  Offsets and state live in the
 checkpoint, so a restart resumes where the last committed batch ended.
 """
 
@@ -28,14 +27,15 @@ from marketspark.operators.aggregates import merge_hourly_partials
 from marketspark.operators.keyed import latest_per_key
 from marketspark.plans.stores import Sink
 from marketspark.schemas import DECODED_TICK, HOURLY_PARTIALS, TICK_MESSAGES
-from marketspark.session import use_utc
+from marketspark.session import path_exists, use_utc
 from marketspark.sources.messages import decode_messages, split_tagged, tag_messages
 
 LIVE_TOPIC = "stock-data"
 TRIGGER_INTERVAL = "30 seconds"
-# How long a redelivered copy of a record can trail the original in arrival time.
-REDELIVERY_DELAY = "1 day"
 RECORD_KEY = ["topic", "partition", "offset"]
+STORED_KEY = "topic string, partition int, offset bigint, batch_id bigint"
+QUARANTINE = "topic string, partition int, offset bigint, value string, reason string, batch_id bigint"
+EXACT = "decimal(38,18)"
 
 
 @dataclass(frozen=True)
@@ -88,17 +88,34 @@ def tick_stream(
     return reader.load(path)
 
 
-def live_records(stream: DataFrame, redelivery_delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Records of the live topic, each ``(topic, partition, offset)`` once."""
-    live = stream.where(F.col("topic") == F.lit(LIVE_TOPIC))
-    return live.withWatermark("timestamp", redelivery_delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+def live_records(records: DataFrame) -> DataFrame:
+    """Records of the live topic, redelivered copies included."""
+    return records.where(F.col("topic") == F.lit(LIVE_TOPIC))
+
+
+def unseen_records(batch: DataFrame, tables: StreamTables, batch_id: int) -> DataFrame:
+    """The batch's records, each once, less those that earlier batches stored.
+
+    Only stored keys in the batch's own range of offsets are read.  The
+    batch's own folder is left out, so a replay writes the same rows again.
+    """
+    spark = batch.sparkSession
+    once = batch.dropDuplicates(RECORD_KEY)
+    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+    for path in (tables.raw, tables.quarantine):
+        if path_exists(spark, path):
+            stored = spark.read.schema(STORED_KEY).parquet(path)
+            stored = stored.where((F.col("batch_id") < batch_id) & F.col("offset").between(low, high))
+            once = once.join(stored.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+    return once
 
 
 def hourly_partials(ticks: DataFrame, batch_id: int) -> DataFrame:
     """Hourly count, sum, mean, high, low and volume of one micro-batch's ticks."""
     grouped = ticks.groupBy("symbol", F.window("timestamp", "1 hour").alias("w")).agg(
         F.count("*").alias("tick_count"),
-        F.sum("price").alias("price_sum"),
+        # An exact sum is the same in whatever order a replay adds it up.
+        F.coalesce(F.sum(F.col("price").try_cast(EXACT)).cast("double"), F.sum("price")).alias("price_sum"),
         F.max("price").alias("max_price"),
         F.min("price").alias("min_price"),
         F.sum("volume").alias("total_volume"),
@@ -121,16 +138,23 @@ def batch_writer(tables: StreamTables):
     """The ``foreachBatch`` body: raw ticks, quarantine and hourly partials."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         if batch.isEmpty():
+            batch.unpersist()
             return
-        tagged = tag_messages(batch).persist()
+        tagged = tag_messages(unseen_records(batch, tables, batch_id)).persist()
         try:
             decoded, quarantined = split_tagged(tagged)
             decoded.write.mode("overwrite").parquet(f"{tables.raw}/batch_id={batch_id}")
             quarantined.write.mode("overwrite").parquet(f"{tables.quarantine}/batch_id={batch_id}")
-            tables.partials.append(hourly_partials(decoded, batch_id))
+            partials = hourly_partials(decoded, batch_id)
+            if tables.aggregate_sink:
+                tables.aggregate_sink.append(partials)
+            else:
+                partials.write.mode("overwrite").parquet(f"{tables.aggregate}/run={batch_id}")
         finally:
             tagged.unpersist()
+            batch.unpersist()
 
     return write
 
@@ -140,15 +164,9 @@ def start_tick_job(
     tables: StreamTables,
     available_now: bool = False,
     trigger: str = TRIGGER_INTERVAL,
-    redelivery_delay: str = REDELIVERY_DELAY,
 ) -> StreamingQuery:
-    """Start the streaming job: 30-second micro-batches, or drain what is there.
-
-    ``redelivery_delay`` bounds how far (in arrival time) a redelivered copy
-    may trail its original and still be recognised; it also bounds the
-    deduplication state.
-    """
-    writer = live_records(records, redelivery_delay).writeStream.foreachBatch(batch_writer(tables)).option(
+    """Start the streaming job: 30-second micro-batches, or drain what is there."""
+    writer = live_records(records).writeStream.foreachBatch(batch_writer(tables)).option(
         "checkpointLocation", tables.checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
@@ -156,16 +174,22 @@ def start_tick_job(
 
 
 def read_raw(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    if not path_exists(spark, tables.raw):
+        return spark.createDataFrame([], DECODED_TICK)
     return spark.read.schema(DECODED_TICK).parquet(tables.raw).select(*DECODED_TICK.fieldNames())
 
 
 def read_partials(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    if not tables.aggregate_sink and not path_exists(spark, tables.aggregate):
+        return spark.createDataFrame([], HOURLY_PARTIALS)
     rows = tables.partials.read(spark, HOURLY_PARTIALS)
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in HOURLY_PARTIALS])
 
 
 def read_quarantine(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return spark.read.parquet(tables.quarantine)
+    if not path_exists(spark, tables.quarantine):
+        return spark.createDataFrame([], QUARANTINE)
+    return spark.read.schema(QUARANTINE).parquet(tables.quarantine)
 
 
 def quarantine_summary(quarantine: DataFrame) -> DataFrame:
@@ -182,25 +206,17 @@ def merged_hourly_stats(spark: SparkSession, tables: StreamTables) -> DataFrame:
 
 # Stateful hourly statistics as a second query with its own checkpoint.
 
-def decoded_stream(
-    records: DataFrame, watermark: str | None = None, redelivery_delay: str = REDELIVERY_DELAY
-) -> DataFrame:
+def decoded_stream(records: DataFrame, watermark: str) -> DataFrame:
     """Decoded live ticks, each record once.
 
-    Without ``watermark`` copies are removed under the arrival-time
-    watermark.  With one, the watermark is on the tick's own time and also
-    bounds the deduplication state.
+    The watermark is on the tick's own time and bounds the deduplication state.
     """
-    if watermark is None:
-        decoded, _ = decode_messages(live_records(records, redelivery_delay))
-        return decoded
-    live = records.where(F.col("topic") == F.lit(LIVE_TOPIC))
-    decoded, _ = decode_messages(live)
+    decoded, _ = decode_messages(live_records(records))
     return decoded.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
 def hourly_state(ticks: DataFrame) -> DataFrame:
-    """Running hourly statistics per symbol; late ticks update their own hour."""
+    """Running hourly statistics per symbol; ticks within the delay update their own hour."""
     grouped = ticks.groupBy("symbol", F.window("timestamp", "1 hour").alias("w")).agg(
         F.avg("price").alias("avg_price"),
         F.max("price").alias("max_price"),
@@ -218,19 +234,18 @@ def start_hourly_stats(
     records: DataFrame,
     out: str,
     checkpoint: str,
-    watermark: str | None = None,
+    watermark: str,
     available_now: bool = False,
     trigger: str = TRIGGER_INTERVAL,
-    redelivery_delay: str = REDELIVERY_DELAY,
 ) -> StreamingQuery:
     """Stateful hourly statistics in update mode.
 
     Each batch writes the hours it changed to its own folder; the current
-    value of an hour is its row from the latest batch.  Without a watermark
-    every hour stays open, so late ticks always count; with one, state is
-    bounded and ticks later than the delay are dropped.
+    value of an hour is its row from the latest batch.  The watermark bounds
+    the state, and ticks later than the delay are dropped; the streaming
+    job's merged partials count every tick.
     """
-    ticks = decoded_stream(records, watermark, redelivery_delay)
+    ticks = decoded_stream(records, watermark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
@@ -246,6 +261,8 @@ def start_hourly_stats(
 
 def read_hourly_stats(spark: SparkSession, out: str) -> DataFrame:
     """The current row per (symbol, hour) of the update-mode output."""
+    if not path_exists(spark, out):
+        return merge_hourly_partials(spark.createDataFrame([], HOURLY_PARTIALS))
     rows = spark.read.parquet(out)
     keep = ["symbol", "window_start", "window_end", "avg_price", "max_price", "min_price", "total_volume", "tick_count"]
     return latest_per_key(rows.select(*keep, "batch_id"), ["symbol", "window_start"], ("batch_id",)).select(*keep)

@@ -7,6 +7,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from marketspark import jobs
 from marketspark.streaming import jobs as stream
 
 ARRIVAL = dt.datetime(2024, 1, 2, 10, 0, tzinfo=dt.timezone.utc)
@@ -75,12 +76,12 @@ def test_partials_merge_to_exact_hours(spark, tmp_path):
     assert merged[("BBB", 9)].total_volume == 10
 
 
-def test_stateful_stats_equal_merged_partials(spark, tmp_path):
+def test_stateful_stats_within_the_delay(spark, tmp_path):
     landing = str(tmp_path / "landing")
     _land(landing, BATCHES)
     out = str(tmp_path / "stats")
     records = stream.tick_stream(spark, landing, max_files_per_trigger=1)
-    stream.start_hourly_stats(records, f"{out}/rows", f"{out}/checkpoint", available_now=True).awaitTermination()
+    stream.start_hourly_stats(records, f"{out}/rows", f"{out}/checkpoint", "2 hours", available_now=True).awaitTermination()
     stats = {(r.symbol, r.window_start.hour): r for r in stream.read_hourly_stats(spark, f"{out}/rows").collect()}
     assert set(stats) == {("AAA", 9), ("AAA", 10), ("BBB", 9)}
     assert stats[("AAA", 9)].avg_price == 14.0 and stats[("AAA", 9)].tick_count == 3
@@ -128,10 +129,8 @@ def test_watermark_drops_ticks_of_closed_hours(spark, tmp_path):
     stats = {(r.symbol, r.window_start.hour): r for r in stream.read_hourly_stats(spark, f"{out}/rows").collect()}
     assert stats[("AAA", 9)].tick_count == 1 and stats[("AAA", 9)].avg_price == 10.0
     assert stats[("AAA", 11)].tick_count == 3 and stats[("AAA", 11)].avg_price == 40.0
-    unbounded = str(tmp_path / "all")
-    records = stream.tick_stream(spark, landing, max_files_per_trigger=1)
-    stream.start_hourly_stats(records, f"{unbounded}/rows", f"{unbounded}/checkpoint", available_now=True).awaitTermination()
-    every = {(r.symbol, r.window_start.hour): r for r in stream.read_hourly_stats(spark, f"{unbounded}/rows").collect()}
+    tables = _run(spark, landing, str(tmp_path / "all"))
+    every = {(r.symbol, r.window_start.hour): r for r in stream.merged_hourly_stats(spark, tables).collect()}
     assert every[("AAA", 9)].tick_count == 2
 
 
@@ -151,3 +150,30 @@ def test_partials_append_to_a_jdbc_table(spark, tmp_path):
     merged = {(r.symbol, r.window_start.hour): r for r in stream.merged_hourly_stats(spark, tables).collect()}
     assert merged[("AAA", 9)].avg_price == 14.0 and merged[("AAA", 9)].total_volume == 175
     assert stream.read_partials(spark, tables).count() == 4
+
+
+def test_copies_of_a_partial_count_once(spark, tmp_path):
+    start = dt.datetime(2024, 1, 2, 9)
+    row = (0, "AAA", start, start + dt.timedelta(hours=1), 3, 30.3, 10.1, 11.0, 9.0, 5)
+    again = (*row[:5], 30.300000000000004, *row[6:])
+    partials = spark.createDataFrame([row, again], stream.HOURLY_PARTIALS)
+    merged = stream.merge_hourly_partials(partials).collect()
+    assert [(r.tick_count, r.total_volume) for r in merged] == [(3, 5)]
+
+
+def test_topic_without_live_records(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    _land(landing, [[("historical-data", 0, 0, "AAA", _value("AAA", 9, 1, "2023-01-02T00:00:00"))]])
+    tables = _run(spark, landing, str(tmp_path / "out"))
+    assert stream.read_raw(spark, tables).count() == stream.read_quarantine(spark, tables).count() == 0
+    assert stream.merged_hourly_stats(spark, tables).count() == 0
+
+
+def test_jobs_read_a_topic_stored_in_one_file_or_in_parts(spark, tmp_path):
+    _land(str(tmp_path / "parts" / "tick_messages.parquet"), BATCHES)
+    table = pq.read_table(str(tmp_path / "parts" / "tick_messages.parquet"))
+    os.makedirs(tmp_path / "one")
+    pq.write_table(table, str(tmp_path / "one" / "tick_messages.parquet"))
+    for job in (jobs.stream_tick_source, jobs.stream_tick_decode, jobs.stream_hourly_stats, jobs.stream_hourly_watermarked):
+        one, parts = (sorted(map(str, job(spark, str(tmp_path / k)).collect())) for k in ("one", "parts"))
+        assert one and one == parts
