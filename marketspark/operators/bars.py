@@ -43,9 +43,9 @@ def accepted_bars(bar_log: DataFrame) -> DataFrame:
     """Bars of fetches in which every bar is valid.
 
     The rejected fetches are removed with an anti-join.  Adaptive execution
-    broadcasts them when their measured size is small (rejections are rare),
-    so the bar log itself is not shuffled for this; a large set falls back
-    to a sort-merge join, whose skewed partitions adaptive execution splits.
+    broadcasts them when their measured size is small (rejections are rare);
+    a large set falls back to a sort-merge join, whose skewed partitions
+    adaptive execution splits.
     """
     named = bar_log.where(F.col("symbol").isNotNull())
     return named.join(rejected_fetches(bar_log), ["batch_id", "symbol"], "left_anti")
