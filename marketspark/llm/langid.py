@@ -20,6 +20,7 @@ from marketspark.llm.staging import staged
 
 BUCKETS = 1 << 13
 UNKNOWN = "und"
+BROADCAST_LANGUAGES = 100_000
 LETTERS_AT_ONCE = 1 << 20
 
 
@@ -71,7 +72,9 @@ def fit(docs: DataFrame, sample_docs: int = 400, clusters: int = 3, far_quantile
     """
     labelled = docs.where("lang is not null and text is not null")
     order = F.xxhash64("doc_id")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    sizes = staged(labelled.groupBy("lang").agg(F.count("*").alias("n")), "language-sizes")
+    if sizes.count() <= BROADCAST_LANGUAGES:  # else whole texts are dealt out by language
+        sizes = F.broadcast(sizes)
     # Twice the wanted share of ids passes first, so that few whole texts are ordered.
     share = F.greatest(F.lit(2.0 * sample_docs), F.lit(sample_docs + 100.0)) / F.col("n")
     passing = labelled.join(sizes, "lang").where(F.pmod(order, F.lit(1_000_003)) < share * 1_000_003)
