@@ -13,12 +13,13 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +38,14 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 WORDS_WITH_SEPARATORS = re.compile(r"(?:\S|[\x1c-\x1f])+")
 """Python splits at these four control characters; the tokenizer takes them as symbols."""
 
+START = -1
+"""Stands before the first token of a piece; any token may follow it."""
+
+
+def split_words(text: str) -> list[str]:
+    """The words of a text between white space, as the tokenizer sees it."""
+    return WORDS_WITH_SEPARATORS.findall(text) if SEPARATORS.search(text) else text.split()
+
 
 def byte_letters() -> list[str]:
     """The printable character that byte-level vocabularies write for each byte.
@@ -67,31 +76,69 @@ class Edge(dict):
         return found
 
 
-class PairTable(dict):
-    """(left id, right id) -> whether the right token may directly follow the left one."""
+class Followers(dict):
+    """Right token id -> whether it may directly follow the token these belong to."""
 
-    def __init__(self, parts, ranks):
+    def __init__(self, pairs: PairTable, left: int):
         super().__init__()
-        self.left, self.right, self.rank = Edge(parts, 0), Edge(parts, 1), ranks.get
+        self.pairs, self.edge = pairs, pairs.right[left]
 
-    def __missing__(self, pair):
-        """They may unless some merge across the border would have come first."""
-        if len(self) > KEPT_PAIRS:
-            self.clear()
-        rank, after = self.rank, self.left[pair[1]]
+    def __missing__(self, token: int) -> bool:
+        """It may unless some merge across the border would have come first."""
+        self.pairs.make_room()
+        rank, after = self.pairs.rank, self.pairs.left[token]
         fits = True
-        for x, x_until in self.right[pair[0]]:
+        for x, x_until in self.edge:
             for y, y_until in after:
                 merge = rank((x, y))
                 # Equal ranks are merged from left to right.
                 if merge is not None and merge < x_until and merge <= y_until:
                     fits = False
-        self[pair] = fits
+        self[token] = fits
         return fits
 
 
+class PairTable(dict):
+    """Left token id -> the tokens that may follow it, worked out on first use."""
+
+    def __init__(self, parts, ranks):
+        super().__init__()
+        self.left, self.right, self.rank = Edge(parts, 0), Edge(parts, 1), ranks.get
+        self.known = 0
+
+    def make_room(self) -> None:
+        self.known += 1
+        if self.known > KEPT_PAIRS:
+            self.known = 0
+            for row in self.values():
+                row.clear()
+
+    def __missing__(self, left: int) -> Followers:
+        self[left] = row = Followers(self, left)
+        return row
+
+
+class Pieces:
+    """Cuts a word into the pieces that a tokenizer merges on their own, in lower case."""
+
+    def __init__(self, spec: dict):
+        steps = spec["pre_tokenizer"]["pretokenizers"]
+        pattern = next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split")
+        self.find = regex.compile(pattern).findall
+        self.splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+        self.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+
+    def __call__(self, word: str) -> list[str]:
+        # Lower case goes letter by letter, without the Greek rule for a final sigma.
+        plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+        if plain.isprintable():
+            return self.find(plain)
+        # Unassigned characters: only the tokenizer's own tables know their class.
+        return [piece for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(word))]
+
+
 class Vocabulary(dict):
-    """White-space separated word -> its token ids, worked out on first use."""
+    """White-space separated word -> its token ids as 32-bit integers, worked out on first use."""
 
     def __init__(self, spec: str):
         super().__init__()
@@ -99,15 +146,12 @@ class Vocabulary(dict):
         model = spec["model"]
         suffix = model["end_of_word_suffix"]
         ids = model["vocab"]
-        self.names = {i: t for t, i in ids.items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
-        self.special = {t["content"]: (t["id"],) for t in spec["added_tokens"]}
+        names = {i: t for t, i in ids.items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        self.names = pa.array(map(names.get, range(max(names) + 1)), pa.string())
+        self.special = {t["content"]: np.int32(t["id"]).tobytes() for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        steps = spec["pre_tokenizer"]["pretokenizers"]
-        pattern = next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split")
-        self.pieces = regex.compile(pattern)
-        self.splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
-        self.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-        self.letters = byte_letters()
+        self.pieces = Pieces(spec)
+        self.letters = dict(enumerate(byte_letters()))
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         ranks, parts = {}, {}
         for rank, (left, right) in enumerate(merges):
@@ -125,49 +169,43 @@ class Vocabulary(dict):
                 self.automaton.add_word(text, (i, len(text)))
         self.automaton.make_automaton()
 
-    def encode_piece(self, piece: str) -> list[int]:
+    def encode_piece(self, piece: str) -> bytes:
         """Token ids of one piece of text, a word end included."""
-        word = "".join(map(self.letters.__getitem__, piece.encode())) + WORD_END
-        last: list[tuple[int, int] | None] = [None] * (len(word) + 1)
+        word = piece.encode().decode("latin-1").translate(self.letters) + WORD_END
+        # By the place of a prefix's last letter; the empty prefix lies at -1, the end of the list.
+        followers = [None] * (len(word) + 1)
+        followers[-1] = self.fits[START]
+        last = [None] * len(word)
         for end, token in self.automaton.iter(word):
-            end += 1
             if last[end] is None:
-                start = end - token[1]
-                if not start or (last[start] and self.fits[last[start][0], token[0]]):
-                    last[end] = token
-        ids, end = [], len(word)
-        while end:
-            token, length = last[end]
-            ids.append(token)
+                i, length = token
+                before = followers[end - length]
+                if before is not None and before[i]:
+                    last[end], followers[end] = token, self.fits[i]
+        ids, end = [], len(word) - 1
+        while end >= 0:
+            i, length = last[end]
+            ids.append(i)
             end -= length
-        return ids[::-1]
+        return array("i", ids[::-1]).tobytes()
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) > KEPT_WORDS:
             self.clear()
-        # Lower case goes letter by letter, without the Greek rule for a final sigma.
-        plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        if plain.isprintable():
-            pieces = self.pieces.findall(plain)
-        else:
-            # Unassigned characters: only the tokenizer's own tables know their class.
-            plain = self.normalizer.normalize_str(word)
-            pieces = [piece for piece, _ in self.splitter.pre_tokenize_str(plain)]
-        if pieces == [word]:
-            found = tuple(self.encode_piece(word))
-        else:  # a piece is a word of its own, and is remembered as one
-            found = tuple(chain.from_iterable(map(self.__getitem__, pieces)))
+        found = b"".join([self.get(piece) or self.remember(piece, self.encode_piece(piece)) for piece in self.pieces(word)])
+        return self.remember(word, found)
+
+    def remember(self, word: str, ids: bytes) -> bytes:
         if len(word) < 100:
-            self[word] = found
-        return found
+            self[word] = ids
+        return ids
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> bytes:
         """Token ids of a whole text; special tokens written in it count as such."""
         if "<" in text and self.special_pattern.search(text):
             parts = self.special_pattern.split(text)
-            return [i for p in parts for i in (self.special.get(p) or self.encode(p))]
-        words = WORDS_WITH_SEPARATORS.findall(text) if SEPARATORS.search(text) else text.split()
-        return list(chain.from_iterable(map(self.__getitem__, words)))
+            return b"".join([self.special.get(p) or self.encode(p) for p in parts])
+        return b"".join(map(self.__getitem__, split_words(text)))
 
 
 @lru_cache(maxsize=2)
@@ -192,8 +230,9 @@ def encode(text: Column, spec: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
         words = vocabulary(spec)
-        found = [np.array(words.encode(t or ""), np.int32) for t in texts.to_pylist()]
-        return list_array(found, np.int32)
+        found = [words.encode(t or "") for t in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
     return ids_of(text)
 
@@ -204,15 +243,8 @@ def decode(ids: Column, spec: str) -> Column:
 
     @F.arrow_udf("string")
     def text_of(rows: pa.Array) -> pa.Array:
-        names = vocabulary(spec).names
-        return pa.array([" ".join(map(names.__getitem__, row or ())) for row in rows.to_pylist()], pa.string())
+        tokens = vocabulary(spec).names.take(rows.flatten())
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_pylist()])
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens), " ")
 
     return text_of(ids)
-
-
-def list_array(rows: list[np.ndarray], dtype) -> pa.Array:
-    """An Arrow list array of numpy rows, without Python objects for the items."""
-    offsets = np.zeros(len(rows) + 1, np.int32)
-    np.cumsum([len(r) for r in rows], out=offsets[1:])
-    values = np.concatenate(rows) if rows else np.empty(0, dtype)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(dtype, copy=False)))

@@ -13,6 +13,7 @@ The last level has neither bitmap nor directory.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketspark.llm.bpe import SEPARATORS, WORDS_WITH_SEPARATORS
+from marketspark.llm.bpe import Pieces, split_words
 from marketspark.llm.staging import staged
 
 BLOCK_BITS = 512
@@ -99,38 +100,50 @@ class Codes:
 class WordIds:
     """White-space separated word -> token ids, asked of the tokenizers library.
 
-    The vocabulary must drop white space and never merge across it; then a
-    text's ids are those of its words, and each word is encoded once.
+    The vocabulary must drop white space and mark the end of each piece of a
+    text; then a text's ids are those of its pieces, and each is encoded once.
+    Ids are kept as little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, spec: str):
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.shared = list(range(self.tokenizer.get_vocab_size()))  # one object for each id
-
-    def _library(self, texts: list[str]) -> list[tuple[int, ...]]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [tuple(map(self.shared.__getitem__, e.ids)) for e in found]
-
-    def encode(self, texts: list[str], end_id: int) -> Iterator[np.ndarray]:
+        layout = json.loads(spec)
+        self.pieces, suffix = Pieces(layout), layout["model"]["end_of_word_suffix"]
+        self.ends_piece = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_piece[[i for token, i in layout["model"]["vocab"].items() if token.endswith(suffix)]] = True
+
+    def _library(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def learn(self, words: set[str]) -> None:
+        """Encode the new pieces of ``words`` as one text, and put the words together."""
+        cut = {word: self.pieces(word) for word in words}
+        new = list(set(chain.from_iterable(cut.values())).difference(self.known))
+        ids = self._library(" ".join(new))
+        ends = (4 * np.flatnonzero(self.ends_piece[ids]) + 4).tolist()
+        ids = ids.tobytes()
+        self.known.update(zip(new, [ids[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+        for word, pieces in cut.items():
+            self.known[word] = b"".join(map(self.known.__getitem__, pieces))
+
+    def encode(self, texts: list[str], end_id: int) -> Iterator[bytes]:
         """The ids of each text, followed by ``end_id``."""
+        end = np.array(end_id, "<u4").tobytes()
         for text in texts:
             if "<" in text and any(s in text for s in self.special):
-                ids = self._library([text])[0]
-            else:
-                words = WORDS_WITH_SEPARATORS.findall(text) if SEPARATORS.search(text) else text.split()
-                if new := set(words).difference(self.known):
-                    if len(self.known) + len(new) > KEPT_WORDS:
-                        self.known.clear()
-                        new = set(words)
-                    new = list(new)
-                    self.known.update(zip(new, self._library(new), strict=True))
-                ids = chain.from_iterable(map(self.known.__getitem__, words))
-            yield np.array([*ids, end_id], np.uint32)
+                yield self._library(text).tobytes() + end
+                continue
+            words = split_words(text)
+            if new := set(words).difference(self.known):
+                if len(self.known) + len(new) > KEPT_WORDS:
+                    self.known.clear()
+                    new = set(words)
+                self.learn(new)
+            yield b"".join(map(self.known.__getitem__, words)) + end
 
 
 @lru_cache(maxsize=1)
@@ -146,7 +159,7 @@ def token_bytes(text: Column, spec: str, end_id: int) -> Column:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         found = word_ids(spec).encode([t or "" for t in texts.to_pylist()], end_id)
-        return pa.array([ids.astype("<u4").tobytes() for ids in found], pa.binary())
+        return pa.array(list(found), pa.binary())
 
     return encode(text)
 

@@ -20,7 +20,7 @@ def test_random_texts(spec, library):
     for letters in ("ab", "aeiou", "the in an er", "0123a", "'stre ", "éèá ", "!!..--a", "\x1c ͸Σa"):
         for _ in range(300):
             text = "".join(draw.choice(letters) for _ in range(draw.randint(0, 40)))
-            assert words.encode(text) == library.encode(text, add_special_tokens=False).ids, text
+            assert np.frombuffer(words.encode(text), np.int32).tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
 def test_encode_and_decode(docs, rows, empty, spec, library):
