@@ -176,6 +176,7 @@ def write_token_files(docs: DataFrame, path: str, spec: str, end_id: int) -> Non
     ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "tokens")
 
     def to_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_ids.cache_clear()  # all texts are encoded; the worker's memory is needed for the files
         part, file = TaskContext.get().partitionId(), 0
         doc_ids, tokens, size = [], [], 0
 
