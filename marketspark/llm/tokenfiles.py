@@ -102,10 +102,11 @@ class WordIds:
 
     The vocabulary must drop white space and mark the end of each piece of a
     text; then a text's ids are those of its pieces, and each is encoded once.
-    Ids are kept as little-endian unsigned 32-bit integers.
+    Ids are kept as little-endian unsigned integers of type ``kind``.
     """
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, kind: str):
+        self.kind = np.dtype(kind)
         self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
@@ -117,14 +118,14 @@ class WordIds:
         self.ends_piece[[i for token, i in layout["model"]["vocab"].items() if token.endswith(suffix)]] = True
 
     def _library(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
     def learn(self, words: set[str]) -> None:
         """Encode the new pieces of ``words`` as one text, and put the words together."""
         cut = {word: self.pieces(word) for word in words}
         new = list(set(chain.from_iterable(cut.values())).difference(self.known))
         ids = self._library(" ".join(new))
-        ends = (4 * np.flatnonzero(self.ends_piece[ids]) + 4).tolist()
+        ends = (self.kind.itemsize * (np.flatnonzero(self.ends_piece[ids]) + 1)).tolist()
         ids = ids.tobytes()
         self.known.update(zip(new, [ids[a:b] for a, b in zip([0, *ends], ends)], strict=True))
         for word, pieces in cut.items():
@@ -132,7 +133,7 @@ class WordIds:
 
     def encode(self, texts: list[str], end_id: int) -> Iterator[bytes]:
         """The ids of each text, followed by ``end_id``."""
-        end = np.array(end_id, "<u4").tobytes()
+        end = np.array(end_id, self.kind).tobytes()
         for text in texts:
             if "<" in text and any(s in text for s in self.special):
                 yield self._library(text).tobytes() + end
@@ -147,18 +148,25 @@ class WordIds:
 
 
 @lru_cache(maxsize=1)
-def word_ids(spec: str) -> WordIds:
+def word_ids(spec: str, kind: str) -> WordIds:
     """The worker's own words, kept from batch to batch."""
-    return WordIds(spec)
+    return WordIds(spec, kind)
 
 
-def token_bytes(text: Column, spec: str, end_id: int) -> Column:
-    """Each whole text's ids and the end id, as little-endian unsigned 32-bit
-    integers.  A null text is taken as empty."""
+def narrowest_kind(spec: str, end_id: int) -> str:
+    """Two bytes for each id where the vocabulary allows it, else four."""
+    layout = json.loads(spec)
+    highest = max(end_id, *layout["model"]["vocab"].values(), *(t["id"] for t in layout["added_tokens"]))
+    return "<u2" if highest < 1 << 16 else "<u4"
+
+
+def token_bytes(text: Column, spec: str, end_id: int, kind: str) -> Column:
+    """Each whole text's ids and the end id, as little-endian unsigned integers
+    of type ``kind``.  A null text is taken as empty."""
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        found = word_ids(spec).encode([t or "" for t in texts.to_pylist()], end_id)
+        found = word_ids(spec, kind).encode([t or "" for t in texts.to_pylist()], end_id)
         return pa.array(list(found), pa.binary())
 
     return encode(text)
@@ -172,7 +180,9 @@ def write_token_files(docs: DataFrame, path: str, spec: str, end_id: int) -> Non
     table, so any storage that Spark writes can hold them and a failed task
     leaves none behind.  ``part`` and ``file`` give their order.
     """
-    coded = staged(docs.select("doc_id", token_bytes(F.col("text"), spec, end_id).alias("tokens")), "tokens")
+    kind = narrowest_kind(spec, end_id)
+    width = np.dtype(kind).itemsize
+    coded = staged(docs.select("doc_id", token_bytes(F.col("text"), spec, end_id, kind).alias("tokens")), "tokens")
     ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "tokens")
 
     def to_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,8 +191,8 @@ def write_token_files(docs: DataFrame, path: str, spec: str, end_id: int) -> Non
         doc_ids, tokens, size = [], [], 0
 
         def full() -> pa.RecordBatch:
-            lengths = [len(t) // 4 for t in tokens]
-            row = (part, file, doc_ids, lengths, sum(lengths), write_codes(np.frombuffer(b"".join(tokens), "<u4")))
+            lengths = [len(t) // width for t in tokens]
+            row = (part, file, doc_ids, lengths, sum(lengths), write_codes(np.frombuffer(b"".join(tokens), kind)))
             types = (pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary())
             names = ("part", "file", "doc_ids", "lengths", "n_tokens", "codes")
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types, strict=True)], names=names)
@@ -191,7 +201,7 @@ def write_token_files(docs: DataFrame, path: str, spec: str, end_id: int) -> Non
             for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 doc_ids.append(doc_id)
                 tokens.append(ids.as_py())
-                size += len(tokens[-1]) // 4
+                size += len(tokens[-1]) // width
                 if size >= FILE_TOKENS:
                     yield full()
                     doc_ids, tokens, size, file = [], [], 0, file + 1
