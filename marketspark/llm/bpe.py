@@ -129,6 +129,8 @@ class Pieces:
         self.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
 
     def __call__(self, word: str) -> list[str]:
+        if word.isascii() and word.isalpha():
+            return [word.lower()]  # letters stay together
         # Lower case goes letter by letter, without the Greek rule for a final sigma.
         plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
         if plain.isprintable():
