@@ -31,6 +31,7 @@ from marketspark.llm.staging import staged
 BLOCK_BITS = 512
 FILE_TOKENS = 1 << 20
 KEPT_WORDS = 600_000
+GROUP_CHARACTERS = 1 << 20
 BROADCAST_FILES = 1_000_000
 FILE_SCHEMA = "part int, file int, doc_ids array<bigint>, lengths array<bigint>, n_tokens bigint, codes binary"
 
@@ -132,19 +133,29 @@ class WordIds:
             self.known[word] = b"".join(map(self.known.__getitem__, pieces))
 
     def encode(self, texts: list[str], end_id: int) -> Iterator[bytes]:
-        """The ids of each text, followed by ``end_id``."""
+        """The ids of each text, followed by ``end_id``.  New words are learned for many texts at once."""
         end = np.array(end_id, self.kind).tobytes()
+        size, group = 0, []
         for text in texts:
-            if "<" in text and any(s in text for s in self.special):
-                yield self._library(text).tobytes() + end
-                continue
-            words = split_words(text)
-            if new := set(words).difference(self.known):
-                if len(self.known) + len(new) > KEPT_WORDS:
-                    self.known.clear()
-                    new = set(words)
-                self.learn(new)
-            yield b"".join(map(self.known.__getitem__, words)) + end
+            # A text that names a special token goes to the library whole.
+            special = "<" in text and any(s in text for s in self.special)
+            group.append(text if special else split_words(text))
+            size += len(text)
+            if size >= GROUP_CHARACTERS:
+                yield from self._encode_group(group, end)
+                size, group = 0, []
+        yield from self._encode_group(group, end)
+
+    def _encode_group(self, group: list[str | list[str]], end: bytes) -> Iterator[bytes]:
+        words = set(chain.from_iterable(part for part in group if isinstance(part, list)))
+        if new := words.difference(self.known):
+            if len(self.known) + len(new) > KEPT_WORDS:
+                self.known.clear()
+                new = words
+            self.learn(new)
+        for part in group:
+            ids = b"".join(map(self.known.__getitem__, part)) if isinstance(part, list) else self._library(part).tobytes()
+            yield ids + end
 
 
 @lru_cache(maxsize=1)
