@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from marketspark.session import fresh_path
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder under the shared root and read it back.
 
     This cuts the lineage: what follows reads files that every executor can
@@ -16,5 +16,5 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_path(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)

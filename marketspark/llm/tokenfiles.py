@@ -193,7 +193,7 @@ def write_token_files(docs: DataFrame, path: str, spec: str, end_id: int) -> Non
     """
     kind = narrowest_kind(spec, end_id)
     width = np.dtype(kind).itemsize
-    coded = staged(docs.select("doc_id", token_bytes(F.col("text"), spec, end_id, kind).alias("tokens")), "tokens")
+    coded = staged(docs.select("doc_id", token_bytes(F.col("text"), spec, end_id, kind).alias("tokens")), "tokens", "zstd")
     ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "tokens")
 
     def to_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +219,7 @@ def write_token_files(docs: DataFrame, path: str, spec: str, end_id: int) -> Non
         if doc_ids:
             yield full()
 
-    ordered.mapInArrow(to_files, FILE_SCHEMA).write.parquet(path)
+    ordered.mapInArrow(to_files, FILE_SCHEMA).write.parquet(path, compression="zstd")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
