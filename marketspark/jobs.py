@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.operators import aggregates, bars, forecast, profiles, quotes, ticks, validate
+from marketspark.operators import aggregates, bars, forecast, history, profiles, quotes, ticks, validate
 from marketspark.plans import catalog, ingest, reports, snapshots, stores
 from marketspark.schemas import TABLES
 from marketspark.session import fresh_path, shared_root
@@ -525,3 +525,23 @@ def run_latency(spark: SparkSession, root: str) -> DataFrame:
 def quote_freshness(spark: SparkSession, root: str, as_of_time: str = "2024-06-28 21:00:00") -> DataFrame:
     """The age of each symbol's latest stored quote at a given time (UTC)."""
     return quotes.quote_freshness(read_table(spark, root, "quote_log").where(stores.accepted_quote()), as_of_time)
+
+
+def history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of trading days missing from each symbol's price history, to be fetched again."""
+    return history.history_gaps(read_table(spark, root, "bar_log"))
+
+
+def adjusted_history(spark: SparkSession, root: str) -> DataFrame:
+    """Price history restated for later splits and dividends, so that all dates compare."""
+    return history.adjusted_history(_bars(spark, root))
+
+
+def sector_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rising and falling symbols, mean percent change and volume per sector and day."""
+    return history.sector_daily_summary(_bars(spark, root), profiles.current_profiles(read_table(spark, root, "profile_log")))
+
+
+def forecast_backtest(spark: SparkSession, root: str, days: int = 5) -> DataFrame:
+    """Errors of the trend forecast, had it been made on every past day."""
+    return history.forecast_backtest(_bars(spark, root), days)
