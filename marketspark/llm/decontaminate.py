@@ -1,8 +1,9 @@
 """Finding benchmark passages in training documents.
 
-Rare word n-grams of the benchmark items are looked up in every document.  The
-text around each hit is then aligned with the item (Smith-Waterman), so copies
-with changed, missing or added words are found as well as exact ones.
+Word n-grams of the benchmark items are looked up in every document.  The text
+around each hit is then aligned with the item (Smith-Waterman), so copies with
+changed, missing or added words are found as well as exact ones.  An n-gram
+counts however frequent it is: those that survive in a much copied passage are.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.sql.types import StructType
 
 SEED_WORDS = 3
 ITEMS_AT_ONCE = 5000
-COMMON = 4
 KEPT_WORDS = 1_000_000
 EDGES = re.compile(r"^\W+|\W+$")
 
@@ -48,7 +48,7 @@ class Items(dict):
         self.flat, self.owner, self.place = flat[order], owner[order], place[order]
         self.seeds, self.first = np.unique(self.flat, return_index=True)
         self.last = np.append(self.first[1:], len(flat))
-        self.used = np.ones(len(flat), bool)
+        self.lengths = np.array([len(w) for w in self.words], np.int64)
 
     def __missing__(self, word: str) -> int:
         plain = word.lower()
@@ -83,14 +83,6 @@ class Items(dict):
         found = self.seeds[seeds] == keys[places]
         return places[found], seeds[found]
 
-    def keep_rare(self, counts: np.ndarray) -> None:
-        """Use as seeds of an item its n-grams not much more frequent in the corpus
-        than its middle one.  A passage copied very often raises all of them alike."""
-        frequency = np.repeat(counts, self.last - self.first)
-        for k in range(len(self.words)):
-            own = self.owner == k
-            self.used[own] = frequency[own] <= COMMON * np.median(frequency[own]) + 1
-
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """Best local alignment score and its end in ``text``: 1 for an equal word, -1 for
@@ -115,13 +107,11 @@ def passages(items: Items, text: str, least_score: float) -> Iterator[tuple[int,
     # Each hit with every item that has its n-gram, and where the item would begin.
     many = items.last[seeds] - items.first[seeds]
     entry = np.repeat(items.first[seeds], many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-    begin = np.repeat(places, many) - items.place[entry]
-    begin, owner = begin[items.used[entry]], items.owner[entry][items.used[entry]]
+    begin, owner = np.repeat(places, many) - items.place[entry], items.owner[entry]
     order = np.lexsort((begin, owner))
     begin, owner = begin[order], owner[order]
-    lengths = np.array([len(w) for w in items.words])
     new = np.ones(len(begin), bool)
-    new[1:] = (owner[1:] != owner[:-1]) | (begin[1:] - begin[:-1] > lengths[owner[1:]] // 2)
+    new[1:] = (owner[1:] != owner[:-1]) | (begin[1:] - begin[:-1] > items.lengths[owner[1:]] // 2)
     starts = np.flatnonzero(new)
     for a, b in zip(starts, np.append(starts[1:], len(begin))):
         item = items.words[owner[a]]
@@ -158,21 +148,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.
         part = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         texts = sorted((tuple(r) for r in part.collect()), key=lambda r: (r[0] is not None, r))
 
-        def count(batches: Iterator[pa.RecordBatch], texts=texts) -> Iterator[pa.RecordBatch]:
-            items = Items(texts)
-            counts = np.zeros(len(items.seeds), np.int64)
-            for batch in batches:
-                for text in batch.column(0):
-                    counts[np.unique(items.hits(items.read(text.as_py() or "")[0])[1])] += 1
-            seen = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["seed", "n"])
-
-        counted = rows.select("text").mapInArrow(count, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n"))
-        counts = {r["seed"]: r["n"] for r in counted.collect()}  # at most the block's own n-grams
-
-        def search(batches: Iterator[pa.RecordBatch], texts=texts, counts=counts) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], texts=texts) -> Iterator[pa.RecordBatch]:
             items = Items(texts)
-            items.keep_rare(np.array([counts.get(k, 0) for k in range(len(items.seeds))], np.int64))
             for batch in batches:
                 got = [
                     (doc_id, *hit)

@@ -74,6 +74,16 @@ def test_edited_passages_are_found(spark, docs, empty):
     assert decontaminate.find_passages(docs, empty.selectExpr("doc_id item_id", "text")).count() == 0
 
 
+def test_an_edited_passage_in_many_documents_is_found(spark):
+    words = [f"item{i}" for i in range(38)]
+    edited = " ".join("changed" if i % 5 == 3 and i < 34 else w for i, w in enumerate(words))
+    few_left = " ".join("changed" if i in (3, 7, 11, 15, 19, 23, 27) else w for i, w in enumerate(words))
+    benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    for copies in ([edited] * 6, [few_left] * 12, [few_left] * 12 + [" ".join(words)]):
+        texts = spark.createDataFrame([(i, f"before {t} after") for i, t in enumerate(copies)], "doc_id long, text string")
+        assert {r.doc_id for r in decontaminate.find_passages(texts, benchmark).collect()} == set(range(len(copies)))
+
+
 def test_languages_of_held_out_documents(spark, data_dir, docs, empty):
     table = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     model = langid.fit(table.where("crc32(cast(doc_id as string)) % 3 != 1"))
