@@ -98,7 +98,7 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def passages(items: Items, text: str, least_score: float) -> Iterator[tuple[int, float, int, int]]:
+def passages(items: Items, text: str, least_score: float, least_words: int) -> Iterator[tuple[int, float, int, int]]:
     """(item, score, first word, end word) of each passage aligned well enough with an item."""
     numbers, written = items.read(text)
     places, seeds = items.hits(numbers)
@@ -108,28 +108,35 @@ def passages(items: Items, text: str, least_score: float) -> Iterator[tuple[int,
     many = items.last[seeds] - items.first[seeds]
     entry = np.repeat(items.first[seeds], many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
     begin, owner = np.repeat(places, many) - items.place[entry], items.owner[entry]
+    # What an alignment must score, and how many words more than the item it may then span.
+    least = np.minimum(least_score * items.lengths, least_words)
+    spare = (items.lengths - least).astype(np.int64)
     order = np.lexsort((begin, owner))
     begin, owner = begin[order], owner[order]
     new = np.ones(len(begin), bool)
-    new[1:] = (owner[1:] != owner[:-1]) | (begin[1:] - begin[:-1] > items.lengths[owner[1:]] // 2)
+    new[1:] = (owner[1:] != owner[:-1]) | (begin[1:] - begin[:-1] > spare[owner[1:]])
     starts = np.flatnonzero(new)
     for a, b in zip(starts, np.append(starts[1:], len(begin))):
         item = items.words[owner[a]]
-        low, high = max(0, begin[a] - len(item) // 2), begin[b - 1] + len(item) + len(item) // 2
+        low, high = max(0, begin[a] - spare[owner[a]]), begin[b - 1] + len(item) + spare[owner[a]]
         part = numbers[low:high]
         # No alignment scores more than the words that the two share.
-        if np.isin(part, item).sum() < least_score * len(item):
+        if np.isin(part, item).sum() < least[owner[a]]:
             continue
         score, end = align(item, part)
-        if score >= least_score * len(item):
+        if score >= least[owner[a]]:
             _, back = align(item[::-1], part[:end][::-1])
             span = written[low + end - back], written[low + end - 1] + 1
             yield items.item_ids[owner[a]], score / len(item), int(span[0]), int(span[1])
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5, least_words: int = 13) -> DataFrame:
     """Passages of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
 
+    A passage counts if its aligned words less edits are ``least_score`` of the
+    item's words or more, or ``least_words`` or more: a long quote is a leak
+    however much longer the item is.
+
     Returns doc_id, item_id, score (aligned words less edits, as a share of the
     item's words), and the passage's first and end word in the document's white
     space separated words.  Documents without a passage give no row, nor do
@@ -154,7 +161,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.
                 got = [
                     (doc_id, *hit)
                     for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
-                    for hit in passages(items, text.as_py() or "", least_score)
+                    for hit in passages(items, text.as_py() or "", least_score, least_words)
                 ]
                 columns = zip(*got) if got else [()] * len(layout)
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, layout)], schema=layout)

@@ -84,6 +84,19 @@ def test_an_edited_passage_in_many_documents_is_found(spark):
         assert {r.doc_id for r in decontaminate.find_passages(texts, benchmark).collect()} == set(range(len(copies)))
 
 
+def test_long_quotes_of_longer_items_are_found(spark):
+    def words(name, n):
+        return [f"{name}{i}" for i in range(n)]
+
+    question, reading = words("question", 59), words("reading", 300)
+    texts = [(1, question[20:45]), (2, reading[100:240]), (3, reading[:13]), (4, reading[:12]), (5, question[:6] + ["other"] * 6 + question[50:56])]
+    found = decontaminate.find_passages(
+        spark.createDataFrame([(i, " ".join(["before", *t, "after"])) for i, t in texts], "doc_id long, text string"),
+        spark.createDataFrame([(7, " ".join(question)), (8, " ".join(reading))], "item_id long, text string"),
+    ).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.end_word) for r in found} == {(1, 7, 1, 26), (2, 8, 1, 141), (3, 8, 1, 14)}
+
+
 def test_languages_of_held_out_documents(spark, data_dir, docs, empty):
     table = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     model = langid.fit(table.where("crc32(cast(doc_id as string)) % 3 != 1"))
