@@ -84,18 +84,40 @@ class Items(dict):
         return places[found], seeds[found]
 
 
-def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
-    """Best local alignment score and its end in ``text``: 1 for an equal word, -1 for
-    a changed, missing or added one.  Words in no item (0) equal nothing."""
-    row, steps, best, end = np.zeros(len(text) + 1, np.int64), np.arange(len(text) + 1), 0, 0
+def align(item: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Best score of a local alignment ending before each place in ``text``: 1 for an equal
+    word, -1 for a changed, missing or added one.  Words in no item (0) equal nothing."""
+    row, steps = np.zeros(len(text) + 1, np.int64), np.arange(len(text) + 1)
+    best = row
     for word in item:
         new = np.maximum(row - 1, 0)
         new[1:] = np.maximum(new[1:], row[:-1] + np.where(text == word, 1, -1))
         row = np.maximum.accumulate(new + steps) - steps
-        top = int(row.argmax())
-        if row[top] > best:
-            best, end = int(row[top]), top
-    return best, end
+        best = np.maximum(best, row)
+    return best
+
+
+def aligned(item: np.ndarray, text: np.ndarray, least: float) -> Iterator[tuple[int, int, int]]:
+    """(score, start, end) of passages in ``text`` that score ``least`` or more.  None overlap:
+    after the best one, the text before it and the text after it are aligned again."""
+    words, there = np.unique(item, return_counts=True)
+    parts = [(0, len(text))]
+    while parts:
+        low, high = parts.pop()
+        part = text[low:high]
+        # No alignment scores more than the words that the two share.
+        found, here = np.unique(part[np.isin(part, words)], return_counts=True)
+        if np.minimum(here, there[np.searchsorted(words, found)]).sum() < least:
+            continue
+        scores = align(item, part)
+        score = scores.max()
+        if score >= least:
+            # Of equal copies the middle one, so that many are found in few steps.
+            ends = np.flatnonzero(scores == score)
+            end = ends[(len(ends) - 1) // 2]
+            start = end - align(item[::-1], part[max(0, end - 2 * len(item)) : end][::-1]).argmax()
+            yield int(score), int(low + start), int(low + end)
+            parts += [(low, low + start), (low + end, high)]
 
 
 def passages(items: Items, text: str, least_score: float, least_words: int) -> Iterator[tuple[int, float, int, int]]:
@@ -113,21 +135,15 @@ def passages(items: Items, text: str, least_score: float, least_words: int) -> I
     spare = (items.lengths - least).astype(np.int64)
     order = np.lexsort((begin, owner))
     begin, owner = begin[order], owner[order]
+    # Hits of an item whose surroundings meet are looked at together.
     new = np.ones(len(begin), bool)
-    new[1:] = (owner[1:] != owner[:-1]) | (begin[1:] - begin[:-1] > spare[owner[1:]])
+    new[1:] = (owner[1:] != owner[:-1]) | (begin[1:] - begin[:-1] > (items.lengths + 2 * spare)[owner[1:]])
     starts = np.flatnonzero(new)
     for a, b in zip(starts, np.append(starts[1:], len(begin))):
         item = items.words[owner[a]]
         low, high = max(0, begin[a] - spare[owner[a]]), begin[b - 1] + len(item) + spare[owner[a]]
-        part = numbers[low:high]
-        # No alignment scores more than the words that the two share.
-        if np.isin(part, item).sum() < least[owner[a]]:
-            continue
-        score, end = align(item, part)
-        if score >= least[owner[a]]:
-            _, back = align(item[::-1], part[:end][::-1])
-            span = written[low + end - back], written[low + end - 1] + 1
-            yield items.item_ids[owner[a]], score / len(item), int(span[0]), int(span[1])
+        for score, start, end in aligned(item, numbers[low:high], least[owner[a]]):
+            yield items.item_ids[owner[a]], score / len(item), int(written[low + start]), int(written[low + end - 1] + 1)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5, least_words: int = 13) -> DataFrame:

@@ -97,6 +97,18 @@ def test_long_quotes_of_longer_items_are_found(spark):
     assert {(r.doc_id, r.item_id, r.first_word, r.end_word) for r in found} == {(1, 7, 1, 26), (2, 8, 1, 141), (3, 8, 1, 14)}
 
 
+def test_each_of_several_copies_in_one_text_is_found():
+    words = [f"item{i}" for i in range(30)]
+    items = decontaminate.Items([(7, " ".join(words))])
+
+    def found(*parts):
+        return sorted(p[2:] for p in decontaminate.passages(items, " ".join(w for part in parts for w in part), 0.5, 13))
+
+    assert found(words[:16], words) == [(0, 16), (16, 46)]
+    assert found(words, words[14:], ["other"], words[:15]) == [(0, 30), (30, 46), (47, 62)]
+    assert found(*[words] * 500) == [(30 * k, 30 * k + 30) for k in range(500)]
+
+
 def test_languages_of_held_out_documents(spark, data_dir, docs, empty):
     table = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     model = langid.fit(table.where("crc32(cast(doc_id as string)) % 3 != 1"))
