@@ -97,8 +97,9 @@ def strata(rows: DataFrame, min_docs: int) -> DataFrame:
     )
 
 
-def distance() -> Column:
-    """Squared Mahalanobis distance of x0..x3 from m0..m3 under covariance c00..c33.
+def eliminated() -> tuple[Column, Column]:
+    """Squared Mahalanobis distance of x0..x3 from m0..m3 under covariance c00..c33, and
+    the logarithm of the covariance's determinant.
 
     Cholesky elimination written out as expressions: each statistic is taken
     less what the earlier ones tell of it, and divided by what spread is left.
@@ -106,34 +107,48 @@ def distance() -> Column:
     p = len(STATISTICS)
     cov = {(i, j): F.col(f"c{min(i, j)}{max(i, j)}") + (SCALE_FLOOR**2 if i == j else 0.0) for i in range(p) for j in range(p)}
     rest = [F.col(x) - F.col(f"m{i}") for i, x in enumerate(STATISTICS)]
-    total = F.lit(0.0)
+    total, determinant = F.lit(0.0), F.lit(0.0)
     for k in range(p):
         total = total + rest[k] * rest[k] / cov[k, k]
+        determinant = determinant + F.log(cov[k, k])
         for i in range(k + 1, p):
             rest[i] = rest[i] - cov[i, k] / cov[k, k] * rest[k]
         cov |= {(i, j): cov[i, j] - cov[i, k] * cov[k, j] / cov[k, k] for i in range(k + 1, p) for j in range(k + 1, p)}
-    return total
+    return total, determinant
+
+
+def distance() -> Column:
+    return eliminated()[0]
 
 
-def robust_fit(rows: DataFrame, core: float = 0.75, rounds: int = 3) -> DataFrame:
+def robust_fit(rows: DataFrame, core: float = 0.51, least_gain: float = 0.001) -> DataFrame:
     """Centre (m0..m3), covariance (c00..c33) and scale of each stratum's core.
 
-    The core starts as the rows nearest the medians.  Each round takes the
-    centre and covariance of the core and makes the nearest rows the new core,
-    which never raises the determinant.  ``scale`` brings the median distance
-    to that of a normal distribution.
+    The core is just over half of the rows, so that outliers of one kind cannot
+    widen the covariance until they are nearly half themselves.  It starts as
+    the rows nearest the medians.  Each round takes the centre and covariance of
+    the core and makes the nearest rows the new core, which never raises the
+    determinant.  The rounds end when no stratum's determinant falls by a share
+    of ``least_gain``.  ``scale`` brings the median distance to that of a normal
+    distribution.
     """
     medians = rows.groupBy("stratum").agg(*(F.percentile_approx(x, 0.5, 1000).alias(f"m{i}") for i, x in enumerate(STATISTICS)))
     pairs = [(i, j) for i in range(len(STATISTICS)) for j in range(i, len(STATISTICS))]
-    fit = staged(medians.withColumns({f"c{i}{j}": F.lit(0.0) for i, j in pairs}), "quality-fit")
-    for _ in range(rounds):
+    start = {f"c{i}{j}": F.lit(0.0) for i, j in pairs} | {"determinant": F.lit(float("inf")), "better": F.lit(True)}
+    fit = staged(medians.withColumns(start), "quality-fit")
+    names = [c for c in fit.columns if c not in ("stratum", "better")]
+    while not fit.where("better").isEmpty():
         measured = rows.join(fit, "stratum").withColumn("d2", distance()).select("stratum", "d2", *STATISTICS)
         limit = measured.groupBy("stratum").agg(F.percentile_approx("d2", core, 1000).alias("limit"))
         kept = measured.join(limit, "stratum").where("d2 <= limit")
-        fit = staged(kept.groupBy("stratum").agg(
+        new = kept.groupBy("stratum").agg(
             *(F.avg(x).alias(f"m{i}") for i, x in enumerate(STATISTICS)),
             *(F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i, j in pairs),
-        ), "quality-fit")
+        ).withColumn("determinant", eliminated()[1])
+        both = fit.select("stratum", F.struct(*names).alias("old")).join(new.select("stratum", F.struct(*names).alias("new")), "stratum")
+        both = both.withColumn("better", F.col("new.determinant") < F.col("old.determinant") - least_gain)
+        best = both.select("stratum", "better", F.when(F.col("better"), F.col("new")).otherwise(F.col("old")).alias("best"))
+        fit = staged(best.select("stratum", "best.*", "better"), "quality-fit")
     middle = rows.join(fit, "stratum").groupBy("stratum").agg(F.percentile_approx(distance(), 0.5, 1000).alias("middle"))
     return fit.join(middle, "stratum").withColumn("scale", F.greatest(F.col("middle") / CHI2_MEDIAN, F.lit(1.0)))
 

@@ -62,6 +62,17 @@ def test_quality_keeps_good_documents(spark, data_dir):
     assert good[1] == kept[1] and good.get(0, 0) < 0.2 * kept[0]
 
 
+def test_quality_rejects_spam_that_is_a_large_part_of_its_group(spark):
+    # Made-up documents: two in five of them are full of currency signs.
+    draw = np.random.default_rng(3)
+    vocabulary = ["".join(draw.choice(list("aeinorst"), k)) for k in draw.integers(2, 9, 3000)]
+    texts = [" ".join(draw.choice(vocabulary, draw.integers(40, 120))) for _ in range(500)]
+    texts = [t.replace(" ", " $$$ ") if i % 5 < 2 else t for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    judged = quality.judge(docs).where("not base_failed").collect()
+    assert len(judged) == 500 and all(r.kept == (r.doc_id % 5 >= 2) for r in judged)
+
+
 def test_edited_passages_are_found(spark, docs, empty):
     item = " ".join(f"Item{i}" for i in range(30))
     edited = item.replace("Item4 ", "").replace("Item11", "changed").replace("Item20", "item20, more")
