@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.llm import bpe, decontaminate, langid, lines, quality, recompression, simhash, substrings, tokenfiles
+from marketspark.llm import bpe, decontaminate, langid, lines, manifest, quality, recompression, simhash, substrings, tokenfiles, toxicity, whitening
 from marketspark.session import fresh_path
 
 END_ID = 2
@@ -97,3 +97,39 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
     return recompression.remove_repeated_passages(documents(spark, root), size=35).select(
         "doc_id", "n_words", lengths("removed").alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's chance of being toxic, learned from three quarters of the labelled ones."""
+    docs = documents(spark, root)
+    quarter = F.crc32(F.col("doc_id").cast("string")) % 4
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.fit(docs.select("doc_id", "text").join(labels.where(quarter != 2), "doc_id"))
+    scored = docs.select("doc_id", F.coalesce(quarter == 2, F.lit(False)).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding's first 16 whitened components, one row for each."""
+    found = whitening.whiten(spark.read.parquet(f"{root}/embeddings.parquet"), components=16)
+    parts = found.select("vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("place", "whitened"))
+    return parts.select(
+        "vec_id", (F.col("place") + 1).cast("int").alias("component"), "n", "deviation", "whitened",
+        F.get("explained", F.col("place")).alias("explained"), "identity_error",
+    )
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Digests and proofs of all documents, checked against texts of which every fifth was altered."""
+
+    def leaf(text: Column) -> Column:
+        return manifest.digest(*(manifest.field(c) for c in (*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)))
+
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, leaf(F.translate("text", letters, letters.lower())))
+    docs = documents(spark, root).select("doc_id", "source", leaf(F.col("text")).alias("leaf"), altered.alias("altered"))
+    found = manifest.build(docs, group="source", order="doc_id", carried=["altered"])
+    again = manifest.folded(F.coalesce("altered", "leaf"), F.col("path"))
+    return found.select("doc_id", "leaf", "subroot", "root", manifest.proof(F.col("path")).alias("proof_sha256"), again.alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root")
+    )
