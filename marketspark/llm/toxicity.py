@@ -31,6 +31,7 @@ PLACES = [(a, b) for b in range(2, REACH + 1) for a in range(1, b)]
 LETTERS = 96
 LETTERS_AT_ONCE = 1 << 16
 TEXT_AT_ONCE = 1 << 23
+ROWS_AT_ONCE = 4096
 
 
 def triples(words: pa.Array, letter: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
@@ -66,7 +67,7 @@ def likeness(words: pa.Array, landmarks: pa.Array, letter: np.ndarray) -> np.nda
     mark, weight = mark[order], weight[order] / lengths(landmarks)[mark[order]]
     held = np.bincount(code, minlength=LETTERS**3)
     begin = np.cumsum(held) - held
-    kernel = np.zeros(len(words) * len(landmarks))
+    kernel = np.zeros(len(words) * len(landmarks), np.float32)
     for owner, code, share in triples(words, letter):
         # Each triple of a word meets all equal ones of the landmarks.
         n = held[code]
@@ -74,7 +75,9 @@ def likeness(words: pa.Array, landmarks: pa.Array, letter: np.ndarray) -> np.nda
         first = int(owner[0]) if len(owner) else 0
         met = np.bincount(np.repeat(owner - first, n) * len(landmarks) + mark[place], share * weight[place])
         kernel[first * len(landmarks) : first * len(landmarks) + len(met)] += met
-    return kernel.reshape(len(words), len(landmarks)) / lengths(words)[:, None]
+    kernel = kernel.reshape(len(words), len(landmarks))
+    kernel /= lengths(words)[:, None]
+    return kernel
 
 
 def machine(features: np.ndarray, toxic: np.ndarray, clean: np.ndarray, cost: float) -> np.ndarray:
@@ -82,13 +85,17 @@ def machine(features: np.ndarray, toxic: np.ndarray, clean: np.ndarray, cost: fl
 
     Each row stands for ``toxic`` examples of label 1 and ``clean`` ones of label 0.
     """
-    x = np.hstack([features, np.ones((len(features), 1), features.dtype)])
-    w = np.zeros(x.shape[1])
+    w = np.zeros(features.shape[1] + 1)
     for _ in range(10):
-        margin = x @ w
-        up, down = toxic * (margin < 1), clean * (margin > -1)
-        curve = (x * (up + down)[:, None]).T @ x * cost + np.eye(len(w))
-        following = np.linalg.solve(curve, x.T @ (up - down) * cost)
+        curve, pull = np.eye(len(w)), np.zeros(len(w))
+        for start in range(0, len(features), ROWS_AT_ONCE):
+            rows = slice(start, start + ROWS_AT_ONCE)
+            x = np.insert(features[rows].astype(float), len(w) - 1, 1, axis=1)
+            margin = x @ w
+            up, down = toxic[rows] * (margin < 1) * cost, clean[rows] * (margin > -1) * cost
+            curve += (x * (up + down)[:, None]).T @ x
+            pull += x.T @ (up - down)
+        following = np.linalg.solve(curve, pull)
         if np.abs(following - w).max() < 1e-3 * np.abs(following).max():
             break
         w = following
@@ -209,9 +216,9 @@ def fit(examples: DataFrame, sample_docs: int = 12_000, sample_words: int = 40_0
         others = order[landmarks // 2 :]
         marks = seen.take(pa.array(np.concatenate([order[: landmarks // 2], others[:: max(1, 2 * len(others) // landmarks)]])))
         letter = in_letters(marks)
-        values, vectors = np.linalg.eigh(likeness(marks, marks, letter))
+        values, vectors = np.linalg.eigh(likeness(marks, marks, letter).astype(float))
         strong = values > 1e-4 * values.max()
-        to_features = vectors[:, strong] / np.sqrt(values[strong])
+        to_features = (vectors[:, strong] / np.sqrt(values[strong])).astype(np.float32)
         features = likeness(seen, marks, letter) @ to_features
 
         def model_of(w: np.ndarray) -> dict:
