@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.operators import aggregates, bars, forecast, history, profiles, quotes, ticks, validate
-from marketspark.plans import catalog, ingest, reports, snapshots, stores
+from marketspark.plans import catalog, ingest, recovery, reports, runs, snapshots, stores
 from marketspark.schemas import TABLES
 from marketspark.session import fresh_path, shared_root
 from marketspark.sources import payloads as pl
@@ -370,6 +370,26 @@ def historical_tick_ingest(
     return ingest.historical_ingest(spark, _payloads(spark, root), _out(spark, "historical"), timeframe, symbol)
 
 
+def repeated_tick_ingest(spark: SparkSession, root: str, invocations: int = 4) -> DataFrame:
+    """Ingest all landed runs into one set of stores, some runs at a time; return the keyed table."""
+    out, payloads = _out(spark, "tick_runs"), _payloads(spark, root)
+    # Each invocation takes the runs up to a later one.
+    steps = payloads.agg(F.percentile_approx("batch_id", [k / invocations for k in range(1, invocations + 1)])).first()[0]
+    for last in steps or []:
+        runs.ingest_runs(spark, payloads.where(F.col("batch_id") <= last), out)
+    return runs.ingest_runs(spark, payloads, out)
+
+
+def custom_tick_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Answer each caller's symbol list with both providers' latest quotes, and store the answers."""
+    return ingest.custom_ingest(spark, read_table(spark, root, "quote_requests"), _payloads(spark, root), _out(spark, "custom"))
+
+
+def tick_store_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the keyed tick table from both topics in a new folder; return it."""
+    return recovery.rebuild_keyed_ticks(spark, read_table(spark, root, "tick_messages"), _out(spark, "rebuilt"))
+
+
 def history_fetch_store(spark: SparkSession, root: str, period: str = "1mo", interval: str = "1d") -> DataFrame:
     """The price-history route: return, log and upsert rolled-up bars."""
     return ingest.history_fetch_store(spark, _bars(spark, root), _out(spark, "history_route"), period, interval)
@@ -485,10 +505,8 @@ def stream_hourly_watermarked(spark: SparkSession, root: str, delay: str = "10 m
 def incremental_tick_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Apply the tick log batch by batch to a keyed snapshot; return the final snapshot."""
     out = _out(spark, "snapshots")
-    last = snapshots.apply_batches(spark, read_table(spark, root, "tick_log"), out)
-    if last is None:
-        return spark.createDataFrame([], snapshots.SNAPSHOT).drop("last_seq")
-    return snapshots.read_snapshot(spark, last)
+    snapshots.apply_batches(spark, read_table(spark, root, "tick_log"), out)
+    return snapshots.read_snapshot(spark, out)
 
 
 def hourly_traded_volume(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.operators import profiles as prof
+from marketspark.operators.asof import latest_before
 from marketspark.operators.bars import price_history
 from marketspark.operators.keyed import latest_per_key
 from marketspark.operators.ticks import failed_tick, in_collection_hours, long_symbol, slot_start, watchlist_symbols
@@ -101,6 +102,24 @@ def historical_ingest(
     return stored.select(*pl.TICK_COLUMNS)
 
 
+def custom_ingest(spark: SparkSession, requests: DataFrame, payloads: DataFrame, root: str) -> DataFrame:
+    """Answer each request's own symbols with both providers' latest ticks, and store the answers.
+
+    ``tickers`` is split on commas and taken as typed; a symbol named twice is
+    answered once.  Symbols that no provider has quoted yet, or that the stores
+    refuse, get no row.
+    """
+    item = F.explode(F.array_distinct(F.split("tickers", ",", -1))).alias("symbol")
+    asked = requests.select("request_id", F.col("requested_at").alias("at"), item).where(~long_symbol())
+    provider = F.explode(F.array(F.lit(pl.ALPHA_VANTAGE), F.lit(pl.YAHOO_FINANCE))).alias("source")
+    ticks = pl.all_sources_ticks(payloads, carry=("fetched_at",)).withColumn("at", F.col("fetched_at"))
+    answers = latest_before(
+        asked.select("*", provider), ticks, ("symbol", "source"), ("payload_id", "position"), ("price", "volume", "timestamp", "fetched_at")
+    )
+    stored = _write_tick_run(spark, answers, root, stores.LIVE_TOPIC, ("fetched_at", "request_id"))
+    return stored.select("request_id", "symbol", "source", "price", "volume", "timestamp", "fetched_at")
+
+
 def _store_tick_run(spark: SparkSession, ticks: DataFrame, root: str, topic: str, order) -> DataFrame:
     """Stage a run's ticks once, then quarantine, log, upsert and publish them.
 
@@ -254,13 +273,23 @@ FROM ({ALL_SOURCES_TICKS_SQL}) AS t JOIN runs AS r USING (payload_id)
 WHERE t.symbol IN (SELECT symbol FROM watchlists WHERE list_name = '{list_name}') AND length(t.symbol) <= 10
 """
 
+    custom = f"""
+WITH asked AS (SELECT DISTINCT request_id, requested_at, unnest(string_split(tickers, ',')) AS symbol FROM quote_requests),
+quoted AS (SELECT t.*, l.fetched_at FROM ({ALL_SOURCES_TICKS_SQL}) AS t
+           JOIN (SELECT DISTINCT payload_id, fetched_at FROM landed_payloads) AS l USING (payload_id))
+SELECT a.request_id, a.symbol, q.source, q.price, q.volume, q."timestamp", q.fetched_at
+FROM asked AS a JOIN quoted AS q ON q.symbol = a.symbol AND q.fetched_at <= a.requested_at
+WHERE length(a.symbol) <= 10
+QUALIFY row_number() OVER (PARTITION BY a.request_id, a.symbol, q.source
+                           ORDER BY q.fetched_at DESC, q.payload_id DESC, q.position DESC) = 1
+"""
     historical = f"SELECT * FROM ({DAILY_SERIES_TICKS_SQL}) AS d WHERE coalesce(length(symbol) <= 10, true)"
     round_trip = f"""
 SELECT symbol, source, "timestamp", date_trunc('second', "timestamp") AS decoded_timestamp,
        CAST(price AS DOUBLE) AS price, volume
 FROM ({KEYED_TICKS_SQL}) AS k WHERE price IS NOT NULL AND volume IS NOT NULL
 """
-    return tick_log_append, fanout, polling_run("default", 300), polling_run("indices", 900), historical, round_trip
+    return tick_log_append, fanout, polling_run("default", 300), polling_run("indices", 900), historical, round_trip, custom
 
 
 (
@@ -270,4 +299,5 @@ FROM ({KEYED_TICKS_SQL}) AS k WHERE price IS NOT NULL AND volume IS NOT NULL
     INDEX_RUN_SQL,
     HISTORICAL_INGEST_SQL,
     TOPIC_ROUND_TRIP_SQL,
+    CUSTOM_INGEST_SQL,
 ) = _route_sql()

@@ -1,24 +1,22 @@
 """Incremental maintenance of the keyed tick table, one tick-log batch per step.
 
-Step ``b`` merges batch ``b`` into the snapshot left by the previous step and
-writes a complete new snapshot to ``<root>/step=<b>``.  Spark's ``_SUCCESS``
-marker, written only when a snapshot is complete, is the step log: after a
-stop the job resumes from the last complete snapshot, and a half-written
-step is simply written again to a new folder.  Within the merge the greatest
-``(batch_id, seq)`` wins, so the snapshot always equals the keyed table of
-all batches applied so far.
+Each step merges one batch into the snapshot left by the step before and
+publishes a new one, which shares the files of all dates that the batch does
+not touch.  The snapshot names the last batch that it holds, so after a stop
+the job resumes where it was.  Within the merge the greatest ``(batch_id,
+seq)`` wins, so the snapshot always equals the keyed table of all batches
+applied so far.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.operators.keyed import latest_per_key
+from marketspark.plans.versions import Store, part_of
 from marketspark.schemas import flat_struct
-from marketspark.session import list_folders, path_exists
+from marketspark.session import fresh_path, list_folders
 
 SNAPSHOT = flat_struct(
     "symbol string, timestamp timestamp, source string, price decimal(18,6), volume bigint, "
@@ -27,52 +25,43 @@ SNAPSHOT = flat_struct(
 KEY = ["symbol", "timestamp", "source"]
 
 
-def complete_steps(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """Completed steps under ``root`` as (batch_id, folder), oldest first."""
-    steps = []
-    for name in list_folders(spark, root):
-        folder = f"{root.rstrip('/')}/{name}"
-        if name.startswith("step=") and path_exists(spark, f"{folder}/_SUCCESS"):
-            steps.append((int(name.split("=")[1].split("-")[0]), folder))
-    return sorted(steps)
+def last_applied(store: Store) -> int | None:
+    """The batch that the newest snapshot ends with."""
+    last = store.folders.get(("applied", "last"))
+    return None if last is None else int(last)
 
 
-def merge_batch(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The snapshot after applying one batch of tick-log rows."""
-    rows = batch.select(
-        *KEY, "price", "volume", F.col("batch_id").alias("last_batch_id"), F.col("seq").alias("last_seq")
-    )
-    if previous is not None:
-        rows = previous.select(*SNAPSHOT.fieldNames()).unionByName(rows)
-    return latest_per_key(rows, KEY, ("last_batch_id", "last_seq")).select(*SNAPSHOT.fieldNames())
+def merge_batch(previous: DataFrame, batch: DataFrame) -> DataFrame:
+    return latest_per_key(previous.unionByName(batch), KEY, ("last_batch_id", "last_seq"))
 
 
-def apply_batches(spark: SparkSession, tick_log: DataFrame, root: str, stop_after: int | None = None) -> str | None:
-    """Apply the not-yet-applied batches in ascending order; return the last snapshot's folder.
+def apply_batches(spark: SparkSession, tick_log: DataFrame, root: str, stop_after: int | None = None) -> int:
+    """Apply the not-yet-applied batches in ascending order; return how many.
 
-    ``stop_after`` ends the run after that many steps, as a stop would.
-    The list of batch ids is one small row per ingest run.
+    ``stop_after`` ends the run after that many steps, as a stop would.  The
+    log is read once and laid out by batch, so each step reads its own rows.
     """
-    done = complete_steps(spark, root)
-    last_batch, last_path = done[-1] if done else (None, None)
-    ids = tick_log.select("batch_id").distinct()
-    if last_batch is not None:
-        ids = ids.where(F.col("batch_id") > F.lit(last_batch))
-    pending = sorted(r.batch_id for r in ids.collect())
-    for steps, batch_id in enumerate(pending):
-        if stop_after is not None and steps >= stop_after:
-            break
-        previous = spark.read.schema(SNAPSHOT).parquet(last_path) if last_path else None
-        batch = tick_log.where(F.col("batch_id") == F.lit(batch_id))
-        path = f"{root.rstrip('/')}/step={batch_id}-{uuid.uuid4().hex[:8]}"
-        merge_batch(previous, batch).write.parquet(path)
-        last_path = path
-    return last_path
-
-
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    snap = spark.read.schema(SNAPSHOT).parquet(path)
-    return snap.select(*KEY, "price", "volume", "last_batch_id")
+    store = Store(spark, root)
+    last = last_applied(store)
+    pending = tick_log if last is None else tick_log.where(F.col("batch_id") > F.lit(last))
+    rows = pending.select(*KEY, "price", "volume", F.col("batch_id").alias("last_batch_id"), F.col("seq").alias("last_seq"), "batch_id")
+    staged = fresh_path(spark, "tick-batches")
+    laid_out = rows.withColumn("part", part_of(SNAPSHOT)).hint("rebalance", "batch_id")
+    laid_out.write.partitionBy("batch_id", "part").parquet(staged)
+    batches = sorted(int(n.partition("=")[2]) for n in list_folders(spark, staged) if n.startswith("batch_id="))[:stop_after]
+    for batch_id in batches:
+        folder = f"{staged}/batch_id={batch_id}"
+        dates = [n.partition("=")[2] for n in list_folders(spark, folder)]
+        batch = spark.read.schema(SNAPSHOT).parquet(*(f"{folder}/part={d}" for d in dates))
+        store.merge("ticks", batch, SNAPSHOT, merge_batch, dates)
+        store.folders["applied", "last"] = str(batch_id)
+        store.commit()
+    return len(batches)
+
+
+def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The newest snapshot under ``root``; empty before the first step."""
+    return Store(spark, root).read("ticks", SNAPSHOT).select(*KEY, "price", "volume", "last_batch_id")
 
 
 # DuckDB SQL: the final snapshot is the keyed table with its writer.

@@ -1,8 +1,8 @@
 """Writers for the market stores: append logs, keyed tables and the tick topic.
 
 An append log keeps every row it is given.  A keyed table keeps the last
-write per key; Parquet has no ``MERGE``, so each upsert writes a complete
-new snapshot to a new folder and never overwrites its input.  The topic is
+write per key; Parquet has no ``MERGE``, so an upsert writes the dates it
+touches to new folders and never overwrites its input.  The topic is
 a ``(topic, key, value)`` table written with any batch format; with the
 ``kafka`` format and its options the same call publishes to a broker.
 """
@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from marketspark.operators.bars import BAR_COLUMNS, accepted_bars
 from marketspark.operators.keyed import latest_per_key
+from marketspark.plans.versions import Store
 from marketspark.schemas import HISTORY, KEYED_HISTORY, KEYED_TICK, PROFILE, QUOTE, TICK
-from marketspark.session import list_folders, path_exists
+from marketspark.session import path_exists
 from marketspark.sources.tables import once_per_identity
 
 LIVE_TOPIC = "stock-data"
@@ -76,23 +77,23 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     clustered(df).write.mode("errorifexists").parquet(path)
 
 
-def keyed_versions(spark: SparkSession, path: str) -> tuple[str | None, str]:
-    """A keyed table's newest complete snapshot (None at first), and the folder for its next one."""
-    names = sorted(n for n in list_folders(spark, path) if n.startswith("version="))
-    complete = [n for n in names if path_exists(spark, f"{path}/{n}/_SUCCESS")]
-    following = int(names[-1].partition("=")[2]) + 1 if names else 0
-    return f"{path}/{complete[-1]}" if complete else None, f"{path}/version={following:010d}"
-
-
 def merge_into_keyed(
     spark: SparkSession, updates: DataFrame, path: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str] = ()
 ) -> DataFrame:
-    """Apply one run's ``updates`` to the keyed table at ``path`` and return its new snapshot."""
-    newest, following = keyed_versions(spark, path)
-    previous = read_back(spark, newest, schema) if newest else None
-    merged = merge_keyed(previous, updates.select(*schema.fieldNames(), *order), keys, order)
-    write_snapshot(merged.select(*schema.fieldNames()), following)
-    return read_back(spark, following, schema)
+    """Apply one run's ``updates`` to the keyed table at ``path`` and return the table.
+
+    Only the dates that the run touches are rewritten.
+    """
+    store = Store(spark, path)
+    rows = updates.select(*schema.fieldNames(), *order)
+    store.merge("rows", rows, schema, lambda stored, new: merge_keyed(stored, new, keys, order))
+    store.commit()
+    return store.read("rows", schema)
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A keyed table that ``merge_into_keyed`` keeps."""
+    return Store(spark, path).read("rows", schema)
 
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

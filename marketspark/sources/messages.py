@@ -5,8 +5,9 @@ A value decodes when it is a JSON object whose ``symbol``, ``price``,
 numeric price and volume.  The time is ISO local date-time text with up to
 nine fraction digits, or an array ``[y, m, d, h, mi, s, nanos]`` of five to
 seven integers (missing parts 0), as a default Java serialiser writes it.
-Times are read as UTC and cut to whole seconds.  Everything else is left for
-quarantine instead of failing the batch.
+Times are read as UTC and cut to whole seconds; ``exact`` decoding keeps their
+fraction, and the price as a decimal.  Everything else is left for quarantine
+instead of failing the batch.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.functions.numeric import as_volume
+from marketspark.functions.numeric import as_price, as_volume
 from marketspark.functions.once import let
 from marketspark.schemas import MESSAGE_BODY
 
@@ -41,15 +42,26 @@ def _time_of(text: Column) -> Column:
     return F.when(text.rlike(ISO_LOCAL), iso).when(text.rlike(TIME_ARRAY), from_array)
 
 
-def _judged(value: Column) -> Column:
+def _micros_of(text: Column) -> Column:
+    """What a time's fraction adds to its whole seconds, cut to microseconds."""
+    from_text = F.rpad(F.regexp_extract(text, r"\.([0-9]{1,6})", 1), 6, "0").try_cast("bigint")
+    from_array = F.floor(F.get(F.from_json(text, "array<bigint>"), 6) / 1000)
+    return F.coalesce(F.when(text.startswith("["), from_array).otherwise(from_text), F.lit(0))
+
+
+def _exact_time_of(text: Column) -> Column:
+    return F.timestamp_micros(F.unix_micros(_time_of(text)) + _micros_of(text))
+
+
+def _judged(value: Column, exact: bool = False) -> Column:
     """A struct of the decoded tick and of the reason why there is none; one of them is null."""
 
     def fields(body: Column) -> Column:
         return F.struct(
             body["symbol"].alias("symbol"),
-            body["price"].try_cast("double").alias("price"),
+            (as_price(body["price"]) if exact else body["price"].try_cast("double")).alias("price"),
             as_volume(body["volume"]).alias("volume"),
-            _time_of(body["timestamp"]).alias("timestamp"),
+            (_exact_time_of if exact else _time_of)(body["timestamp"]).alias("timestamp"),
             body["source"].alias("source"),
         )
 
@@ -59,7 +71,7 @@ def _judged(value: Column) -> Column:
             missing = missing | body[name].isNull()
 
         def reason(tick: Column) -> Column:
-            price = tick["price"]
+            price = tick["price"].cast("double")
             good_price = price.isNotNull() & ~F.isnan(price) & (F.abs(price) < F.lit(float("inf")))
             return (
                 F.when(F.json_object_keys(value).isNull(), F.lit("not_json"))
@@ -91,9 +103,9 @@ def decode_value(value: Column) -> Column:
     return _judged(value)["tick"]
 
 
-def tag_messages(records: DataFrame) -> DataFrame:
+def tag_messages(records: DataFrame, exact: bool = False) -> DataFrame:
     """Records with their decoded tick in ``_judged.tick``, or the reason for having none."""
-    return records.withColumn("_judged", _judged(F.col("value")))
+    return records.withColumn("_judged", _judged(F.col("value"), exact))
 
 
 def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -14,17 +14,13 @@ from marketspark.sources.tables import read_table
 DAY = dt.datetime(2024, 1, 2, 10)
 
 
-def _newest(spark, path, schema):
-    return stores.read_back(spark, stores.keyed_versions(spark, path)[0], schema)
-
-
 def test_second_run_is_logged_and_wins_in_the_keyed_table(spark, sf001, tmp_path):
     payloads, root = read_table(spark, sf001, "landed_payloads"), str(tmp_path)
     first = ingest.ingest_fanout(spark, payloads, root).where("logged")
-    n, keyed = first.count(), _newest(spark, f"{root}/keyed_ticks", KEYED_TICK).count()
+    n, keyed = first.count(), stores.read_keyed(spark, f"{root}/keyed_ticks", KEYED_TICK).count()
     ingest.ingest_fanout(spark, payloads, root)
     assert stores.read_tick_log(spark, f"{root}/tick_log").count() == 2 * n
-    assert _newest(spark, f"{root}/keyed_ticks", KEYED_TICK).count() == keyed
+    assert stores.read_keyed(spark, f"{root}/keyed_ticks", KEYED_TICK).count() == keyed
 
 
 def test_later_run_replaces_a_key(spark, tmp_path):

@@ -44,11 +44,10 @@ def test_last_write_wins_and_rerun_is_stable(spark):
 def test_incremental_steps_resume_to_the_keyed_table(spark, tmp_path):
     log = _log(spark)
     root = str(tmp_path / "snapshots")
-    snapshots.apply_batches(spark, log, root, stop_after=2)
-    assert len(snapshots.complete_steps(spark, root)) == 2
-    last = snapshots.apply_batches(spark, log, root)
-    final = snapshots.read_snapshot(spark, last)
-    assert len(snapshots.complete_steps(spark, root)) == 4
+    assert snapshots.apply_batches(spark, log, root, stop_after=2) == 2
+    assert snapshots.apply_batches(spark, log, root) == 2
+    assert snapshots.apply_batches(spark, log, root) == 0
+    final = snapshots.read_snapshot(spark, root)
     want = sorted(stores.keyed_ticks(log).collect())
     assert sorted(final.drop("last_batch_id").collect()) == want
     writers = {(r.symbol, r.source): r.last_batch_id for r in final.collect()}
