@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketspark.llm.bpe import Pieces, split_words
+from marketspark.llm.bpe import split_words
 from marketspark.llm.staging import staged
 
 BLOCK_BITS = 512
@@ -101,9 +101,9 @@ class Codes:
 class WordIds:
     """White-space separated word -> token ids, asked of the tokenizers library.
 
-    The vocabulary must drop white space and mark the end of each piece of a
-    text; then a text's ids are those of its pieces, and each is encoded once.
-    Ids are kept as little-endian unsigned integers of type ``kind``.
+    The vocabulary must drop white space; then a text's ids are those of its
+    words, and each word is encoded once.  Ids are kept as little-endian
+    unsigned integers of type ``kind``.
     """
 
     def __init__(self, spec: str, kind: str):
@@ -112,25 +112,22 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        layout = json.loads(spec)
-        self.pieces, suffix = Pieces(layout), layout["model"]["end_of_word_suffix"]
-        self.ends_piece = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends_piece[[i for token, i in layout["model"]["vocab"].items() if token.endswith(suffix)]] = True
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.special = [t.content for t in added.values()]
+        # The library cuts a text at a token like this before anything else, so words beside it are encoded on their own.
+        self.border, self.between = next((i, t.content) for i, t in added.items() if not (t.lstrip or t.rstrip or t.single_word or t.normalized))
 
     def _library(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
     def learn(self, words: set[str]) -> None:
-        """Encode the new pieces of ``words`` as one text, and put the words together."""
-        cut = {word: self.pieces(word) for word in words}
-        new = list(set(chain.from_iterable(cut.values())).difference(self.known))
-        ids = self._library(" ".join(new))
-        ends = (self.kind.itemsize * (np.flatnonzero(self.ends_piece[ids]) + 1)).tolist()
+        """Encode words as one text."""
+        new = list(words)
+        ids = self._library(self.between.join([*new, ""]))
+        ends = np.flatnonzero(ids == self.border)
+        starts = (self.kind.itemsize * np.concatenate([[0], ends[:-1] + 1])).tolist()
         ids = ids.tobytes()
-        self.known.update(zip(new, [ids[a:b] for a, b in zip([0, *ends], ends)], strict=True))
-        for word, pieces in cut.items():
-            self.known[word] = b"".join(map(self.known.__getitem__, pieces))
+        self.known.update(zip(new, [ids[a:b] for a, b in zip(starts, (self.kind.itemsize * ends).tolist())], strict=True))
 
     def encode(self, texts: list[str], end_id: int) -> Iterator[bytes]:
         """The ids of each text, followed by ``end_id``.  New words are learned for many texts at once."""

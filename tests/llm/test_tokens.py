@@ -23,6 +23,15 @@ def test_random_texts(spec, library):
             assert np.frombuffer(words.encode(text), np.int32).tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_of_random_texts(spec, library):
+    words, draw = tokenfiles.WordIds(spec, "<u4"), random.Random(5)
+    marks = "".join(map(chr, [0x130, 0x327, 0x307, 0x301, 0x323, 0xDF, 0x3A3, 0x1E9E, 0x200D, 0xFB01, 0xAC00, 0x11A8]))
+    for letters in ("ab ", "aeiou ", "0123a.", "'stre ", "é èá!", marks, marks + "aIi ", "\x1c ͸Σa", "<|endoftx>/s "):
+        texts = ["".join(draw.choice(letters) for _ in range(draw.randint(0, 30))) for _ in range(500)]
+        for text, ids in zip(texts, words.encode(texts, 2), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == [*library.encode(text, add_special_tokens=False).ids, 2], ascii(text)
+
+
 def test_encode_and_decode(docs, rows, empty, spec, library):
     coded = docs.select("doc_id", bpe.encode(F.col("text"), spec).alias("ids"))
     got = [(r.doc_id, r.ids, r.text) for r in coded.withColumn("text", bpe.decode(F.col("ids"), spec)).collect()]
