@@ -1,8 +1,9 @@
 """From raw documents to token ids: the stages of a training corpus, in order.
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame; all but the last
-keep the columns of ``documents``.  Rows are told apart by a number given on
-reading, so repeated and null ids are judged one by one.
+keep the columns of ``documents``.  Rows are told apart by their place in the
+files, so repeated and null ids are judged one by one, and stages that only drop
+documents neither copy nor shuffle texts.
 """
 
 from __future__ import annotations
@@ -15,26 +16,35 @@ from marketspark.llm.queries import documents, tokenizer_spec
 from marketspark.llm.staging import staged
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """Each document whole in the column ``doc``, with its id and row number in ``doc_id``."""
-    key = F.struct(F.col("doc_id"), F.monotonically_increasing_id().alias("row")).alias("doc_id")
-    return staged(docs.select(key, F.struct(*docs.columns).alias("doc")), "numbered-documents")
+BROADCAST_ROWS = 5_000_000
 
 
-def fields(whole: DataFrame, *names: str) -> DataFrame:
-    return whole.select("doc_id", *(F.col("doc")[n].alias(n) for n in names))
+def stored(docs: DataFrame) -> DataFrame:
+    """Documents as they lie in files; those that do not are written to some."""
+    return docs if docs.inputFiles() else staged(docs, "documents")
 
 
-def without(whole: DataFrame, rejected: DataFrame) -> DataFrame:
+def keyed(docs: DataFrame) -> DataFrame:
+    """The documents, with their id and the place of their row in ``doc_id``."""
+    key = F.struct("doc_id", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return docs.withColumn("doc_id", key)
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose keys are not in ``rejected``."""
-    row = rejected.select(F.col("doc_id.row").alias("row")).distinct()
-    return whole.join(row, F.col("doc_id.row") == F.col("row"), "left_anti").select("doc.*")
+    places = staged(rejected.select("doc_id.file", "doc_id.row").distinct(), "rejected-documents")
+    if places.count() <= BROADCAST_ROWS:  # else they are joined by sorting
+        places = F.broadcast(places)
+    return keyed(docs).join(
+        places.select(F.col("file").alias("_file"), F.col("row").alias("_row")),
+        (F.col("doc_id.file") == F.col("_file")) & (F.col("doc_id.row") == F.col("_row")), "left_anti",
+    ).withColumn("doc_id", F.col("doc_id.doc_id"))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    whole = numbered(docs)
-    return without(whole, quality.judge(fields(whole, "text", "lang", "source")).where("not kept"))
+    docs = stored(docs)
+    return without(docs, quality.judge(keyed(docs)).where("not kept"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,16 +54,16 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    whole = numbered(docs)
-    groups = simhash.near_duplicates(fields(whole, "text"), shingle_words=3, max_bits=3)
-    return without(whole, groups.where("doc_id != component_id"))
+    docs = stored(docs)
+    groups = simhash.near_duplicates(keyed(docs), shingle_words=3, max_bits=3)
+    return without(docs, groups.where("doc_id != component_id"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    whole = numbered(docs)
+    docs = stored(docs)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return without(whole, decontaminate.find_passages(fields(whole, "text"), benchmark))
+    return without(docs, decontaminate.find_passages(keyed(docs), benchmark))
 
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
