@@ -13,12 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.operators import aggregates, bars, forecast, history, profiles, quotes, ticks, validate
-from marketspark.plans import catalog, ingest, recovery, reports, runs, snapshots, stores
+from marketspark.operators import aggregates, bars, forecast, history, indicators, pooled, profiles, quotes, ticks, validate
+from marketspark.plans import backfill, catalog, ingest, recovery, reports, runs, snapshots, stores
 from marketspark.schemas import TABLES
 from marketspark.session import fresh_path, shared_root
 from marketspark.sources import payloads as pl
 from marketspark.sources.tables import once_per_identity, read_table, table_path
+from marketspark.streaming import alerts
 from marketspark.streaming import jobs as stream
 
 UTC = dt.timezone.utc
@@ -563,3 +564,43 @@ def sector_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, root: str, days: int = 5) -> DataFrame:
     """Errors of the trend forecast, had it been made on every past day."""
     return history.forecast_backtest(_bars(spark, root), days)
+
+
+def chart_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Moving averages, MACD and relative strength of every symbol and day."""
+    return indicators.chart_indicators(adjusted_history(spark, root))
+
+
+def symbol_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility, beta and deepest fall of each symbol over its last twelve months."""
+    return indicators.symbol_risk(adjusted_history(spark, root))
+
+
+def profile_history(spark: SparkSession, root: str) -> DataFrame:
+    """Dated versions of each company's profile."""
+    return profiles.profile_history(read_table(spark, root, "profile_log"))
+
+
+def history_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Complete the stored price history from landed daily series, in a new folder."""
+    return backfill.backfill_history(spark, _bars(spark, root), _payloads(spark, root), _out(spark, "completed_history"))
+
+
+def stream_price_alerts(spark: SparkSession, root: str, threshold: float = 5.0) -> DataFrame:
+    """Alerts for the live topic's prices that are ``threshold`` percent off the previous close."""
+    out = _out(spark, "price_alerts")
+    alerts.previous_closes(_bars(spark, root)).write.parquet(f"{out}/closes")
+    closes, records = spark.read.parquet(f"{out}/closes"), stream.tick_stream(spark, _topic(root))
+    alerts.start_price_alerts(records, closes, f"{out}/alerts", f"{out}/checkpoint", threshold, available_now=True).awaitTermination()
+    return alerts.read_alerts(spark, f"{out}/alerts")
+
+
+def pooled_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Learn one forecast from all symbols up to a month ago, save it, and apply it to the month since."""
+    out = _out(spark, "pooled_forecast")
+    adjusted_history(spark, root).select("symbol", "date", "adjusted_close").write.parquet(f"{out}/history")
+    adjusted = spark.read.parquet(f"{out}/history")
+    rows, last = pooled.with_features(adjusted), F.lit(pooled.cutoff(adjusted))
+    model = pooled.learn(rows.where(F.col("date") <= last))
+    model.write().save(f"{out}/model")
+    return pooled.forecast(rows.where(F.col("date") > last), model)

@@ -65,7 +65,8 @@ def adjusted_history(bars: DataFrame) -> DataFrame:
     """
     by_date = Window.partitionBy("symbol").orderBy("date")
     earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
-    later = by_date.rowsBetween(1, Window.unboundedFollowing)
+    # Read from the last date back, so that each day adds one factor to those before it.
+    later = Window.partitionBy("symbol").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
     before = F.last(F.when(~F.isnan("close"), F.col("close")), ignorenulls=True).over(earlier)
     events = bars.withColumn("before", before).select(
         "symbol", "date", "open", "high", "low", "close", "volume",

@@ -34,13 +34,14 @@ LIVE_TOPIC = "stock-data"
 TRIGGER_INTERVAL = "30 seconds"
 RECORD_KEY = ["topic", "partition", "offset"]
 STORED_KEY = "topic string, partition int, offset bigint, batch_id bigint"
+BLOCK_OFFSETS = 1_000_000
 QUARANTINE = "topic string, partition int, offset bigint, value string, reason string, batch_id bigint"
 EXACT = "decimal(38,18)"
 
 
 @dataclass(frozen=True)
 class StreamTables:
-    """Where the streaming job writes: raw ticks, quarantine, partials, checkpoint.
+    """Where the streaming job writes: raw ticks, quarantine, partials, index of stored records, checkpoint.
 
     The aggregate table is a folder by default; ``aggregate_sink`` sends the
     partials to any append sink instead, such as a JDBC table.
@@ -49,13 +50,15 @@ class StreamTables:
     raw: str
     quarantine: str
     aggregate: str
+    seen: str
     checkpoint: str
     aggregate_sink: Sink | None = field(default=None)
 
     @classmethod
     def under(cls, root: str, aggregate_sink: Sink | None = None) -> "StreamTables":
         return cls(
-            f"{root}/raw_stock_data", f"{root}/quarantine", f"{root}/aggregated_stock_data", f"{root}/checkpoint",
+            f"{root}/raw_stock_data", f"{root}/quarantine", f"{root}/aggregated_stock_data",
+            f"{root}/stored_records", f"{root}/checkpoint",
             aggregate_sink,
         )
 
@@ -93,21 +96,34 @@ def live_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("topic") == F.lit(LIVE_TOPIC))
 
 
+def in_blocks(records: DataFrame) -> DataFrame:
+    """Records with the block of offsets they belong to."""
+    return records.withColumn("block", F.floor(F.col("offset") / BLOCK_OFFSETS))
+
+
 def unseen_records(batch: DataFrame, tables: StreamTables, batch_id: int) -> DataFrame:
     """The batch's records, each once, less those that earlier batches stored.
 
-    Only stored keys in the batch's own range of offsets are read.  The
-    batch's own folder is left out, so a replay writes the same rows again.
+    The index of stored records is cut by partition and block of offsets, and
+    only blocks that the batch touches are read, so the work does not grow with
+    the history.  The batch's own entries are left out, so a replay writes the
+    same rows again.
     """
     spark = batch.sparkSession
     once = batch.dropDuplicates(RECORD_KEY)
-    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
-    for path in (tables.raw, tables.quarantine):
-        if path_exists(spark, path):
-            stored = spark.read.schema(STORED_KEY).parquet(path)
-            stored = stored.where((F.col("batch_id") < batch_id) & F.col("offset").between(low, high))
-            once = once.join(stored.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-    return once
+    touched = in_blocks(batch).select("partition", "block").distinct().collect()
+    blocks = [f"{tables.seen}/partition={r.partition}/block={r.block}" for r in touched]
+    blocks = [b for b in blocks if path_exists(spark, b)]
+    if not blocks:
+        return once
+    stored = spark.read.schema(STORED_KEY).option("basePath", tables.seen).parquet(*blocks).where(F.col("batch_id") < batch_id)
+    return once.join(stored.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+
+
+def remember(records: DataFrame, tables: StreamTables, batch_id: int) -> None:
+    """Enter a batch's records in the index of stored ones."""
+    keys = in_blocks(records.select(*RECORD_KEY)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    keys.hint("rebalance", "partition", "block").write.mode("append").partitionBy("partition", "block").parquet(tables.seen)
 
 
 def hourly_partials(ticks: DataFrame, batch_id: int) -> DataFrame:
@@ -144,6 +160,7 @@ def batch_writer(tables: StreamTables):
             return
         tagged = tag_messages(unseen_records(batch, tables, batch_id)).persist()
         try:
+            remember(tagged, tables, batch_id)
             decoded, quarantined = split_tagged(tagged)
             decoded.write.mode("overwrite").parquet(f"{tables.raw}/batch_id={batch_id}")
             quarantined.write.mode("overwrite").parquet(f"{tables.quarantine}/batch_id={batch_id}")

@@ -44,8 +44,8 @@ def test_every_route_takes_two_runs(spark, sf001, tmp_path):
     assert {r.symbol for r in logged.select("symbol").distinct().collect()} == {"QXAL"}
 
 
-@pytest.mark.parametrize("closes", [[1.0e-6, 1.2e-6, 1.1e-6, 1.5e-6], [187.14999389648438, 188.02000427246094, 186.3300018310547]])
-def test_trend_of_very_precise_closes(spark, closes):
+@pytest.mark.parametrize("closes", [[1.0e-6, 1.2e-6, 1.1e-6, 1.5e-6], [187.14999389648438, 188.02000427246094, 186.3300018310547], [1e12, 1.5e12, 1.1e12], [1e-6, 1e12, 3.0, 1e9]])
+def test_trend_of_closes_of_any_size(spark, closes):
     rows = [(0, i, "AAA", DAY + dt.timedelta(days=i), (DAY + dt.timedelta(days=i)).date(), c, c, c, c, 1, 0.0, 0.0, DAY) for i, c in enumerate(closes)]
     fit = forecast.trend_fit(spark.createDataFrame(rows, TABLES["bar_log"])).first()
     slope, intercept = np.polyfit(range(len(closes)), closes, 1)

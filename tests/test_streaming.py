@@ -47,7 +47,9 @@ def _land(folder, batches, first=0):
     for i, batch in enumerate(batches, start=first):
         rows = [dict(zip(["topic", "partition", "offset", "key", "value"], r), timestamp=ARRIVAL, timestamp_type=0)
                 for r in batch]
-        pq.write_table(pa.Table.from_pylist(rows, schema=MESSAGE_TYPE), f"{folder}/part-{i:03d}.parquet")
+        path = f"{folder}/part-{i:03d}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, schema=MESSAGE_TYPE), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))  # a file stream reads by time
 
 
 def _run(spark, landing, out):
