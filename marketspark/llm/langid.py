@@ -70,7 +70,7 @@ def fit(docs: DataFrame, sample_docs: int = 400, clusters: int = 3, far_quantile
     distance at which a text counts as rejected.  Rows without lang or without
     a letter teach nothing.
     """
-    labelled = docs.where("lang is not null and text is not null")
+    labelled = docs.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     order = F.xxhash64("doc_id")
     sizes = staged(labelled.groupBy("lang").agg(F.count("*").alias("n")), "language-sizes")
     if sizes.count() <= BROADCAST_LANGUAGES:  # else whole texts are dealt out by language
@@ -110,7 +110,7 @@ def fit(docs: DataFrame, sample_docs: int = 400, clusters: int = 3, far_quantile
 
 
 def identify(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
-    """Add the column ``language``: a struct of lang, score and rejected.
+    """Add the column ``language`` (in place of one so called): a struct of lang, score and rejected.
 
     ``score`` is the cosine to the nearest centroid.  ``rejected`` tells that
     it is lower than that of nearly all of the language's sample.  A null text,

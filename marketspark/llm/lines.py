@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from marketspark.llm.staging import staged
 
@@ -45,21 +45,23 @@ def repeated_runs(lines: DataFrame) -> DataFrame:
     return found
 
 
-@F.arrow_udf(StringType())
+@F.arrow_udf(StructType().add("text", StringType()).add("removed", LongType()))
 def without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
-    """Each text less the lines in its runs (line, length)."""
-    kept = []
+    """Each text less the lines in its runs (line, length), and how many those were."""
+    kept, gone = [], []
     for text, runs in zip(texts, removed, strict=True):
-        text = text.as_py()
+        text, n = text.as_py(), 0
         if runs.is_valid and text is not None:
             lines = text.split("\n")
             ends = np.zeros(len(lines) + 1, np.int64)
             for run in runs.as_py():
                 ends[run["line"]] += 1
                 ends[run["line"] + run["length"]] -= 1
-            text = "\n".join(line for line, covered in zip(lines, np.cumsum(ends)) if not covered)
+            covered = np.cumsum(ends)[:-1] > 0
+            text, n = "\n".join(line for line, c in zip(lines, covered) if not c), int(covered.sum())
         kept.append(text)
-    return pa.array(kept, pa.string())
+        gone.append(n)
+    return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(gone, pa.int64())], names=["text", "removed"])
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 3) -> DataFrame:
@@ -83,7 +85,5 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 3) -> DataFrame:
     later = runs.where(F.col("first") < F.struct(*PLACE)).where(F.col("n_words") >= min_words)
     removed = later.groupBy("row").agg(F.collect_list(F.struct("line", "length")).alias("runs"))
     new = whole.join(removed, "row", "left").withColumn("new", without_lines(F.col("doc.text"), F.col("runs")))
-    n_lines = [F.size(F.split(t, "\n")) for t in ("doc.text", "new")]
-    gone = F.when(F.col("new") == "", F.when(F.col("doc.text") == "", 0).otherwise(n_lines[0])).otherwise(n_lines[0] - n_lines[1])
-    columns = [F.col("new").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "removed_lines"]
-    return new.select(*columns, F.coalesce(gone, F.lit(0)).cast("long").alias("removed_lines"))
+    columns = [F.col("new.text").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "removed_lines"]
+    return new.select(*columns, F.col("new.removed").alias("removed_lines"))

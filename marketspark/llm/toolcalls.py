@@ -62,7 +62,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     Rows are in order by (conv_id, turn, wave, place): a call comes after those
     of its message whose results it uses.  ``problem`` is null or the first of:
     no_id, repeated_id, bad_json, unknown_tool, bad_arguments, circular,
-    no_result.  Of several results for one id the first counts; results without
+    no_result.  A repeated key in the arguments is bad_json.  Of several results for one id the first counts; results without
     a call are left out.  ``record`` is the call and its result as canonical JSON.
     """
     calls = messages.select("conv_id", "turn", F.posexplode("tool_calls").alias("place", "call")).select(
@@ -96,7 +96,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     problem = (
         F.when(F.col("call_id").isNull(), "no_id")
         .when(F.struct("turn", "place") != F.col("first"), "repeated_id")
-        .when(F.col("given").isNull(), "bad_json")
+        .when(F.col("given").isNull() | F.col("json").isNull(), "bad_json")  # a repeated key parses as a map, but not as JSON
         .when(F.col("parameters").isNull(), "unknown_tool")
         .when(~F.coalesce(all_known & all_there, F.lit(False)), "bad_arguments")
         .when(F.col("wave").isNull(), "circular")

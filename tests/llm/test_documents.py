@@ -122,7 +122,7 @@ def test_each_of_several_copies_in_one_text_is_found():
 
 def test_languages_of_held_out_documents(spark, data_dir, docs, empty):
     table = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
-    model = langid.fit(table.where("crc32(cast(doc_id as string)) % 3 != 1"))
+    model = langid.fit(table.where("crc32(cast(doc_id as string)) % 3 != 1").selectExpr("*", "1 as n", "2 as place"))
     rest = langid.identify(table.where("crc32(cast(doc_id as string)) % 3 = 1"), model)
     assert rest.where("lang = language.lang").count() > 0.97 * rest.count()
     odd = langid.identify(docs, model).collect()
@@ -138,7 +138,7 @@ def test_tool_calls(spark):
     asked = [
         call("b", "count", of="$a"), call("a", "search", query="x", top=3), call("c", "search", query=1), call("d", "fly"),
         ("e", "search", "{bad"), call(None, "search", query="x"), call("a", "search", query="again"), call("f", "search", query="$g"),
-        call("g", "search", query="$f"), call("h", "search", query="late"),
+        call("g", "search", query="$f"), call("h", "search", query="late"), ("i", "search", '{"query":"x","query":"y"}'),
     ]
     messages = [(1, 0, "assistant", None, asked, None)] + [(1, k, "tool", f"result {i}", None, i) for k, i in enumerate("abfgz", start=1)]
     frame = spark.createDataFrame(messages, "conv_id long, turn int, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string")
@@ -147,8 +147,8 @@ def test_tool_calls(spark):
         "name string, parameters array<struct<name:string,type:string,required:boolean>>",
     )
     found = {r.place: r for r in toolcalls.link_tool_calls(frame, tools).collect()}
-    assert [found[k].problem for k in range(10)] == [
-        None, None, "bad_arguments", "unknown_tool", "bad_json", "no_id", "repeated_id", "circular", "circular", "no_result"
+    assert [found[k].problem for k in range(11)] == [
+        None, None, "bad_arguments", "unknown_tool", "bad_json", "no_id", "repeated_id", "circular", "circular", "no_result", "bad_json"
     ]
     assert (found[0].wave, found[1].wave) == (1, 0)
     assert found[1].record == '{"arguments":{"query":"x","top":3},"id":"a","name":"search","result":"result a"}'

@@ -58,10 +58,10 @@ def test_suffix_array_and_common_prefixes(text, depth):
 
 
 def test_later_lines_go(spark):
-    texts = [(2, "x y z\nfoo bar baz\nown"), (1, "foo bar baz\na b c\na b c"), (3, None), (4, "p\nq r"), (5, "p\nq r\nlast"), (6, "")]
+    texts = [(2, "x y z\nfoo bar baz\nown"), (1, "foo bar baz\na b c\na b c"), (3, None), (4, "p\nq r"), (5, "p\nq r\nlast"), (6, ""), (7, "foo bar baz\n")]
     docs = spark.createDataFrame([(i, t, i) for i, t in texts], "doc_id long, text string, row long")
     got = {r.doc_id: (r.text, r.removed_lines) for r in lines.remove_repeated_lines(docs).collect()}
-    assert got == {1: ("foo bar baz\na b c", 1), 2: ("x y z\nown", 1), 3: (None, 0), 4: ("p\nq r", 0), 5: ("last", 2), 6: ("", 0)}
+    assert got == {1: ("foo bar baz\na b c", 1), 2: ("x y z\nown", 1), 3: (None, 0), 4: ("p\nq r", 0), 5: ("last", 2), 6: ("", 0), 7: ("", 1)}
 
 
 def test_odd_rows_and_empty_tables(docs, empty):
