@@ -64,6 +64,32 @@ def test_later_lines_go(spark):
     assert got == {1: ("foo bar baz\na b c", 1), 2: ("x y z\nown", 1), 3: (None, 0), 4: ("p\nq r", 0), 5: ("last", 2), 6: ("", 0), 7: ("", 1)}
 
 
+def without_later_runs(texts, min_words):
+    """Each text less every line of a run that has enough words and begins earlier, too."""
+    seen, left = set(), []
+    for text in texts:
+        split, gone = text.split("\n"), set()
+        for a in range(len(split)):
+            runs = [tuple(split[a:b]) for b in range(a + 1, len(split) + 1)]
+            for run in runs:
+                if run in seen and len(" ".join(run).split()) >= min_words:
+                    gone |= set(range(a, a + len(run)))
+            seen.update(runs)
+        left.append(("\n".join(x for i, x in enumerate(split) if i not in gone), len(gone)))
+    return left
+
+
+@pytest.mark.parametrize("min_words", [1, 3, 6])
+def test_maximal_runs_of_lines_go_whole(spark, min_words):
+    rng = np.random.default_rng(min_words)
+    choice = ["", "", "yes", "no", "a b", "alpha beta gamma", "one two three four", *(f"own{i}" for i in range(8))]
+    texts = ["alpha beta gamma\nYes\nNo", "alpha beta gamma\nYes\nNo", "No\n\n\n\n\n\nalpha beta", "No\n\n\n\n\n\nalpha beta\n"]
+    texts += ["\n".join(rng.choice(choice, rng.integers(1, 14))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.text, r.removed_lines) for r in lines.remove_repeated_lines(docs, min_words).collect()}
+    assert got == dict(enumerate(without_later_runs(texts, min_words)))
+
+
 def test_odd_rows_and_empty_tables(docs, empty):
     assert lines.remove_repeated_lines(docs).count() == docs.count()
     assert lines.remove_repeated_lines(empty).count() == 0
