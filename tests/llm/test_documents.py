@@ -110,16 +110,51 @@ def test_long_quotes_of_longer_items_are_found(spark):
 
 def test_each_of_several_copies_in_one_text_is_found():
     words = [f"item{i}" for i in range(30)]
-    items = decontaminate.Items([(7, " ".join(words))])
+    items = decontaminate.Items([(7, " ".join(words))], 0.5, 13)
 
     def found(*parts):
-        return sorted(p[2:] for p in decontaminate.passages(items, " ".join(w for part in parts for w in part), 0.5, 13))
+        return sorted(p[2:] for p in decontaminate.passages(items, " ".join(w for part in parts for w in part)))
 
     assert found(words[:16], words) == [(0, 16), (16, 46)]
     assert found(words, words[14:], ["other"], words[:15]) == [(0, 30), (30, 46), (47, 62)]
     assert found(*[words] * 500) == [(30 * k, 30 * k + 30) for k in range(500)]
 
 
+def best_alignment(item, text):
+    """The best local alignment's score, by the plain table of all prefixes."""
+    above, best = [0] * (len(text) + 1), 0
+    for word in item:
+        row = [0]
+        for k, other in enumerate(text):
+            row.append(max(0, above[k] + (1 if word == other else -1), above[k + 1] - 1, row[k] - 1))
+        above, best = row, max(best, *row)
+    return best
+
+
+def test_passages_against_aligning_everything():
+    rng = np.random.default_rng(5)
+    common = ["which", "of", "the", "following", "is", "a"]
+    bank = [
+        [str(w) for w in rng.choice(common + [f"w{i}_{k}" for k in range(20)], rng.integers(3, 60))] for i in range(40)
+    ] + [[f"third{k}" for k in range(59)], ["a1", "b2", "c3", "d4", "e5"]]
+    texts = [["changed" if k % 3 == 2 else w for k, w in enumerate(bank[-2])], ["a1", "b2", "ZZ", "d4", "e5"]]
+    for _ in range(600):
+        item = bank[rng.integers(len(bank))]
+        share = rng.uniform(0, 0.5)
+        edited = []
+        for word in item[rng.integers(0, len(item) // 2 + 1) :]:
+            edit = rng.integers(3) if rng.random() < share else 3
+            edited += [[], ["new"], [word, "more"], [word]][edit]
+        texts.append([str(w) for w in rng.choice(common, 5)] + edited + [str(w) for w in rng.choice(common, 5)])
+    items = decontaminate.Items([(i, " ".join(words)) for i, words in enumerate(bank)], 0.5, 13)
+    found = 0
+    for text in texts:
+        want = {i for i, item in enumerate(bank) if best_alignment(item, text) >= max(3, min(len(item) / 2, 13))}
+        assert {p[0] for p in decontaminate.passages(items, " ".join(text))} == want
+        found += len(want)
+    assert found > 300 and all(list(decontaminate.passages(items, " ".join(t))) for t in texts[:2])
+
+
 def test_languages_of_held_out_documents(spark, data_dir, docs, empty):
     table = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     model = langid.fit(table.where("crc32(cast(doc_id as string)) % 3 != 1").selectExpr("*", "1 as n", "2 as place"))
