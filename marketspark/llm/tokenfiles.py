@@ -14,6 +14,7 @@ The last level has neither bitmap nor directory.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -23,9 +24,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from marketspark.llm.bpe import split_words
+from marketspark.llm.bpe import Pieces, byte_letters, split_words
 from marketspark.llm.staging import staged
 
 BLOCK_BITS = 512
@@ -33,6 +34,9 @@ FILE_TOKENS = 1 << 20
 KEPT_WORDS = 600_000
 GROUP_CHARACTERS = 1 << 20
 BROADCAST_FILES = 1_000_000
+LATIN_WORD = re.compile("[!-~\xa1-\xac\xae-\u012f\u0131-\u02ff]+")
+"""Words without combining marks, before or after lower-casing, so that normalising them only lowers their letters."""
+
 FILE_SCHEMA = "part int, file int, doc_ids array<bigint>, lengths array<bigint>, n_tokens bigint, codes binary"
 
 
@@ -102,8 +106,10 @@ class WordIds:
     """White-space separated word -> token ids, asked of the tokenizers library.
 
     The vocabulary must drop white space; then a text's ids are those of its
-    words, and each word is encoded once.  Ids are kept as little-endian
-    unsigned integers of type ``kind``.
+    words, and each word is encoded once.  Many words differ only in capitals
+    or punctuation, so a lower-casing vocabulary with word ends is asked only for
+    the pieces of new Latin words that it merges on their own.  Ids are kept as
+    little-endian unsigned integers of type ``kind``.
     """
 
     def __init__(self, spec: str, kind: str):
@@ -117,17 +123,46 @@ class WordIds:
         # The library cuts a text at a token like this before anything else, so words beside it are encoded on their own.
         self.border, self.between = next((i, t.content) for i, t in added.items() if not (t.lstrip or t.rstrip or t.single_word or t.normalized))
 
-    def _library(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
+        layout = json.loads(spec)
+        suffix = layout["model"].get("end_of_word_suffix")
+        steps = [step["type"] for step in (layout["normalizer"] or {}).get("normalizers", [])]
+        self.pieces = Pieces(layout) if suffix and steps == ["NFC", "Replace", "Lowercase"] else None
+        if self.pieces:
+            # Pieces are normalised already; what is left to the library is to merge them.
+            self.merger = Tokenizer(self.tokenizer.model)
+            self.merger.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+            self.letters = dict(enumerate(byte_letters()))
+            names = layout["model"]["vocab"]
+            self.ends_piece = np.zeros(max(names.values()) + 1, bool)
+            self.ends_piece[[i for token, i in names.items() if token.endswith(suffix)]] = True
+
+    def _library(self, text: str, tokenizer: Tokenizer | None = None) -> np.ndarray:
+        return np.array((tokenizer or self.tokenizer).encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
+
+    def _remember(self, texts: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        width, ids = self.kind.itemsize, ids.tobytes()
+        spans = zip((width * starts).tolist(), (width * ends).tolist(), strict=True)
+        self.known.update(zip(texts, [ids[a:b] for a, b in spans], strict=True))
 
     def learn(self, words: set[str]) -> None:
-        """Encode words as one text."""
-        new = list(words)
-        ids = self._library(self.between.join([*new, ""]))
-        ends = np.flatnonzero(ids == self.border)
-        starts = (self.kind.itemsize * np.concatenate([[0], ends[:-1] + 1])).tolist()
-        ids = ids.tobytes()
-        self.known.update(zip(new, [ids[a:b] for a, b in zip(starts, (self.kind.itemsize * ends).tolist())], strict=True))
+        """Encode words, many as one text."""
+        latin = set(filter(LATIN_WORD.fullmatch, words)) if self.pieces else set()
+        self._learn_pieces({word: self.pieces(word) for word in latin})
+        if new := list(words - latin):
+            ids = self._library(self.between.join([*new, ""]))
+            ends = np.flatnonzero(ids == self.border)
+            self._remember(new, ids, np.concatenate([[0], ends[:-1] + 1]), ends)
+
+    def _learn_pieces(self, cut: dict[str, list[str]]) -> None:
+        """Encode the pieces not met before as one text, and put the words together."""
+        known = self.known
+        if new := list(set(chain.from_iterable(cut.values())).difference(known)):
+            letters = [p if p.isascii() else p.encode().decode("latin-1").translate(self.letters) for p in new]
+            ids = self._library(" ".join(letters), self.merger)
+            ends = np.flatnonzero(self.ends_piece[ids]) + 1
+            self._remember(new, ids, np.concatenate([[0], ends[:-1]]), ends)
+        for word, pieces in cut.items():
+            known[word] = known[pieces[0]] if len(pieces) == 1 else b"".join([known[piece] for piece in pieces])
 
     def encode(self, texts: list[str], end_id: int) -> Iterator[bytes]:
         """The ids of each text, followed by ``end_id``.  New words are learned for many texts at once."""

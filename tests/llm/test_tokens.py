@@ -32,6 +32,25 @@ def test_words_of_random_texts(spec, library):
             assert np.frombuffer(ids, "<u4").tolist() == [*library.encode(text, add_special_tokens=False).ids, 2], ascii(text)
 
 
+def test_pieces_are_encoded_once(spec, library, monkeypatch):
+    words, asked = tokenfiles.WordIds(spec, "<u4"), []
+    ask = tokenfiles.WordIds._library
+    monkeypatch.setattr(tokenfiles.WordIds, "_library", lambda self, text, *more: asked.append(text) or ask(self, text, *more))
+    text = "heedes, Heedes HEEDES! (heedes) heedes... Heedes"
+    assert np.frombuffer(next(words.encode([text], 2)), "<u4").tolist() == [*library.encode(text, add_special_tokens=False).ids, 2]
+    assert "".join(asked).lower().count("heedes") == 1
+
+
+def test_pieces_that_change_as_words(spec, library):
+    # Lower case leaves these marks in an order that a word of its own would not keep.
+    word = "\u0130\u0327"
+    for texts in ([word, word.lower()], [word.lower(), word]):
+        words = tokenfiles.WordIds(spec, "<u4")
+        for text in texts:
+            ids = np.frombuffer(next(words.encode([text], 2)), "<u4").tolist()
+            assert ids == [*library.encode(text, add_special_tokens=False).ids, 2], ascii(text)
+
+
 def test_encode_and_decode(docs, rows, empty, spec, library):
     coded = docs.select("doc_id", bpe.encode(F.col("text"), spec).alias("ids"))
     got = [(r.doc_id, r.ids, r.text) for r in coded.withColumn("text", bpe.decode(F.col("ids"), spec)).collect()]
